@@ -19,7 +19,7 @@ an insertion-ordered ``Set`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rule names in extraction order; each reads one top-level, case-sensitive key.
@@ -29,90 +29,100 @@ RULES = ("file_id", "id", "file_ids", "files_array", "files_string", "what", "se
 TRACE_ID_DIGITS = 14
 
 
+# A closing element appended after the payload when parsing it; see strict_json.
+SENTINEL = "~end-of-payload~"
+
+
 def strict_json(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one strict JSON value, else null.
 
-    Spark's parser stops after the first complete value, so trailing text would
-    be ignored. Parsing the text inside an array and inside an object closes
-    that gap: junk after the value must begin with ``]`` to survive the first
-    wrapper and with ``}`` to survive the second, which cannot both hold, and
-    junk after a comma shows up as a second array element.
+    Spark's parser stops after the first complete value, so trailing text
+    would be ignored. The text is parsed as ``[text, "<sentinel>"]`` instead:
+    it is one value exactly when that parses to two elements ending in the
+    sentinel, because any junk after the value either breaks the parse,
+    closes the array early (one element) or adds elements before the
+    sentinel. Text that itself holds the sentinel or a \\u escape (which
+    could spell it) takes a slower check: parsing inside an array and inside
+    an object, whose junk would have to start with both ``]`` and ``}``.
     """
+    tagged = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+    fast = F.when(
+        (F.try_variant_get(tagged, "$[1]", "string") == SENTINEL)
+        & F.try_variant_get(tagged, "$[2]", "variant").isNull(),
+        F.try_variant_get(tagged, "$[0]", "variant"),
+    )
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    items = F.try_variant_get(in_array, "$", "array<variant>")
-    return F.when(
-        in_object.isNotNull() & (F.size(items) == 1),
+    slow = F.when(
+        in_object.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull(),
         F.try_variant_get(in_array, "$[0]", "variant"),
     )
+    risky = text.contains(SENTINEL) | text.contains("\\u")
+    return F.when(risky, slow).otherwise(fast)
 
 
-def json_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a strict JSON object, else null."""
-    return F.when(text.rlike(r"^[ \t\n\r]*\{"), strict_json(text))
-
-
-def _kind(v: Column) -> Column:
-    """One-character JavaScript type of a variant value (null stays null)."""
-    head = F.substring(F.to_json(v), 1, 1)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(head == '"', "s")
-        .when(head == "[", "a")
-        .when(head == "{", "o")
-        .when(head == "t", "b")
-        .when(head == "f", "b")
-        .when(head == "n", "z")
-        .otherwise("n")
-    )
+def is_object_text(text: Column) -> Column:
+    """True when the text's first non-blank character opens a JSON object."""
+    return text.rlike(r"^[ \t\n\r]*\{")
 
 
-def js_number_text(v: Column) -> Column:
+def js_number_text(json_text: Column) -> Column:
     """Text of a JSON number as JavaScript prints it (``1e3`` -> ``1000``, ``1.0`` -> ``1``)."""
-    d = F.try_variant_get(v, "$", "double")
+    d = json_text.cast("double")
     integral = (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    java = d.cast("string")
     scientific = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(java, r"\.0E", "E"), "E-", "e-"), "E([0-9])", "e+$1"
+        F.regexp_replace(F.regexp_replace(d.cast("string"), r"\.0E", "E"), "E-", "e-"), "E([0-9])", "e+$1"
     )
     return F.when(integral, d.cast("bigint").cast("string")).otherwise(scientific)
 
 
-def _scalar_text(v: Column, kind: Column) -> Column:
+def _kind_of(json_text: Column) -> Column:
+    head = F.substring(json_text, 1, 1)
     return (
-        F.when(kind == "s", F.try_variant_get(v, "$", "string"))
-        .when(kind == "b", F.try_variant_get(v, "$", "string"))
-        .when(kind == "z", F.lit("null"))
-        .when(kind == "o", F.lit("[object Object]"))
-        .when(kind == "n", js_number_text(v))
+        F.when(head == '"', F.lit("s"))
+        .when(head == "[", F.lit("a"))
+        .when(head == "{", F.lit("o"))
+        .when(head.isin("t", "f"), F.lit("b"))
+        .when(head == "n", F.lit("z"))
+        .otherwise(F.lit("n"))
     )
 
 
-def _element_text(e: Column, depth: int) -> Column:
-    """Text of an array element inside ``Array.prototype.join``: null prints as ''."""
-    kind = _kind(e)
+def _described(values: Column) -> Column:
+    """Array of variants -> array of struct(v, j) with each value's JSON text computed once."""
+    return F.transform(values, lambda e: F.struct(e.alias("v"), F.to_json(e).alias("j")))
+
+
+def _text(v: Column, j: Column, depth: int) -> Column:
+    """``String(value)`` given the value and its JSON text; arrays join elements with ','."""
+    head = F.substring(j, 1, 1)
     if depth <= 0:
-        nested = F.to_json(e)
+        nested = j
     else:
         nested = F.array_join(
             F.transform(
-                F.try_variant_get(e, "$", "array<variant>"),
-                lambda x: _element_text(x, depth - 1),
+                _described(F.try_variant_get(v, "$", "array<variant>")),
+                lambda d: F.when(F.substring(d["j"], 1, 1) == "n", F.lit("")).otherwise(
+                    _text(d["v"], d["j"], depth - 1)
+                ),
             ),
             ",",
         )
-    return F.when(kind == "z", F.lit("")).when(kind == "a", nested).otherwise(_scalar_text(e, kind))
-
-
-def js_text(v: Column, depth: int = 2) -> Column:
-    """``String(value)`` of a JSON value; arrays join their elements with commas."""
-    kind = _kind(v)
-    return F.when(kind == "a", _element_text(v, depth)).otherwise(_scalar_text(v, kind))
+    return (
+        F.when(head == '"', F.try_variant_get(v, "$", "string"))
+        .when(head.isin("t", "f"), j)
+        .when(head == "n", F.lit("null"))
+        .when(head == "{", F.lit("[object Object]"))
+        .when(head == "[", nested)
+        .otherwise(js_number_text(j))
+    )
 
 
-def _item_key(v: Column) -> Column:
-    kind = _kind(v)
-    return F.concat(kind, F.when(kind == "z", F.lit("")).otherwise(js_text(v)))
+def _key(v: Column, j: Column) -> Column:
+    """Item key ``kind || text`` of a value; JSON null has key 'z'."""
+    return F.when(j.isNull(), F.lit(None)).when(F.substring(j, 1, 1) == "n", F.lit("z")).otherwise(
+        F.concat(_kind_of(j), _text(v, j, 2))
+    )
 
 
 def key_is_truthy(key: Column) -> Column:
@@ -125,41 +135,64 @@ def key_text(key: Column) -> Column:
     return F.substring(key, 2, 1 << 30)
 
 
-def _truthy_value(v: Column) -> Column:
-    return v.isNotNull() & key_is_truthy(_item_key(v))
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
 
+# Payload keys read by the rules.
+FIELDS = ("file_id", "id", "file_ids", "files", "what", "session_id")
 
-def _single(v: Column, taken: Column) -> Column:
-    return F.when(taken, F.array(_item_key(v))).otherwise(F.array().cast("array<string>"))
 
+def payload_items(df: DataFrame, details: str = "details", out: str = "_items") -> DataFrame:
+    """Add ``out``: a struct with, per rule, the item keys it contributes, before deduplication.
 
-def _elements(v: Column, taken: Column) -> Column:
-    elements = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(taken, F.transform(elements, _item_key)).otherwise(F.array().cast("array<string>"))
+    Works in stages so that each payload is parsed once and each field is
+    serialised once; a payload that is not a strict JSON object yields empty
+    arrays for every rule.
+    """
+    text = F.col(details)
+    df = df.withColumn("_p_obj", F.when(is_object_text(text), strict_json(text)))
+    df = df.withColumn(
+        "_p_f",
+        F.struct(*[F.try_variant_get(F.col("_p_obj"), f"$.{k}", "variant").alias(k) for k in FIELDS]),
+    ).drop("_p_obj")
+    df = df.withColumn(
+        "_p_j", F.struct(*[F.to_json(F.col(f"_p_f.{k}")).alias(k) for k in FIELDS])
+    )
 
+    def v(k: str) -> Column:
+        return F.col(f"_p_f.{k}")
 
-def rule_items(obj: Column) -> dict[str, Column]:
-    """Item keys contributed by each rule, in rule order, before deduplication.
+    def j(k: str) -> Column:
+        return F.col(f"_p_j.{k}")
 
-    ``obj`` is the payload variant from :func:`json_object`; a null payload
-    yields empty arrays for every rule.
-    """
-    field = {k: F.try_variant_get(obj, f"$.{k}", "variant") for k in ("file_id", "id", "file_ids", "files", "what", "session_id")}
-    id_kind = _kind(field["id"])
-    files_kind = _kind(field["files"])
-    files_text = F.try_variant_get(field["files"], "$", "string")
+    def single(k: str, taken: Column) -> Column:
+        return F.when(taken, F.array(_key(v(k), j(k)))).otherwise(_empty())
+
+    def truthy(k: str) -> Column:
+        return j(k).isNotNull() & ~j(k).isin('""', "false", "null") & ~(
+            (_kind_of(j(k)) == "n") & (j(k).cast("double") == 0)
+        )
+
+    def elements(k: str, taken: Column) -> Column:
+        described = _described(F.try_variant_get(v(k), "$", "array<variant>"))
+        return F.when(taken, F.transform(described, lambda d: _key(d["v"], d["j"]))).otherwise(_empty())
+
+    files_text = F.try_variant_get(v("files"), "$", "string")
     pieces = F.filter(F.split(files_text, " "), lambda p: p.rlike(r"(?U)\S"))
-    return {
-        "file_id": _single(field["file_id"], _truthy_value(field["file_id"])),
-        "id": _single(field["id"], (id_kind == "s") & F.try_variant_get(field["id"], "$", "string").contains(".")),
-        "file_ids": _elements(field["file_ids"], _kind(field["file_ids"]) == "a"),
-        "files_array": _elements(field["files"], files_kind == "a"),
-        "files_string": F.when(
-            (files_kind == "s") & (files_text != ""), F.transform(pieces, lambda p: F.concat(F.lit("s"), p))
-        ).otherwise(F.array().cast("array<string>")),
-        "what": _single(field["what"], _truthy_value(field["what"])),
-        "session_id": _single(field["session_id"], _truthy_value(field["session_id"])),
-    }
+    items = F.struct(
+        single("file_id", truthy("file_id")).alias("file_id"),
+        single("id", (F.substring(j("id"), 1, 1) == '"') & F.try_variant_get(v("id"), "$", "string").contains(".")).alias("id"),
+        elements("file_ids", F.substring(j("file_ids"), 1, 1) == "[").alias("file_ids"),
+        elements("files", F.substring(j("files"), 1, 1) == "[").alias("files_array"),
+        F.when(
+            (F.substring(j("files"), 1, 1) == '"') & (j("files") != '""'),
+            F.transform(pieces, lambda p: F.concat(F.lit("s"), p)),
+        ).otherwise(_empty()).alias("files_string"),
+        single("what", truthy("what")).alias("what"),
+        single("session_id", truthy("session_id")).alias("session_id"),
+    )
+    return df.withColumn(out, items).drop("_p_f", "_p_j")
 
 
 def distinct_item_keys(items: dict[str, Column], rules: tuple[str, ...] = RULES) -> Column:

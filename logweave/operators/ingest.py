@@ -15,15 +15,15 @@ from logweave.functions.payload import (
     TRACE_ID_DIGITS,
     distinct_item_keys,
     identifiers_from_keys,
-    json_object,
     key_is_truthy,
     key_text,
-    rule_items,
+    payload_items,
     strict_json,
     trace_hash,
     trace_ids_text,
 )
 from logweave.functions.joins import bounded_broadcast
+from logweave.functions.parallel import spread
 from logweave.operators.tracing import incidence
 from logweave.sources.tables import LOG_COLUMNS
 
@@ -34,9 +34,7 @@ IDENTIFIERS = "_identifiers"
 
 def with_payload_items(raw: DataFrame) -> DataFrame:
     """Add ``_items``: per rule, the item keys it contributes (payload parsed once)."""
-    df = raw.withColumn("_payload", json_object(F.col("details")))
-    items = rule_items(F.col("_payload"))
-    return df.withColumn(ITEMS, F.struct(*[items[r].alias(r) for r in RULES])).drop("_payload")
+    return payload_items(spread(raw), "details", ITEMS)
 
 
 def _items(rules: tuple[str, ...] = RULES) -> dict[str, F.Column]:
