@@ -10,13 +10,11 @@ Jobs that store tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logweave.operators import graph, ingest, metromap, monitoring, process, sketches, tracing
+from logweave.operators import clusters, graph, ingest, metromap, monitoring, process, sketches, tracing
 from logweave.plans import loads
 from logweave.session import new_output_dir, prepare
 from logweave.sources import log_documents
-from logweave.functions.tokens import tokens
 from logweave.sources.tables import read_table
 
 # The stage and time range of the lookup job: one week of file listings.
@@ -310,48 +308,16 @@ def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.station_clusters(_edges(spark, folder))
 
 
-def _line_clusters(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(line memberships, clusters): distinct lists with two or more distinct tokens."""
-    stored = _stored(spark, folder)
-    clusters = graph.station_clusters(metromap.cooccurrence_edges(stored))
-    lines = stored.select("trace_ids").distinct().select(
-        "trace_ids", F.array_distinct(tokens(F.col("trace_ids"))).alias("_t")
-    ).where(F.size("_t") >= 2)
-    members = lines.select("trace_ids", F.explode("_t").alias("trace_id"))
-    return members, clusters
-
-
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    members, clusters = _line_clusters(spark, folder)
-    line_cluster = members.join(clusters, "trace_id").select("trace_ids", "cluster_id").distinct()
-    n_lines = line_cluster.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    n_stations = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_stations"))
-    return n_stations.join(n_lines, "cluster_id", "left").select(
-        "cluster_id", "n_stations", F.coalesce("n_lines", F.lit(0)).alias("n_lines")
-    )
+    return clusters.cluster_summary(_stored(spark, folder))
 
 
 def station_roles(spark: SparkSession, folder: str) -> DataFrame:
-    members, clusters = _line_clusters(spark, folder)
-    per_station = members.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    line_cluster = members.join(clusters, "trace_id").select("trace_ids", "cluster_id").distinct()
-    per_cluster = line_cluster.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_L"))
-    rows = clusters.join(per_station, "trace_id", "left").join(per_cluster, "cluster_id", "left")
-    n = F.coalesce("n_lines", F.lit(0))
-    total = F.coalesce("_L", F.lit(0))
-    role = F.when(5 * n >= 4 * total, "core").when(3 * n <= total, "peripheral").otherwise("regular")
-    return rows.select("trace_id", "cluster_id", n.alias("n_lines"), role.alias("role"))
+    return clusters.station_roles(_stored(spark, folder))
 
 
 def cluster_lines(spark: SparkSession, folder: str) -> DataFrame:
-    stored = _stored(spark, folder)
-    lines = metromap.metro_lines_all(stored)
-    clusters = graph.station_clusters(metromap.cooccurrence_edges(stored))
-    sets = lines.select("line_no", F.array_distinct(tokens(F.col("trace_ids"))).alias("_t")).where(
-        F.size("_t") >= 2
-    )
-    first = sets.select("line_no", F.size("_t").cast("long").alias("n_stops"), F.col("_t")[0].alias("trace_id"))
-    return first.join(clusters, "trace_id").select("line_no", "cluster_id", "n_stops")
+    return clusters.cluster_lines(_stored(spark, folder))
 
 
 def station_triangles(spark: SparkSession, folder: str) -> DataFrame:
