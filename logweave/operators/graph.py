@@ -39,31 +39,44 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node, itself included.
 
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the least label among itself and its neighbours, then the label of that
-    label. Rounds continue until no label changes; the result is exact
-    however long the chains are.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014) over edges oriented from
+    the larger to the smaller node. Each step is one aggregation per node and
+    one join; the edge set only shrinks towards one star per component, whose
+    centre is the component's smallest node. Rounds continue until a round
+    leaves the edges unchanged, so the result is exact for any chain length.
     """
-    adj = _checkpoint(_both_ways(edges).where(F.col("node") != F.col("nbr")).distinct())
-    labels = _checkpoint(
-        adj.groupBy("node").agg(F.min(F.least("node", "nbr")).alias("label"))
-    )
+    oriented = edges.select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).where(F.col("src") != F.col("dst")).distinct()
+    current = _checkpoint(oriented)
     for _ in range(MAX_ROUNDS):
-        offered = adj.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("_l")), "nbr")
-        best = offered.groupBy("node").agg(F.min("_l").alias("_m"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label")
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
+        large = (
+            both.where(F.col("dst") > F.col("src"))
+            .join(low, "src")
+            .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+            .distinct()
         )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        large = _checkpoint(large)
+        low_small = large.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
+        members = large.select("src", F.col("dst").alias("_v")).unionByName(
+            large.select("src", F.col("src").alias("_v")).distinct()
+        )
+        small = (
+            members.join(low_small, "src")
+            .where(F.col("_v") != F.col("_m"))
+            .select(F.col("_v").alias("src"), F.col("_m").alias("dst"))
+            .distinct()
+        )
+        small = _checkpoint(small)
+        unchanged = small.count() == current.count() and small.subtract(current).limit(1).count() == 0
+        current = small
+        if unchanged:
+            labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            centres = current.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
+            return labels.unionByName(centres.join(labels.select("node"), "node", "left_anti"))
     raise RuntimeError("connected components did not converge")
 
 

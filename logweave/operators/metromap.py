@@ -199,6 +199,18 @@ def cooccurrence_edges(log: DataFrame) -> DataFrame:
     )
 
 
+def cluster_edges(log: DataFrame) -> DataFrame:
+    """A sparse graph with the same components as the co-occurrence graph.
+
+    Each list is a clique of the co-occurrence graph; a star from the list's
+    smallest token to each other token connects the same nodes with one
+    edge per token instead of one per pair.
+    """
+    lists = log.select(F.array_distinct(tokens(F.col("trace_ids"))).alias("_t")).where(F.size("_t") >= 2).distinct()
+    hubs = lists.select(F.array_min("_t").alias("src"), F.explode("_t").alias("dst"))
+    return hubs.where(F.col("src") != F.col("dst")).distinct()
+
+
 def _line_sets(lines: DataFrame) -> DataFrame:
     sets = lines.select("line_no", F.array_distinct(tokens(F.col("trace_ids"))).alias("stops"))
     return sets.where(F.size("stops") >= 2)

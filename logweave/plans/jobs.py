@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import clusters, graph, ingest, metromap, monitoring, process, sketches, tracing
+from logweave.operators import behavior, clusters, embeddings, graph, ingest, metromap, monitoring, process, sketches, tracing
 from logweave.plans import loads
 from logweave.session import new_output_dir, prepare
 from logweave.sources import log_documents
@@ -305,7 +305,7 @@ def station_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.station_clusters(_edges(spark, folder))
+    return graph.station_clusters(metromap.cluster_edges(_stored(spark, folder)))
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +337,9 @@ def station_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_hops(spark: SparkSession, folder: str) -> DataFrame:
-    edges = _edges(spark, folder)
-    return graph.station_hops(edges, graph.station_clusters(edges))
+    stored = _stored(spark, folder)
+    edges = metromap.cooccurrence_edges(stored)
+    return graph.station_hops(edges, graph.station_clusters(metromap.cluster_edges(stored)))
 
 
 def station_kcore(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,3 +353,11 @@ def top_partners(spark: SparkSession, folder: str) -> DataFrame:
 def entry_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.entry_clusters(tracing.incidence(_stored(spark, folder), carry=()))
 
+
+
+def station_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.station_embeddings(_stored(spark, folder))
+
+
+def employee_behavior_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior.employee_behavior_anomalies(_stored(spark, folder))

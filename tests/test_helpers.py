@@ -46,3 +46,38 @@ def test_grid_pairs_match_self_join(spark):
     got_rows = got.collect()
     assert len(got_rows) == len(set(got_rows))
     assert sorted(got_rows) == sorted(want.collect())
+
+
+def test_components_match_union_find(spark):
+    from logweave.operators.graph import connected_components
+
+    rnd = random.Random(11)
+    nodes = [f"n{i:04d}" for i in range(600)]
+    edges = set()
+    # Long shuffled chains, so labels must travel far, plus random extra links.
+    for start in range(0, 600, 150):
+        chain = nodes[start:start + 150]
+        rnd.shuffle(chain)
+        edges.update(zip(chain, chain[1:]))
+    for _ in range(40):
+        a, b = rnd.sample(nodes[:300], 2)
+        edges.add((a, b))
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: min(group) for group in members.values() for n in group}
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == want
