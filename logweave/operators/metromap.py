@@ -262,9 +262,10 @@ def approx_similar_lines(
 
     sets = _line_sets(lines)
     n = bands * rows_per_band
-    sig = F.array(
-        *[F.array_min(F.transform("stops", lambda t, s=s: F.xxhash64(F.lit(s), t))) for s in range(n)]
-    )
+    def seeded(seed: int):
+        return lambda t: F.xxhash64(F.lit(seed), t)
+
+    sig = F.array(*[F.array_min(F.transform("stops", seeded(s))) for s in range(n)])
     signed = sets.select("line_no", sig.alias("_sig"))
     band_keys = F.array(
         *[

@@ -38,6 +38,11 @@ edges AS (
   GROUP BY 1, 2
 )"""
 
+# Instants readable by the monitors: ISO date, 'T' or a space, time, up to six fractional digits, offset.
+_PARSED = """
+CASE WHEN regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})')
+     THEN try_cast(created_at AS TIMESTAMPTZ) END"""
+
 ORACLE_SQL: dict[str, str] = {
     "traced_entries": """
 SELECT id, span_id, trace_ids, created_at FROM stored_log
@@ -207,4 +212,39 @@ SELECT id, CAST(sum(r) AS BIGINT) AS n_rows, count(*) AS n_versions,
        CASE WHEN count(*) = 1 THEN 'resend' ELSE 'conflict' END AS kind,
        min(f) AS first_received, max(l) AS last_received
 FROM v GROUP BY id HAVING sum(r) >= 2""",
+    "similar_lines": f"""
+WITH {_LINES},
+sets AS (
+  SELECT line_no, list_distinct(list_filter(string_split(trace_ids, ' '), lambda x: x <> '')) AS st FROM lines
+),
+multi AS (SELECT * FROM sets WHERE len(st) >= 2),
+scored AS (
+  SELECT a.line_no AS line_a, b.line_no AS line_b,
+         len(list_intersect(a.st, b.st)) / (len(a.st) + len(b.st) - len(list_intersect(a.st, b.st))) AS jaccard
+  FROM multi a JOIN multi b ON a.line_no < b.line_no
+)
+SELECT line_a, line_b, jaccard FROM scored WHERE jaccard >= 0.8 - 1e-12""",
+    "timestamp_validation": f"""
+SELECT id, created_at,
+       CASE WHEN created_at IS NULL THEN 'null'
+            WHEN ({_PARSED}) IS NULL THEN 'unparseable'
+            WHEN NOT (created_at LIKE '%+00:00' OR created_at LIKE '%Z') THEN 'non_utc_offset'
+            ELSE 'non_canonical' END AS problem
+FROM log_entries
+WHERE created_at IS NULL
+   OR NOT regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}\\+00:00')
+   OR ({_PARSED}) IS NULL""",
+    "late_entries": f"""
+SELECT id, span_id, created, received_at,
+       (epoch_us(received_at) - epoch_us(created)) / 1e6 AS delay_seconds
+FROM (SELECT *, {_PARSED} AS created FROM log_entries)
+WHERE created IS NOT NULL AND (epoch_us(received_at) - epoch_us(created)) / 1e6 > 3600""",
+    "daily_trace_activity": f"""
+WITH {_INCIDENCE},
+timed AS (SELECT trace_id, CAST(timezone('UTC', {_PARSED}) AS DATE) AS day FROM incidence WHERE {_PARSED} IS NOT NULL),
+firsts AS (SELECT trace_id, min(day) AS day FROM timed GROUP BY trace_id)
+SELECT t.day, count(*) AS n_entries, count(DISTINCT t.trace_id) AS n_trace_ids,
+       coalesce(any_value(f.n), 0) AS n_new_trace_ids
+FROM timed t LEFT JOIN (SELECT day, count(*) AS n FROM firsts GROUP BY day) f ON f.day = t.day
+GROUP BY t.day""",
 }
