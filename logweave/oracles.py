@@ -247,4 +247,91 @@ SELECT t.day, count(*) AS n_entries, count(DISTINCT t.trace_id) AS n_trace_ids,
        coalesce(any_value(f.n), 0) AS n_new_trace_ids
 FROM timed t LEFT JOIN (SELECT day, count(*) AS n FROM firsts GROUP BY day) f ON f.day = t.day
 GROUP BY t.day""",
+    "polling_sessions": f"""
+WITH {_INCIDENCE},
+timed AS (SELECT trace_id, log_id, token_pos, {_PARSED} AS inst FROM incidence),
+flagged AS (
+  SELECT *, CASE WHEN lag(inst) OVER w IS NULL OR epoch_us(inst) - epoch_us(lag(inst) OVER w) > 1800 * 1000000
+                 THEN 1 ELSE 0 END AS new_burst
+  FROM timed WHERE inst IS NOT NULL
+  WINDOW w AS (PARTITION BY trace_id ORDER BY inst, log_id, token_pos)
+),
+numbered AS (
+  SELECT *, sum(new_burst) OVER (PARTITION BY trace_id ORDER BY inst, log_id, token_pos
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM flagged
+)
+SELECT trace_id, CAST(session_no AS INTEGER) AS session_no, min(inst) AS started_at, max(inst) AS ended_at,
+       count(*) AS n_entries
+FROM numbered GROUP BY trace_id, session_no""",
+    "trace_gaps": f"""
+WITH {_INCIDENCE},
+timed AS (SELECT trace_id, log_id, token_pos, {_PARSED} AS inst FROM incidence),
+gaps AS (
+  SELECT trace_id, lag(inst) OVER w AS gap_start, inst AS gap_end,
+         (epoch_us(inst) - epoch_us(lag(inst) OVER w)) / 1e6 AS gap
+  FROM timed WHERE inst IS NOT NULL
+  WINDOW w AS (PARTITION BY trace_id ORDER BY inst, log_id, token_pos)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY gap DESC, gap_start) AS rn
+  FROM gaps WHERE gap_start IS NOT NULL
+)
+SELECT trace_id, gap AS max_gap_seconds, gap_start, gap_end FROM ranked WHERE rn = 1""",
+    "upload_to_finalize_latency": f"""
+WITH {_INCIDENCE},
+timed AS (
+  SELECT i.trace_id, p.phase, {_PARSED} AS inst FROM incidence i JOIN span_phases p ON p.span_id = i.span_id
+),
+up AS (SELECT trace_id, min(inst) AS uploaded_at FROM timed WHERE phase = 'upload' AND inst IS NOT NULL GROUP BY 1),
+fin AS (
+  SELECT u.trace_id, u.uploaded_at, min(t.inst) AS finalized_at
+  FROM up u JOIN timed t ON t.trace_id = u.trace_id AND t.phase = 'finalize' AND t.inst >= u.uploaded_at
+  GROUP BY 1, 2
+)
+SELECT trace_id, uploaded_at, finalized_at, (epoch_us(finalized_at) - epoch_us(uploaded_at)) / 1e6 AS latency_seconds
+FROM fin""",
+    "line_density": f"""
+WITH {_LINES},
+stops AS (SELECT line_no, list_filter(string_split(trace_ids, ' '), lambda x: x <> '') AS s FROM lines),
+seg AS (
+  SELECT line_no, s[h] AS a, s[h + 1] AS b
+  FROM (SELECT line_no, s, unnest(generate_series(1, len(s) - 1)) AS h FROM stops WHERE len(s) >= 2)
+)
+SELECT least(a, b) AS src, greatest(a, b) AS dst, count(DISTINCT line_no) AS n_lines
+FROM seg WHERE a <> b GROUP BY 1, 2""",
+    "metro_stops": f"""
+WITH {_LINES},
+stops AS (
+  SELECT line_no, CAST(p AS INTEGER) AS pos, s[p] AS trace_id
+  FROM (
+    SELECT line_no, s, unnest(generate_series(1, len(s))) AS p
+    FROM (SELECT line_no, list_filter(string_split(trace_ids, ' '), lambda x: x <> '') AS s FROM lines)
+    WHERE len(s) >= 2
+  )
+),
+stations AS (
+  SELECT trace_id, row_number() OVER (ORDER BY min(line_no * 100000 + pos)) AS station_no
+  FROM stops GROUP BY trace_id
+)
+SELECT line_no, pos, trace_id, station_no FROM stops JOIN stations USING (trace_id)""",
+    "top_partners": f"""
+WITH {_INCIDENCE}, {_EDGES},
+both_ways AS (
+  SELECT src AS trace_id, dst AS partner, n_entries, n_lines FROM edges
+  UNION ALL SELECT dst, src, n_entries, n_lines FROM edges
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY n_entries DESC, partner) AS rank FROM both_ways
+)
+SELECT trace_id, CAST(rank AS INTEGER) AS rank, partner, n_entries, n_lines FROM ranked WHERE rank <= 5""",
+    "stage_transition_model": f"""
+WITH {_INCIDENCE},
+ordered AS (
+  SELECT span_id, lag(span_id) OVER w AS prev_span, row_number() OVER w AS rn
+  FROM incidence
+  WINDOW w AS (PARTITION BY trace_id ORDER BY created_at NULLS FIRST, log_id, token_pos)
+),
+t AS (SELECT prev_span AS from_span, span_id AS to_span, count(*) AS n FROM ordered WHERE rn > 1 GROUP BY 1, 2)
+SELECT from_span, to_span, n / sum(n) OVER (PARTITION BY from_span) AS probability FROM t""",
 }
