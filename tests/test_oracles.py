@@ -1,4 +1,6 @@
-"""Every job with reference SQL returns the same rows as that SQL at scale factor 0.01."""
+"""Every job with reference SQL returns the same rows as that SQL, on scale 0.01 and on the dirty copy."""
+
+import os
 
 import pytest
 
@@ -7,9 +9,13 @@ from logweave.oracles import ORACLE_SQL
 from logweave.plans import jobs
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    got = rows_of(getattr(jobs, name)(spark, sf001))
-    want = duck(sf001, ORACLE_SQL[name])
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    got = rows_of(getattr(jobs, name)(spark, path))
+    want = duck(path, ORACLE_SQL[name])
     assert len(got) == len(want)
     assert same_rows(got, want)

@@ -124,12 +124,17 @@ def test_rule_coverage_lists_every_rule(spark):
     }
 
 
-def test_log_table_on_real_rows_matches_brute_force(spark, sf0001):
-    """The Spark build agrees with a plain Python reading of the rules on the smallest tables."""
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_log_table_on_real_rows_matches_brute_force(spark, data_dir, folder):
+    """The Spark build agrees with a plain Python reading of the rules on the small and dirty tables."""
     import hashlib
     import json
+    import os
 
-    raw = spark.read.parquet(f"{sf0001}/log_entries.parquet")
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    raw = spark.read.parquet(f"{path}/log_entries.parquet")
     built = ingest.build_log_table(raw).select("details", "trace_ids").collect()
 
     def text(v):
