@@ -279,3 +279,60 @@ def entry_clusters(log_incidence: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_entries"), F.min("log_id").alias("cluster_id")
     )
     return entries.join(sizes, "component").select("log_id", "cluster_id", "n_entries")
+
+
+def station_betweenness(edges: DataFrame) -> DataFrame:
+    """(trace_id, betweenness): exact, unnormalised betweenness of every node (Brandes, 2001).
+
+    All sources run at once as a level-synchronous search: level ``d + 1``
+    holds the (source, node) pairs first reached from level ``d``, with their
+    shortest-path counts; a pair already at level ``d`` or ``d - 1`` cannot be
+    new, so only the last two levels are consulted. Dependencies then flow
+    back one level per round. Work and storage grow with the number of
+    (source, node) pairs in the same component, spread over all tasks; every
+    level is checkpointed.
+    """
+    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    nodes = adj.select("node").distinct()
+    level = _checkpoint(
+        nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(1.0).alias("sigma"))
+    )
+    levels = [level]
+    previous = None
+    while True:
+        reached = level.join(adj.select(F.col("node").alias("v"), F.col("nbr").alias("w")), "v")
+        counted = reached.groupBy("s", "w").agg(F.sum("sigma").alias("sigma")).withColumnRenamed("w", "v")
+        seen = level.select("s", "v")
+        if previous is not None:
+            seen = seen.unionByName(previous.select("s", "v"))
+        new = _checkpoint(counted.join(seen, ["s", "v"], "left_anti"))
+        if new.limit(1).count() == 0:
+            break
+        previous, level = level, new
+        levels.append(new)
+
+    deltas = []
+    after = None
+    for depth in range(len(levels) - 1, 0, -1):
+        here = levels[depth]
+        if after is None:
+            scored = here.withColumn("delta", F.lit(0.0))
+        else:
+            back = after.select(
+                "s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("_coef")
+            ).join(adj.select(F.col("node").alias("w"), F.col("nbr").alias("v")), "w")
+            summed = back.groupBy("s", "v").agg(F.sum("_coef").alias("_c"))
+            scored = here.join(summed, ["s", "v"], "left").select(
+                "s", "v", "sigma", (F.col("sigma") * F.coalesce("_c", F.lit(0.0))).alias("delta")
+            )
+        after = _checkpoint(scored)
+        deltas.append(after.select("v", "delta"))
+    if not deltas:
+        return nodes.select(F.col("node").alias("trace_id"), F.lit(0.0).alias("betweenness"))
+    total = deltas[0]
+    for d in deltas[1:]:
+        total = total.unionByName(d)
+    sums = total.groupBy("v").agg((F.sum("delta") / 2.0).alias("betweenness"))
+    return nodes.join(sums.withColumnRenamed("v", "node"), "node", "left").select(
+        F.col("node").alias("trace_id"), F.coalesce("betweenness", F.lit(0.0)).alias("betweenness")
+    )

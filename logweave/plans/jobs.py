@@ -361,3 +361,7 @@ def station_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_behavior_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.employee_behavior_anomalies(_stored(spark, folder))
+
+
+def station_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.station_betweenness(_edges(spark, folder))

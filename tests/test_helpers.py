@@ -81,3 +81,45 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(sorted(edges), "src string, dst string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_betweenness_matches_brandes(spark):
+    from collections import deque
+
+    from logweave.operators.graph import station_betweenness
+
+    rnd = random.Random(5)
+    nodes = [f"v{i:02d}" for i in range(40)]
+    edges = {tuple(sorted(rnd.sample(nodes[:25], 2))) for _ in range(60)}
+    edges |= {(nodes[i], nodes[i + 1]) for i in range(25, 39)}
+    adj = {n: set() for n in nodes}
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    score = {n: 0.0 for n in nodes if adj[n]}
+    for s in score:
+        order, preds, sigma, dist = [], {v: [] for v in score}, dict.fromkeys(score, 0.0), dict.fromkeys(score, -1)
+        sigma[s], dist[s] = 1.0, 0
+        queue = deque([s])
+        while queue:
+            v = queue.popleft()
+            order.append(v)
+            for w in adj[v]:
+                if dist[w] < 0:
+                    dist[w] = dist[v] + 1
+                    queue.append(w)
+                if dist[w] == dist[v] + 1:
+                    sigma[w] += sigma[v]
+                    preds[w].append(v)
+        delta = dict.fromkeys(score, 0.0)
+        for w in reversed(order):
+            for v in preds[w]:
+                delta[v] += sigma[v] / sigma[w] * (1 + delta[w])
+            if w != s:
+                score[w] += delta[w]
+    want = {n: v / 2 for n, v in score.items()}
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    got = {r["trace_id"]: r["betweenness"] for r in station_betweenness(df).collect()}
+    assert got.keys() == want.keys()
+    for n in want:
+        assert abs(got[n] - want[n]) < 1e-9, n
