@@ -10,10 +10,13 @@ shared folder so lineage stays short and a lost executor recomputes one round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.pairs import pairs_within_groups
+from logweave.functions.sequence import running_sum
 from logweave.session import shared_dir
 
 # Rounds after which an algorithm that should converge is declared stuck.
@@ -32,8 +35,20 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, read back with fresh column identities.
+
+    A checkpoint keeps the column identities of the plan it came from; giving
+    each column a new alias lets later rounds join checkpoints of related
+    plans without the analyser confusing their columns.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, for inputs that several passes reuse."""
+    return _checkpoint(df)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -336,3 +351,121 @@ def station_betweenness(edges: DataFrame) -> DataFrame:
     return nodes.join(sums.withColumnRenamed("v", "node"), "node", "left").select(
         F.col("node").alias("trace_id"), F.coalesce("betweenness", F.lit(0.0)).alias("betweenness")
     )
+
+
+def _by_levels(tree: DataFrame, max_depth: int, init, combine) -> Iterator[DataFrame]:
+    """Bottom-up pass over a rooted forest, one depth level per round.
+
+    ``init(rows)`` gives each node's own value columns; ``combine(rows,
+    child_aggregate)`` folds in the aggregate of its children's results.
+    """
+    done = None
+    for depth in range(max_depth, -1, -1):
+        rows = init(tree.where(F.col("depth") == depth))
+        if done is not None:
+            rows = combine(rows, done)
+        done = _checkpoint(rows)
+        yield done
+
+
+def bridge_stations(edges: DataFrame, clusters: DataFrame, hops: DataFrame) -> DataFrame:
+    """(trace_id, cluster_id, n_parts) for articulation points of the station graph.
+
+    Tarjan and Vishkin's biconnectivity method on the breadth-first spanning
+    forest from each cluster's named station: subtree sizes, a preorder
+    numbering and the low/high preorder reach of each subtree are computed
+    one depth level per round; tree edges are then joined into blocks by two
+    local rules and labelled with connected components. A node's removal
+    leaves as many parts as there are blocks among its tree edges.
+    """
+    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    depth = hops.select(F.col("trace_id").alias("node"), F.col("hops").alias("depth"))
+    up = adj.join(depth, "node").join(depth.select(F.col("node").alias("nbr"), F.col("depth").alias("_nd")), "nbr")
+    parents = up.where(F.col("_nd") == F.col("depth") - 1).groupBy("node").agg(F.min("nbr").alias("parent"))
+    tree = _checkpoint(depth.join(parents, "node", "left"))
+    max_depth = tree.agg(F.max("depth")).first()[0] or 0
+
+    # Subtree sizes, bottom-up.
+    sizes = None
+    for level in _by_levels(
+        tree,
+        max_depth,
+        lambda rows: rows.select("node", "parent", "depth", F.lit(1).cast("long").alias("nd")),
+        lambda rows, below: rows.join(
+            below.groupBy(F.col("parent").alias("node")).agg(F.sum("nd").alias("_sub")), "node", "left"
+        ).select("node", "parent", "depth", (F.col("nd") + F.coalesce("_sub", F.lit(0))).alias("nd")),
+    ):
+        sizes = level if sizes is None else sizes.unionByName(level)
+    sizes = _checkpoint(sizes)
+
+    # Preorder numbers, top-down: a child starts after its parent and its earlier siblings' subtrees.
+    numbered = _checkpoint(sizes.where(F.col("depth") == 0).select("node", "nd", F.lit(0).cast("long").alias("pre")))
+    frontier = numbered
+    for d in range(1, max_depth + 1):
+        kids = sizes.where(F.col("depth") == d).select("node", "parent", "nd")
+        kids = running_sum(kids, "parent", ["node"], "nd", F.substring("node", 1, 3), "_through")
+        kids = kids.join(frontier.select(F.col("node").alias("parent"), F.col("pre").alias("_ppre")), "parent")
+        level = _checkpoint(
+            kids.select("node", "nd", (F.col("_ppre") + 1 + F.col("_through") - F.col("nd")).alias("pre"))
+        )
+        numbered = numbered.unionByName(level)
+        frontier = level
+    info = _checkpoint(sizes.select("node", "parent", "depth").join(numbered, "node"))
+
+    # Reach of each subtree through edges outside the tree.
+    pre_of = info.select(F.col("node").alias("nbr"), F.col("pre").alias("_wpre"), F.col("parent").alias("_wparent"))
+    non_tree = adj.join(info.select("node", "parent", "pre", "nd"), "node").join(pre_of, "nbr").where(
+        ~((F.col("parent") == F.col("nbr")) | (F.col("_wparent") == F.col("node")))
+    )
+    reach = non_tree.groupBy("node").agg(F.min("_wpre").alias("_lo"), F.max("_wpre").alias("_hi"))
+    own = info.join(reach, "node", "left").select(
+        "node", "parent", "depth", "pre", "nd",
+        F.least("pre", F.coalesce("_lo", "pre")).alias("low"),
+        F.greatest("pre", F.coalesce("_hi", "pre")).alias("high"),
+    )
+    reached = None
+    for level in _by_levels(
+        own,
+        max_depth,
+        lambda rows: rows,
+        lambda rows, below: rows.join(
+            below.groupBy(F.col("parent").alias("node")).agg(F.min("low").alias("_cl"), F.max("high").alias("_ch")),
+            "node",
+            "left",
+        ).select(
+            "node", "parent", "depth", "pre", "nd",
+            F.least("low", F.coalesce("_cl", "low")).alias("low"),
+            F.greatest("high", F.coalesce("_ch", "high")).alias("high"),
+        ),
+    ):
+        reached = level if reached is None else reached.unionByName(level)
+    reached = _checkpoint(reached)
+
+    # Blocks: tree edges are named by their child node.
+    unrelated = non_tree.where(
+        (F.col("pre") + F.col("nd") <= F.col("_wpre"))
+    ).select(F.col("node").alias("src"), F.col("nbr").alias("dst"))
+    parent_info = reached.select(
+        F.col("node").alias("parent"), F.col("pre").alias("_ppre"), F.col("nd").alias("_pnd"),
+        F.col("parent").alias("_grand"),
+    )
+    climbing = reached.join(parent_info, "parent").where(
+        F.col("_grand").isNotNull()
+        & ((F.col("low") < F.col("_ppre")) | (F.col("high") >= F.col("_ppre") + F.col("_pnd")))
+    ).select(F.col("node").alias("src"), F.col("parent").alias("dst"))
+    links = unrelated.unionByName(climbing)
+    tree_edges = reached.where(F.col("parent").isNotNull()).select("node", "parent")
+    labelled = connected_components(links) if links.limit(1).count() > 0 else None
+    if labelled is None:
+        blocks = tree_edges.select("node", F.col("node").alias("block"))
+    else:
+        blocks = tree_edges.join(labelled, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("block")
+        )
+    blocks = _checkpoint(blocks)
+    as_child = blocks.select("node", "block")
+    as_parent = blocks.join(tree_edges, "node").select(F.col("parent").alias("node"), "block")
+    parts = as_child.unionByName(as_parent).groupBy("node").agg(F.count_distinct("block").alias("n_parts"))
+    return parts.where(F.col("n_parts") >= 2).join(
+        clusters.withColumnRenamed("trace_id", "node"), "node"
+    ).select(F.col("node").alias("trace_id"), "cluster_id", "n_parts")

@@ -338,7 +338,7 @@ def station_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hops(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    edges = metromap.cooccurrence_edges(stored)
+    edges = graph.materialized(metromap.cooccurrence_edges(stored))
     return graph.station_hops(edges, graph.station_clusters(metromap.cluster_edges(stored)))
 
 
@@ -365,3 +365,10 @@ def employee_behavior_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     return graph.station_betweenness(_edges(spark, folder))
+
+
+def bridge_stations(spark: SparkSession, folder: str) -> DataFrame:
+    stored = _stored(spark, folder)
+    edges = graph.materialized(metromap.cooccurrence_edges(stored))
+    clusters = graph.station_clusters(metromap.cluster_edges(stored))
+    return graph.bridge_stations(edges, clusters, graph.station_hops(edges, clusters))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -123,3 +125,47 @@ def test_betweenness_matches_brandes(spark):
     assert got.keys() == want.keys()
     for n in want:
         assert abs(got[n] - want[n]) < 1e-9, n
+
+
+@pytest.mark.parametrize("seed", [9, 21, 33])
+def test_articulation_points_match_removal(spark, seed):
+    from logweave.operators.graph import bridge_stations, station_clusters, station_hops
+
+    rnd = random.Random(seed)
+    nodes = [f"n{i:02d}" for i in range(45)]
+    edges = set()
+    # Dense blocks joined in a chain and a tree of pendant paths, so cut nodes exist.
+    for base in (0, 8, 16):
+        block = nodes[base:base + 8]
+        edges |= {tuple(sorted(rnd.sample(block, 2))) for _ in range(14)}
+        edges |= {(block[i], block[i + 1]) for i in range(7)}
+    edges |= {("n07", "n08"), ("n15", "n16")}
+    for i in range(24, 44):
+        edges.add(tuple(sorted((nodes[i + 1], nodes[rnd.randint(20, i)]))))
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+
+    def parts_without(v):
+        seen, parts = {v}, 0
+        for start in adj[v]:
+            if start in seen:
+                continue
+            parts += 1
+            stack = [start]
+            seen.add(start)
+            while stack:
+                x = stack.pop()
+                for y in adj[x]:
+                    if y not in seen:
+                        seen.add(y)
+                        stack.append(y)
+        return parts
+
+    want = {v: parts_without(v) for v in adj if parts_without(v) >= 2}
+    assert want
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    clusters = station_clusters(df)
+    got = {r["trace_id"]: r["n_parts"] for r in bridge_stations(df, clusters, station_hops(df, clusters)).collect()}
+    assert got == want
