@@ -138,3 +138,40 @@ def upload_to_finalize_latency(log: DataFrame, phases: DataFrame) -> DataFrame:
         "trace_id", "uploaded_at", "finalized_at",
         seconds_between(F.col("finalized_at"), F.col("uploaded_at")).alias("latency_seconds"),
     )
+
+
+# Relative rank error of the dwell-time quantiles is 1 / DWELL_ACCURACY.
+DWELL_ACCURACY = 10_000
+
+
+def stage_dwell_times(log: DataFrame, accuracy: int = DWELL_ACCURACY) -> DataFrame:
+    """Time between consecutive timed rows of trace ids, per (from stage, to stage).
+
+    Rows are each trace id's incidence rows with a parseable time, in time
+    order (entry id and token position break ties). Each pair of consecutive
+    rows is one step from the first row's stage to the second's; null is a
+    stage. Per stage pair: the number of steps, the exact minimum, mean and
+    maximum seconds, and the median, 90th and 99th percentiles as Spark's
+    percentile sketch, whose rank error is at most 1 / ``accuracy`` of the
+    steps. The sketch is merged map-side, so a stage pair that holds most
+    steps still costs one bounded buffer per task.
+    """
+    rows = with_previous(_instant_rows(log), "trace_id", _instant_order(), ["at", "span_id"], _instant_bucket())
+    steps = rows.where(F.col("has_prev")).select(
+        F.col("prev_span_id").alias("from_span"),
+        F.col("span_id").alias("to_span"),
+        seconds_between(F.col("at"), F.col("prev_at")).alias("seconds"),
+    )
+    quantiles = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    dwell = steps.groupBy("from_span", "to_span").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.min("seconds").alias("min_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        quantiles.alias("_q"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    return dwell.select(
+        "from_span", "to_span", "n_steps", "min_seconds", "mean_seconds",
+        F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"),
+        F.col("_q")[2].alias("p99_seconds"), "max_seconds",
+    )

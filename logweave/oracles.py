@@ -335,3 +335,19 @@ ordered AS (
 t AS (SELECT prev_span AS from_span, span_id AS to_span, count(*) AS n FROM ordered WHERE rn > 1 GROUP BY 1, 2)
 SELECT from_span, to_span, n / sum(n) OVER (PARTITION BY from_span) AS probability FROM t""",
 }
+
+# Steps between consecutive timed rows of each trace id, summed per stage pair,
+# with every step's seconds in order so quantiles can be checked by rank.
+STAGE_DWELL_STEPS_SQL = f"""
+WITH {_INCIDENCE},
+timed AS (SELECT trace_id, span_id, log_id, token_pos, {_PARSED} AS inst FROM incidence),
+steps AS (
+  SELECT lag(span_id) OVER w AS from_span, span_id AS to_span,
+         (epoch_us(inst) - epoch_us(lag(inst) OVER w)) / 1e6 AS seconds,
+         row_number() OVER w AS step_no
+  FROM timed WHERE inst IS NOT NULL
+  WINDOW w AS (PARTITION BY trace_id ORDER BY inst, log_id, token_pos)
+)
+SELECT from_span, to_span, count(*) AS n_steps, min(seconds) AS min_seconds, avg(seconds) AS mean_seconds,
+       max(seconds) AS max_seconds, list(seconds ORDER BY seconds) AS all_seconds
+FROM steps WHERE step_no > 1 GROUP BY 1, 2"""

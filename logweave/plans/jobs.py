@@ -137,6 +137,10 @@ def trace_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return process.trace_gaps(_stored(spark, folder))
 
 
+def stage_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    return process.stage_dwell_times(_stored(spark, folder))
+
+
 def upload_to_finalize_latency(spark: SparkSession, folder: str) -> DataFrame:
     return process.upload_to_finalize_latency(_stored(spark, folder), _phases(spark, folder))
 
