@@ -29,12 +29,12 @@ RULES = ("file_id", "id", "file_ids", "files_array", "files_string", "what", "se
 TRACE_ID_DIGITS = 14
 
 
-# A closing element appended after the payload when parsing it; see strict_json.
+# A closing element appended after the payload when parsing it; see with_strict_json.
 SENTINEL = "~end-of-payload~"
 
 
-def strict_json(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one strict JSON value, else null.
+def with_strict_json(df: DataFrame, text: str, out: str, only_when: Column | None = None) -> DataFrame:
+    """Add ``out``: variant of column ``text`` when it is exactly one strict JSON value, else null.
 
     Spark's parser stops after the first complete value, so trailing text
     would be ignored. The text is parsed as ``[text, "<sentinel>"]`` instead:
@@ -44,21 +44,28 @@ def strict_json(text: Column) -> Column:
     sentinel. Text that itself holds the sentinel or a \\u escape (which
     could spell it) takes a slower check: parsing inside an array and inside
     an object, whose junk would have to start with both ``]`` and ``}``.
+
+    Each parse is its own projection, so it runs once per row however many
+    times its result is read; rows failing ``only_when`` are not parsed.
     """
-    tagged = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+    value = F.col(text)
+    wanted = value.isNotNull() if only_when is None else only_when
+    risky = value.contains(SENTINEL) | value.contains("\\u")
+    df = df.withColumn(
+        "_sj_tagged", F.when(wanted & ~risky, F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{SENTINEL}"]'))))
+    ).withColumn("_sj_array", F.when(wanted & risky, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
+    tagged, in_array = F.col("_sj_tagged"), F.col("_sj_array")
     fast = F.when(
         (F.try_variant_get(tagged, "$[1]", "string") == SENTINEL)
         & F.try_variant_get(tagged, "$[2]", "variant").isNull(),
         F.try_variant_get(tagged, "$[0]", "variant"),
     )
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
     slow = F.when(
         in_object.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull(),
         F.try_variant_get(in_array, "$[0]", "variant"),
     )
-    risky = text.contains(SENTINEL) | text.contains("\\u")
-    return F.when(risky, slow).otherwise(fast)
+    return df.withColumn(out, F.when(in_array.isNotNull(), slow).otherwise(fast)).drop("_sj_tagged", "_sj_array")
 
 
 def is_object_text(text: Column) -> Column:
@@ -150,8 +157,7 @@ def payload_items(df: DataFrame, details: str = "details", out: str = "_items")
     serialised once; a payload that is not a strict JSON object yields empty
     arrays for every rule.
     """
-    text = F.col(details)
-    df = df.withColumn("_p_obj", F.when(is_object_text(text), strict_json(text)))
+    df = with_strict_json(df, details, "_p_obj", only_when=is_object_text(F.col(details)))
     df = df.withColumn(
         "_p_f",
         F.struct(*[F.try_variant_get(F.col("_p_obj"), f"$.{k}", "variant").alias(k) for k in FIELDS]),

@@ -18,9 +18,9 @@ from logweave.functions.payload import (
     key_is_truthy,
     key_text,
     payload_items,
-    strict_json,
     trace_hash,
     trace_ids_text,
+    with_strict_json,
 )
 from logweave.functions.joins import bounded_broadcast
 from logweave.functions.parallel import spread
@@ -118,7 +118,7 @@ def hash_collisions(dictionary: DataFrame) -> DataFrame:
 
 def payload_validation(raw: DataFrame) -> DataFrame:
     """Raw entries whose payload is missing, malformed JSON or not a JSON object."""
-    parsed = raw.withColumn("_v", strict_json(F.col("details")))
+    parsed = with_strict_json(raw, "details", "_v")
     problem = (
         F.when(F.col("details").isNull(), F.lit("null_payload"))
         .when(F.col("_v").isNull(), F.lit("malformed"))

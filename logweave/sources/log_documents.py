@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.payload import strict_json
+from logweave.functions.payload import with_strict_json
 
 # Entry fields taken from each object, as text except the integer id.
 ENTRY_FIELDS = ("level", "created_at", "employee_code", "trace_ids", "location", "span_id", "details")
@@ -26,7 +26,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("_doc", strict_json(F.col("content"))).withColumn(
+    return with_strict_json(documents, "content", "_doc").withColumn(
         "_head", F.substring(F.to_json(F.col("_doc")), 1, 1)
     )
 
