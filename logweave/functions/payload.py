@@ -68,6 +68,20 @@ def with_strict_json(df: DataFrame, text: str, out: str, only_when: Column | Non
     return df.withColumn(out, F.when(in_array.isNotNull(), slow).otherwise(fast)).drop("_sj_tagged", "_sj_array")
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested on ``df``'s computed columns.
+
+    A plain filter on a column derived from a parsed payload is pushed below
+    the projections that compute it, with the whole derivation copied into
+    the filter, so the payload would be parsed again (and several times) for
+    every row. A generator is not pushed through projections: exploding a
+    one-element array for kept rows and an empty one otherwise tests the
+    condition after the parse, which then runs once per row.
+    """
+    flag = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.withColumn("_keep", F.explode(flag)).drop("_keep")
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text's first non-blank character opens a JSON object."""
     return text.rlike(r"^[ \t\n\r]*\{")

@@ -16,6 +16,7 @@ from logweave.functions.payload import (
     distinct_item_keys,
     identifiers_from_keys,
     key_is_truthy,
+    keep_rows,
     key_text,
     payload_items,
     trace_hash,
@@ -124,7 +125,8 @@ def payload_validation(raw: DataFrame) -> DataFrame:
         .when(F.col("_v").isNull(), F.lit("malformed"))
         .when(~F.col("details").rlike(r"^[ \t\n\r]*\{"), F.lit("not_object"))
     )
-    return parsed.select("id", "received_at", "span_id", problem.alias("problem")).where(F.col("problem").isNotNull())
+    checked = parsed.select("id", "received_at", "span_id", problem.alias("problem"))
+    return keep_rows(checked, F.col("problem").isNotNull())
 
 
 def extraction_rule_coverage(raw: DataFrame) -> DataFrame:
@@ -162,10 +164,12 @@ def session_files(raw: DataFrame) -> DataFrame:
     df = with_payload_items(raw)
     session_key = F.col(f"{ITEMS}.session_id")[0]
     files = identifiers_from_keys(distinct_item_keys(_items(), RULES[:-1]))
-    named = df.where(F.size(F.col(f"{ITEMS}.session_id")) > 0).select(
+    # Payloads without a session id name no files here; their rows explode to nothing.
+    with_session = F.when(F.size(F.col(f"{ITEMS}.session_id")) > 0, F.array_distinct(files))
+    named = df.select(
         key_text(session_key).alias("session_id"),
         "created_at",
-        F.explode(F.array_distinct(files)).alias("identifier"),
+        F.explode(with_session).alias("identifier"),
     )
     return named.groupBy("session_id", "identifier").agg(
         F.count(F.lit(1)).alias("n_entries"), F.min("created_at").alias("first_seen")
@@ -219,3 +223,38 @@ def entity_timeline(log: DataFrame, watch: DataFrame) -> DataFrame:
     return joined.select(
         "identifier", "kind", "trace_id", "entry_count", "log_id", "span_id", "created_at", "employee_code"
     ).orderBy("identifier", F.col("created_at").asc_nulls_first(), "log_id")
+
+
+def session_timeline(raw: DataFrame, digits: int = TRACE_ID_DIGITS) -> DataFrame:
+    """Per session id, the entries of every file named with it, merged into one timeline.
+
+    A payload that carries a session id and names files ties those files to
+    the session (:func:`session_files`). Each file is followed through the
+    log table by its trace id, and the entries of all of a session's files
+    are merged: an entry naming several of them appears once, with the
+    sorted list of those file names, and identical copies of an entry are
+    counted in ``n_copies`` rather than repeated. Rows come in timeline
+    order (session, time with unknown times first, entry id).
+
+    The pairs meet the log through one shuffle join on the trace id, so a
+    file named in a third of all entries is split by adaptive skew handling
+    rather than sent to one task; the merge groups by session and entry, so
+    no session's timeline is ever gathered into one row.
+    """
+    pairs = session_files(raw).select(
+        "session_id", F.col("identifier").alias("file"), trace_hash(F.col("identifier"), digits).alias("trace_id")
+    )
+    fields = ("id", "created_at", "span_id", "employee_code", "level", "location", "trace_ids")
+    rows = incidence(build_log_table(raw, digits), carry=fields[1:]).join(pairs, "trace_id")
+    merged = rows.groupBy("session_id", "log_id", *fields[1:]).agg(
+        F.array_sort(F.collect_set("file")).alias("files"), F.count(F.lit(1)).alias("_rows")
+    )
+    return merged.select(
+        "session_id",
+        "created_at",
+        "log_id",
+        "span_id",
+        "employee_code",
+        "files",
+        (F.col("_rows") / F.size("files")).cast("long").alias("n_copies"),
+    ).orderBy("session_id", F.col("created_at").asc_nulls_first(), "log_id", "span_id", "employee_code")

@@ -207,6 +207,10 @@ def duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.duplicate_entries(_raw(spark, folder))
 
 
+def session_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.session_timeline(_raw(spark, folder))
+
+
 def entity_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.entity_timeline(_built(spark, folder), read_table(spark, folder, "watch_identifiers"))
 

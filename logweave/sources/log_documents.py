@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.payload import with_strict_json
+from logweave.functions.payload import keep_rows, with_strict_json
 
 # Entry fields taken from each object, as text except the integer id.
 ENTRY_FIELDS = ("level", "created_at", "employee_code", "trace_ids", "location", "span_id", "details")
@@ -44,7 +44,7 @@ def log_file_entries(documents: DataFrame) -> DataFrame:
     An id written as a string of digits becomes that integer; a missing key
     is null; other keys are dropped. Repeated entries all stay.
     """
-    parsed = _parsed(documents).where(F.col("_head").isin("[", "{"))
+    parsed = keep_rows(_parsed(documents), F.col("_head").isin("[", "{"))
     elements = F.when(
         F.col("_head") == "[", F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     ).otherwise(F.array(F.col("_doc")))
@@ -59,6 +59,6 @@ def log_file_entries(documents: DataFrame) -> DataFrame:
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """File names of documents that are not one strict JSON array or object."""
     parsed = _parsed(documents)
-    return parsed.where(F.col("_doc").isNull() | ~F.col("_head").isin("[", "{")).select(
+    return keep_rows(parsed, F.col("_doc").isNull() | ~F.col("_head").isin("[", "{")).select(
         "file_name", F.lit("malformed").alias("reason")
     )
