@@ -75,3 +75,27 @@ def test_documents(spark):
     assert sorted((r["file_name"], r["id"]) for r in entries) == [("a.json", 1), ("a.json", 2), ("b.json", 3)]
     rejected = sorted(r["file_name"] for r in log_documents.rejected_documents(docs).collect())
     assert rejected == ["d.json", "e.json", "f.json", "g.json"]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_split_clean_matches_brute_force(spark, data_dir, name):
+    path = os.path.join(data_dir, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    raw = spark.read.parquet(os.path.join(path, "log_entries.parquet"))
+    rows = raw.collect()
+    fields = [c for c in raw.columns if c != "received_at"]
+    versions = {}
+    for r in rows:
+        if r["id"] is not None:
+            versions.setdefault(r["id"], set()).add(tuple(r[c] for c in fields))
+    want_clean = sorted((v for vs in versions.values() if len(vs) == 1 for v in vs), key=repr)
+    conflicting = {i for i, vs in versions.items() if len(vs) > 1}
+    want_q = sorted(
+        [("null_id", r["id"]) for r in rows if r["id"] is None]
+        + [("conflicting_id", r["id"]) for r in rows if r["id"] in conflicting],
+        key=repr,
+    )
+    clean, quarantined = loads.split_clean(raw)
+    assert sorted((tuple(r) for r in clean.collect()), key=repr) == want_clean
+    assert sorted(((r["reason"], r["id"]) for r in quarantined.collect()), key=repr) == want_q
