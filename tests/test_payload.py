@@ -183,3 +183,19 @@ def test_log_table_on_real_rows_matches_brute_force(spark, data_dir, folder):
     assert len(built) == raw.count()
     for r in built:
         assert r["trace_ids"] == expected(r["details"]), r["details"]
+
+
+def test_keep_rows_is_a_filter_applied_after_the_parse(spark):
+    from pyspark.sql import functions as F
+
+    from logweave.functions.payload import is_object_text, keep_rows, with_strict_json
+
+    texts = ['{"a": 1}', "[1]", '{"a": 1} junk', None, "  {}", '{"a": "\\u007e"}', "not json"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = with_strict_json(df, "t", "v", only_when=is_object_text(F.col("t")))
+    kept = keep_rows(parsed, F.col("v").isNotNull()).select("i")
+    assert sorted(r.i for r in kept.collect()) == [0, 4, 5]
+    assert sorted(r.i for r in kept.collect()) == sorted(r.i for r in parsed.where(F.col("v").isNotNull()).collect())
+    # The condition is evaluated by a generator above the parse, not by a pushed-down filter.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Filter" not in plan
