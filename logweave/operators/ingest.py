@@ -81,7 +81,12 @@ def ingest_report(raw: DataFrame, width: int = 48) -> DataFrame:
 def entry_identifiers(raw: DataFrame) -> DataFrame:
     """One row per identifier of each raw entry, with its 1-based place and hash."""
     df = with_identifiers(raw)
-    return df.select("id", F.posexplode(IDENTIFIERS).alias("pos", "identifier")).select(
+    # Exploding a bare column lets the optimizer add a "non-empty" filter on it,
+    # which is then pushed below the parse with the parse copied in; an
+    # expression (identifiers are never null, so array_compact keeps them all)
+    # leaves the parse to run once per row.
+    listed = F.array_compact(F.col(IDENTIFIERS))
+    return df.select("id", F.posexplode(listed).alias("pos", "identifier")).select(
         "id",
         (F.col("pos") + 1).cast("int").alias("pos"),
         "identifier",

@@ -199,3 +199,26 @@ def test_keep_rows_is_a_filter_applied_after_the_parse(spark):
     # The condition is evaluated by a generator above the parse, not by a pushed-down filter.
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" in plan and "Filter" not in plan
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_entry_identifiers_agree_with_the_log_table(spark, data_dir, name):
+    import os
+    from collections import Counter, defaultdict
+
+    from logweave.plans import jobs
+
+    path = os.path.join(data_dir, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    once = {i for i, n in Counter(r.id for r in jobs._raw(spark, path).select("id").collect()).items() if n == 1}
+    listed = defaultdict(list)
+    for r in jobs.entry_identifiers(spark, path).collect():
+        listed[r.id].append((r.pos, r.trace_id))
+    checked = 0
+    for r in jobs.log_table(spark, path).select("id", "trace_ids").collect():
+        if r.id in once:
+            hashes = [h for _, h in sorted(listed.get(r.id, []))]
+            assert " ".join(dict.fromkeys(hashes)) == r.trace_ids
+            checked += 1
+    assert checked > 0
