@@ -148,7 +148,8 @@ def stage_dwell_times(log: DataFrame, accuracy: int = DWELL_ACCURACY) -> DataFra
     """Time between consecutive timed rows of trace ids, per (from stage, to stage).
 
     Rows are each trace id's incidence rows with a parseable time, in time
-    order (entry id and token position break ties). Each pair of consecutive
+    order (entry id, token position and then stage break ties, so repeated
+    entry ids with different stages still give one order). Each pair of consecutive
     rows is one step from the first row's stage to the second's; null is a
     stage. Per stage pair: the number of steps, the exact minimum, mean and
     maximum seconds, and the median, 90th and 99th percentiles as Spark's
@@ -156,7 +157,8 @@ def stage_dwell_times(log: DataFrame, accuracy: int = DWELL_ACCURACY) -> DataFra
     steps. The sketch is merged map-side, so a stage pair that holds most
     steps still costs one bounded buffer per task.
     """
-    rows = with_previous(_instant_rows(log), "trace_id", _instant_order(), ["at", "span_id"], _instant_bucket())
+    order = [*_instant_order(), "span_id"]
+    rows = with_previous(_instant_rows(log), "trace_id", order, ["at", "span_id"], _instant_bucket())
     steps = rows.where(F.col("has_prev")).select(
         F.col("prev_span_id").alias("from_span"),
         F.col("span_id").alias("to_span"),

@@ -346,7 +346,7 @@ steps AS (
          (epoch_us(inst) - epoch_us(lag(inst) OVER w)) / 1e6 AS seconds,
          row_number() OVER w AS step_no
   FROM timed WHERE inst IS NOT NULL
-  WINDOW w AS (PARTITION BY trace_id ORDER BY inst, log_id, token_pos)
+  WINDOW w AS (PARTITION BY trace_id ORDER BY inst, log_id, token_pos, span_id NULLS FIRST)
 )
 SELECT from_span, to_span, count(*) AS n_steps, min(seconds) AS min_seconds, avg(seconds) AS mean_seconds,
        max(seconds) AS max_seconds, list(seconds ORDER BY seconds) AS all_seconds

@@ -25,8 +25,12 @@ def test_stage_dwell_times(spark, data_dir, folder):
         pytest.skip(f"no {folder} tables")
     got = jobs.stage_dwell_times(spark, path).collect()
     want = duck(path, STAGE_DWELL_STEPS_SQL)
-    exact = [(r.from_span, r.to_span, r.n_steps, r.min_seconds, r.mean_seconds, r.max_seconds) for r in got]
-    assert same_rows(exact, [w[:6] for w in want])
+    exact = [(r.from_span, r.to_span, r.n_steps, r.min_seconds, r.max_seconds) for r in got]
+    assert same_rows(exact, [(*w[:4], w[5]) for w in want])
+    # Means are sums in whatever order the tasks add them, so they agree to rounding only.
+    means = {(w[0], w[1]): w[4] for w in want}
+    for r in got:
+        assert math.isclose(r.mean_seconds, means[(r.from_span, r.to_span)], rel_tol=1e-12, abs_tol=1e-9)
     steps = {(w[0], w[1]): w[6] for w in want}
     for r in got:
         ordered = steps[(r.from_span, r.to_span)]
