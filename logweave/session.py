@@ -16,11 +16,15 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Where this package lies, for workers on the same machine; a cluster's executors have it installed.
+PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings in :data:`REQUIRED_CONF` to ``spark``."""
+    """Apply the settings in :data:`REQUIRED_CONF` to ``spark``, and let its Python workers import this package."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_FOLDER)
     return spark
 
 
@@ -35,6 +39,7 @@ def local_session(app_name: str = "logweave", cores: str = "*", shuffle_partitio
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -42,17 +47,22 @@ def local_session(app_name: str = "logweave", cores: str = "*", shuffle_partitio
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stored tables.
 
-    On a cluster this setting names storage that every executor can reach; it
-    is read, never overridden. Only when it is unset (a local session) is a
-    new temporary folder created and registered.
+    This is the folder named by ``spark.checkpoint.dir``, or else the one that
+    the caller gave to ``setCheckpointDir``. On a cluster it must be storage that
+    every executor can reach, so a session there with neither is an error.
+    Only a session within one process gets a new temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="logweave-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
