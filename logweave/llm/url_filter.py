@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.numbering import materialized
+
 # Characters that the models tell apart: digits count as one, and what is not listed as another.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_?=&%:#"
 SYMBOLS = len(ALPHABET) + 2  # also: start or end, and any other character
@@ -29,24 +31,24 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return rule, verdict
 
 
-def symbol_codes(url: Column) -> Column:
-    """The url's characters as numbers below ``SYMBOLS``, with its two ends marked by 0."""
+def trigrams(url: Column) -> Column:
+    """Each of the url's characters, and its end, with the two before it, as one number.
+
+    Characters are numbers below ``SYMBOLS``, and 0 is what lies outside the url.
+    """
     plain = F.translate(F.translate(url, UPPER, LOWER), "123456789", "000000000")
     known = F.regexp_replace(plain, f"[^{ALPHABET.replace('-', '')}-]", "~")
-    inner = F.filter(F.split(known, ""), lambda c: c != "")
-    codes = F.transform(inner, lambda c: F.when(c == "~", SYMBOLS - 1).otherwise(F.instr(F.lit(ALPHABET), c)))
-    return F.concat(F.array(F.lit(0), F.lit(0)), codes, F.array(F.lit(0)))
-
-
-def trigrams(codes: Column) -> Column:
-    """Each character with the two before it, as one number."""
-    return F.transform(
-        F.sequence(F.lit(3), F.size(codes)),
-        lambda i: (F.element_at(codes, i - 2) * SYMBOLS + F.element_at(codes, i - 1)) * SYMBOLS + F.element_at(codes, i),
+    codes = F.transform(
+        F.filter(F.split(known, ""), lambda c: c != ""),
+        lambda c: F.when(c == "~", SYMBOLS - 1).otherwise(F.instr(F.lit(ALPHABET), c)),
     )
+    edge = F.array(F.lit(0))
+    # Three shifted copies, zipped: an index into ``codes`` would compute them again for every character.
+    before = F.zip_with(F.slice(F.concat(edge, edge, codes), F.lit(1), F.length(url) + 1), F.concat(edge, codes), lambda a, b: a * SYMBOLS + b)
+    return F.zip_with(before, F.concat(codes, edge), lambda ab, c: (ab * SYMBOLS + c).cast("int"))
 
 
-def _context_counts(counts: DataFrame, label: str, n: int) -> DataFrame:
+def _context_counts(counts: DataFrame, label: str, n: int) -> tuple[DataFrame, DataFrame]:
     """Of one label's trigram counts: per last ``n`` characters the count, and their context's count and kinds."""
     grams = counts.where(F.col("accepted") == (label == "a")).groupBy((F.col("gram") % SYMBOLS**n).alias(f"g{n}")).agg(F.sum("n").alias(f"{label}{n}"))
     context = grams.groupBy(F.floor(F.col(f"g{n}") / SYMBOLS).alias(f"c{n}")).agg(
@@ -81,7 +83,7 @@ def log_ratios(counts: DataFrame) -> list[float]:
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for each row of ``pages`` (page_id, url).
 
-    The longest fitting rule decides. Where none fits, ``score`` does: the
+    The longest fitting rule decides, and ``score`` is null. Where none fits, ``score`` decides: the
     log-likelihood ratio of the whole URL under character models of the URLs
     that rules allow and block, per character. A URL passes from the score at
     which most rule-judged URLs, both kinds weighed equally, are told apart.
@@ -93,19 +95,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     parted = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, ruled = longest_rule(F.col("host"), F.col("path"), rules)
     parted = parted.withColumn("rule", rule).withColumn("_ruled", ruled)
-    grams = trigrams(symbol_codes(F.coalesce("url", F.lit(""))))
-    labelled = parted.where("_ruled is not null").withColumn("accepted", F.col("_ruled") == "allow")
-    counts = labelled.select("accepted", F.explode(grams).alias("gram")).groupBy("accepted", "gram").agg(F.count(F.lit(1)).alias("n"))
+    # Coding the characters costs most, so the codes are stored and every later step reads them.
+    coded = materialized(parted.select("page_id", "host", "path", "rule", "_ruled", trigrams(F.coalesce("url", F.lit(""))).alias("_grams")))
+    labelled = coded.where("_ruled is not null").select((F.col("_ruled") == "allow").alias("accepted"), "_grams")
+    counts = materialized(
+        labelled.select("accepted", F.explode("_grams").alias("gram")).groupBy("accepted", "gram").agg(F.count(F.lit(1)).alias("n"))
+    )
     score = F.lit(None).cast("double")
     bar = 0.0
     kinds = {r.accepted: r.n for r in labelled.groupBy("accepted").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(kinds) == 2:
         ratios = F.split(F.lit(",".join(f"{x:.6g}" for x in log_ratios(counts))), ",").cast("array<double>")
-        total = F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.element_at(ratios, (g + 1).cast("int")))
-        score = total / F.greatest(F.length("url") + 1, F.lit(1))
+        total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.element_at(ratios, g + 1))
+        score = total / F.size("_grams")
         bar = _best_bar(labelled.select("accepted", F.round(score, 3).alias("score")), kinds)
-    passes = F.coalesce(F.col("score") >= bar, F.lit(True)) | (F.length(F.coalesce("url", F.lit(""))) == 0)
-    return parted.withColumn("score", score).select(
+    passes = F.coalesce(F.col("score") >= bar, F.lit(True)) | (F.size("_grams") == 1)
+    return coded.withColumn("score", F.when(F.col("_ruled").isNull(), score)).select(
         "page_id", "host", "path", "rule",
         F.coalesce("_ruled", F.when(passes, "allow").otherwise("block")).alias("verdict"),
         "score",
