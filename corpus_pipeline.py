@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The parts of documents that a weighted mix of their sources takes, repeats included."""
     mix = mix_sources(docs, block_words=1024, shard_blocks=256, texts=True, carry=("lang",))
-    return mix.where("slot is not null and words > 0").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return mix.where("epoch is not null and words > 0").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

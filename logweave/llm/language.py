@@ -76,10 +76,11 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
     """
     lettered = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        lettered.select("doc_id", "text", "lang").withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= sample)
-        .orderBy("_turn", "lang").limit(sample)
+    ids = (
+        lettered.select("doc_id", "lang").withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= sample)
+        .orderBy("_turn", "lang").limit(sample).drop("_turn")
     )
+    chosen = lettered.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").limit(2 * sample)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

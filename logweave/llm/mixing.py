@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.numbering import bucket_count, running_total
+from logweave.llm.numbering import bucket_count, materialized, running_total
 
 # A word and the white space before it.
 WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 # Swap rounds of a pseudorandom permutation.
-ROUNDS = 16
+ROUNDS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -133,8 +133,10 @@ def mix_sources(
     depends on the rows and the ``seed`` alone. Other columns are ignored.
     """
     sized = docs.select("doc_id", "source", "text", *carry, word_count(F.col("text")).alias("size"))
+    if not texts:  # count the words once, as several steps need them
+        sized = materialized(sized.drop("text"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
-    buckets = bucket_count(docs.count())
+    buckets = bucket_count(sized.count())
     sources = source_targets(per_source.drop("_docs"), weights, share, most)
     known = sources.withColumnRenamed("source", "_source")
     placed = running_total(
@@ -164,5 +166,5 @@ def mix_sources(
 def words_taken(mix: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken): how many words of each document a mix takes."""
     return mix.groupBy("doc_id", "source_no", "_start", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).cast("long").alias("taken")
+        F.sum(F.when(F.col("epoch").isNotNull(), F.col("words")).otherwise(0)).cast("long").alias("taken")
     ).select("doc_id", "size", "source_size", "target", "taken")
