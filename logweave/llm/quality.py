@@ -36,7 +36,7 @@ def index_vectors(seed: int = 5) -> np.ndarray:
 
 
 def learn_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Word vectors: the sum of the index vectors of all words seen nearby, scaled to length one."""
+    """Word vectors: the sum of the index vectors of all words seen nearby, scaled to length one; 0 for words never seen."""
     index, out = index_vectors(), np.zeros((VECTORS, DIMENSIONS), np.float32)
     for words in texts:
         for begin in range(0, len(words), 100_000):
@@ -45,7 +45,7 @@ def learn_vectors(texts: list[np.ndarray]) -> np.ndarray:
                 np.add.at(out, part[:-gap], index[part[gap:]])
                 np.add.at(out, part[gap:], index[part[:-gap]])
     length = np.linalg.norm(out, axis=1, keepdims=True)
-    return np.where(length > 0, out / np.maximum(length, 1e-9), index / np.sqrt(DIMENSIONS / 5)).astype(np.float32)
+    return out / np.maximum(length, 1e-9)
 
 
 def pooled(words: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -34,6 +34,22 @@ def pack_vectors(sizes: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
+def even_out(sizes: np.ndarray, place: np.ndarray, bins: int) -> np.ndarray:
+    """``place`` after moves from the fullest to the emptiest bin, as long as a move brings them closer."""
+    place, total = place.copy(), np.bincount(place, sizes, bins)
+    for _ in range(100 * bins):
+        full, empty = int(total.argmax()), int(total.argmin())
+        gap = total[full] - total[empty]
+        there = np.flatnonzero((place == full) & (sizes < gap))
+        if not len(there):
+            break
+        move = there[np.abs(sizes[there] - gap / 2).argmin()]
+        place[move] = empty
+        total[full] -= sizes[move]
+        total[empty] += sizes[move]
+    return place
+
+
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Deal ``docs`` (doc_id, text) to ``shards`` shards of near equal bytes, words and rows.
 
@@ -74,7 +90,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         .otherwise(F.struct(F.pmod("_group", F.lit(BUNDLES)).alias("k"), F.lit(-1).alias("p")))
     )
     units = keyed.groupBy("_unit").agg(*measures).select("_unit.*", "b", "w", "r").orderBy("k", "p").toPandas()
-    units["shard"] = pack_vectors(units[["b", "w", "r"]].to_numpy(float).reshape(-1, 3), shards)
+    sizes = units[["b", "w", "r"]].to_numpy(float).reshape(-1, 3)
+    units["shard"] = even_out(sizes[:, 0], pack_vectors(sizes, shards), shards)
     plan = docs.sparkSession.createDataFrame(
         list(zip(units.k.tolist(), units.p.tolist(), units.shard.tolist())), "k long, p int, shard int"
     ).select(F.struct("k", "p").alias("_unit"), "shard")

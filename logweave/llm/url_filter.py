@@ -118,14 +118,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 
 def _best_bar(scored: DataFrame, kinds: dict[bool, int]) -> float:
-    """The score, to three decimals, from which passing URLs agree best with the rules."""
+    """The score from which passing URLs agree best with the rules: halfway to the next lower one."""
     per_score = scored.groupBy("score").agg(
         F.sum(F.when(F.col("accepted"), 1.0 / kinds[True]).otherwise(-1.0 / kinds[False])).alias("gain")
     )
     gains = sorted((r.score, r.gain) for r in per_score.collect())
     best, bar, passed = float("-inf"), 0.0, 0.0
-    for at, gain in reversed(gains):
-        passed += gain
+    for i in range(len(gains) - 1, -1, -1):
+        passed += gains[i][1]
         if passed > best:
-            best, bar = passed, at
+            best, bar = passed, (gains[i][0] + gains[max(0, i - 1)][0]) / 2
     return bar
