@@ -19,6 +19,8 @@ an insertion-ordered ``Set`` does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,14 +89,49 @@ def is_object_text(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _number_layout(d: Column, shortest: Column) -> Column:
+    """``d`` laid out as JavaScript does, from its digits in the form ``1.25000e+07``."""
+    mantissa = F.substring_index(shortest, "e", 1)
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    point = F.substring_index(shortest, "e", -1).cast("int") + 1
+
+    def place(digits: Column) -> Column:
+        n = F.length(digits)
+        power = F.concat(F.when(point > 0, "e+").otherwise("e-"), F.abs(point - 1).cast("string"))
+        return (
+            F.when((point >= n) & (point <= 21), F.rpad(digits, F.greatest(point, n), "0"))
+            .when((point > 0) & (point <= 21), F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n)))
+            .when((point > -6) & (point <= 0), F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(n == 1, F.concat(digits, power))
+            .otherwise(F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, F.lit(2), n), power))
+        )
+
+    return F.concat(F.when(d < 0, "-").otherwise(""), _let(digits, place))
+
+
 def js_number_text(json_text: Column) -> Column:
-    """Text of a JSON number as JavaScript prints it (``1e3`` -> ``1000``, ``1.0`` -> ``1``)."""
-    d = json_text.cast("double")
-    integral = (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    scientific = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(d.cast("string"), r"\.0E", "E"), "E-", "e-"), "E([0-9])", "e+$1"
-    )
-    return F.when(integral, d.cast("bigint").cast("string")).otherwise(scientific)
+    """Text of a JSON number as JavaScript prints it (``1e3`` -> ``1000``, ``1.0`` -> ``1``).
+
+    The fewest digits that give the same double, without an exponent from 1e-6
+    up to, not including, 1e21.
+    """
+
+    def text(d: Column) -> Column:
+        size = F.abs(d)
+        tries = [F.format_string(f"%.{n}e", size) for n in (14, 15)]
+        shortest = F.coalesce(*[F.when(t.cast("double") == size, t) for t in tries], F.format_string("%.16e", size))
+        return (
+            F.when((d == F.floor(d)) & (size < F.lit(1e15)), d.cast("bigint").cast("string"))
+            .when(size == float("inf"), F.when(d < 0, "-Infinity").otherwise("Infinity"))
+            .otherwise(_let(shortest, lambda s: _number_layout(d, s)))
+        )
+
+    return _let(json_text.cast("double"), text)
 
 
 def _kind_of(json_text: Column) -> Column:
@@ -114,11 +151,35 @@ def _described(values: Column) -> Column:
     return F.transform(values, lambda e: F.struct(e.alias("v"), F.to_json(e).alias("j")))
 
 
+def _leaves_text(j: Column) -> Column:
+    """An array's text from its JSON text, for any depth.
+
+    Joining nested arrays by ',' joins their innermost elements in order, with
+    nothing for null and for an empty array. So the brackets between elements
+    can go, outside of strings, and what is left is one flat array.
+    """
+    string = r'("(?:[^"\\\\]|\\\\.)*")'
+    # An empty array counts as null; the spaces keep a string's own brackets apart from it.
+    filled = F.regexp_replace(F.regexp_replace(j, string + r"|\[\]", "$1 "), r"(?<=[\[,]) (?=[\],])|^ $", "null")
+    flat = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(filled, string + r"|[\[\]]", "$1"), F.lit("]")))
+    return F.array_join(
+        F.transform(
+            _described(F.try_variant_get(flat, "$", "array<variant>")),
+            lambda d: F.when(F.substring(d["j"], 1, 1) == "n", F.lit(""))
+            .when(F.substring(d["j"], 1, 1) == '"', F.try_variant_get(d["v"], "$", "string"))
+            .when(F.substring(d["j"], 1, 1).isin("t", "f"), d["j"])
+            .when(F.substring(d["j"], 1, 1) == "{", F.lit("[object Object]"))
+            .otherwise(js_number_text(d["j"])),
+        ),
+        ",",
+    )
+
+
 def _text(v: Column, j: Column, depth: int) -> Column:
     """``String(value)`` given the value and its JSON text; arrays join elements with ','."""
     head = F.substring(j, 1, 1)
     if depth <= 0:
-        nested = j
+        nested = _leaves_text(j)
     else:
         nested = F.array_join(
             F.transform(

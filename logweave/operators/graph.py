@@ -19,9 +19,6 @@ from logweave.functions.pairs import pairs_within_groups
 from logweave.functions.sequence import running_sum
 from logweave.session import shared_dir
 
-# Rounds after which an algorithm that should converge is declared stuck.
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Directed (node, nbr) rows for both directions of each undirected edge."""
@@ -65,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct()
     current = _checkpoint(oriented)
-    for _ in range(MAX_ROUNDS):
+    while True:
         both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
         large = (
@@ -92,7 +89,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
             centres = current.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
             return labels.unionByName(centres.join(labels.select("node"), "node", "left_anti"))
-    raise RuntimeError("connected components did not converge")
 
 
 def station_degree(edges: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def station_hops(edges: DataFrame, clusters: DataFrame) -> DataFrame:
             F.when(F.col("trace_id") == F.col("cluster_id"), F.lit(0)).alias("hops"),
         )
     )
-    for _ in range(MAX_ROUNDS * 100):
+    while True:
         offered = adj.join(
             dist.where(F.col("hops").isNotNull()).select(F.col("node").alias("nbr"), (F.col("hops") + 1).alias("_d")),
             "nbr",
@@ -244,7 +240,7 @@ def station_kcore(edges: DataFrame) -> DataFrame:
     """
     adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
     est = _checkpoint(adj.groupBy("node").agg(F.count(F.lit(1)).alias("core")))
-    for _ in range(MAX_ROUNDS * 50):
+    while True:
         seen = adj.join(est.select(F.col("node").alias("nbr"), F.col("core").alias("_e")), "nbr")
         per_value = seen.groupBy("node", "_e").agg(F.count(F.lit(1)).alias("_c"))
         at_least = per_value.withColumn(
@@ -261,7 +257,6 @@ def station_kcore(edges: DataFrame) -> DataFrame:
         est = new
         if changed == 0:
             return est.select(F.col("node").alias("trace_id"), F.col("core").cast("int").alias("core"))
-    raise RuntimeError("core numbers did not converge")
 
 
 def top_partners(edges: DataFrame, k: int = 5) -> DataFrame:

@@ -24,7 +24,6 @@ from logweave.functions.payload import (
     with_strict_json,
 )
 from logweave.functions.joins import bounded_broadcast
-from logweave.functions.parallel import spread
 from logweave.operators.tracing import incidence
 from logweave.sources.tables import LOG_COLUMNS
 
@@ -35,7 +34,7 @@ IDENTIFIERS = "_identifiers"
 
 def with_payload_items(raw: DataFrame) -> DataFrame:
     """Add ``_items``: per rule, the item keys it contributes (payload parsed once)."""
-    return payload_items(spread(raw), "details", ITEMS)
+    return payload_items(raw, "details", ITEMS)
 
 
 def _items(rules: tuple[str, ...] = RULES) -> dict[str, F.Column]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.functions.parallel import spread
 from logweave.operators import behavior, clusters, embeddings, graph, ingest, metromap, monitoring, process, sketches, tracing
 from logweave.plans import loads
 from logweave.session import new_output_dir, prepare
@@ -31,12 +32,17 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(prepare(spark), folder, "log_entries")
 
 
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw entries, read by all cores, for jobs that parse their payloads."""
+    return spread(_raw(spark, folder))
+
+
 def _phases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "span_phases")
 
 
 def _built(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.build_log_table(_raw(spark, folder))
+    return ingest.build_log_table(_payloads(spark, folder))
 
 
 # Stored-log tracing.
@@ -172,27 +178,27 @@ def log_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_report(_raw(spark, folder))
+    return ingest.ingest_report(_payloads(spark, folder))
 
 
 def entry_identifiers(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.entry_identifiers(_raw(spark, folder))
+    return ingest.entry_identifiers(_payloads(spark, folder))
 
 
 def trace_id_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.trace_id_dictionary(_raw(spark, folder))
+    return ingest.trace_id_dictionary(_payloads(spark, folder))
 
 
 def hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.hash_collisions(ingest.trace_id_dictionary(_raw(spark, folder)))
+    return ingest.hash_collisions(ingest.trace_id_dictionary(_payloads(spark, folder)))
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.payload_validation(_raw(spark, folder))
+    return ingest.payload_validation(_payloads(spark, folder))
 
 
 def extraction_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.extraction_rule_coverage(_raw(spark, folder))
+    return ingest.extraction_rule_coverage(_payloads(spark, folder))
 
 
 def untraced_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +206,7 @@ def untraced_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.session_files(_raw(spark, folder))
+    return ingest.session_files(_payloads(spark, folder))
 
 
 def duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +214,7 @@ def duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.session_timeline(_raw(spark, folder))
+    return ingest.session_timeline(_payloads(spark, folder))
 
 
 def entity_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +222,7 @@ def entity_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_span_counts(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
+    raw = _payloads(spark, folder)
     once = raw.select(*[c for c in raw.columns if c != "received_at"]).distinct()
     return monitoring.hourly_span_counts(ingest.build_log_table(once))
 
@@ -231,12 +237,12 @@ def timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that store tables.
 def log_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.write_log_table(_raw(spark, folder), new_output_dir(spark, "log_table")).rows
+    return loads.write_log_table(_payloads(spark, folder), new_output_dir(spark, "log_table")).rows
 
 
 def log_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_with_quarantine(
-        _raw(spark, folder), new_output_dir(spark, "log_table"), new_output_dir(spark, "quarantine")
+        _payloads(spark, folder), new_output_dir(spark, "log_table"), new_output_dir(spark, "quarantine")
     )
 
 
