@@ -3,21 +3,25 @@
 Each job takes a Spark session and the folder holding the tables
 (``log_entries``, ``stored_log``, ``log_files``, ``span_phases``,
 ``watch_identifiers``, each as ``<name>.parquet``) and returns a DataFrame.
-Jobs that store tables write them under the session's shared folder
-(``spark.checkpoint.dir``).
+Jobs that store tables replace them under ``tables/`` in the session's shared
+folder (``spark.checkpoint.dir``); each names its tables.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.functions.parallel import spread
 from logweave.operators import behavior, clusters, embeddings, graph, ingest, metromap, monitoring, process, sketches, tracing
 from logweave.plans import loads
-from logweave.session import new_output_dir, prepare
+from logweave.session import prepare, table_dir
 from logweave.sources import log_documents
 from logweave.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # The stage and time range of the lookup job: one week of file listings.
 LOOKUP_SPAN = "api.files.list"
 LOOKUP_START = "2025-11-01"
@@ -237,12 +241,19 @@ def timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that store tables.
 def log_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.write_log_table(_payloads(spark, folder), new_output_dir(spark, "log_table")).rows
+    """Replace the table ``strict_log``; a refused load stores its reasons as ``strict_log_violations`` instead."""
+    outcome = loads.write_log_table(_payloads(spark, folder), table_dir(spark, "strict_log"))
+    if not outcome.written:
+        reasons = table_dir(spark, "strict_log_violations")
+        outcome.violations.write.mode("overwrite").parquet(reasons)
+        logger.error("Load refused, stored table left as it was: null or repeated entry ids, listed in %s", reasons)
+    return outcome.rows
 
 
 def log_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``log`` and ``log_quarantine``."""
     return loads.load_with_quarantine(
-        _payloads(spark, folder), new_output_dir(spark, "log_table"), new_output_dir(spark, "quarantine")
+        _payloads(spark, folder), table_dir(spark, "log"), table_dir(spark, "log_quarantine")
     )
 
 
@@ -256,11 +267,12 @@ def log_file_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``file_log``, ``file_log_quarantine`` and ``file_log_rejected`` (documents)."""
     documents = read_table(prepare(spark), folder, "log_files")
-    log_documents.rejected_documents(documents).write.mode("overwrite").parquet(new_output_dir(spark, "rejected"))
+    log_documents.rejected_documents(documents).write.mode("overwrite").parquet(table_dir(spark, "file_log_rejected"))
     entries = log_documents.log_file_entries(documents).drop("file_name")
     return loads.load_with_quarantine(
-        entries, new_output_dir(spark, "log_table"), new_output_dir(spark, "quarantine"), ignore=()
+        entries, table_dir(spark, "file_log"), table_dir(spark, "file_log_quarantine"), ignore=()
     )
 
 
@@ -368,7 +380,6 @@ def entry_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.entry_clusters(tracing.incidence(_stored(spark, folder), carry=()))
 
 
-
 def station_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.station_embeddings(_stored(spark, folder))
 

@@ -66,6 +66,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder of the stored table ``name``: ``tables/<name>`` under the shared folder, the same on every run."""
+    return os.path.join(shared_dir(spark), "tables", name)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for ``name`` under the shared folder."""
     base = shared_dir(spark)

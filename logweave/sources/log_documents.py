@@ -17,6 +17,9 @@ from logweave.functions.payload import keep_rows, with_strict_json
 # Entry fields taken from each object, as text except the integer id.
 ENTRY_FIELDS = ("level", "created_at", "employee_code", "trace_ids", "location", "span_id", "details")
 
+# Bytes from which Spark's JSON parser may refuse a valid document: it takes no single text longer than this.
+PARSER_LIMIT = 20_000_000
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, content) for every file under ``path`` (globs allowed), one row per file."""
@@ -57,8 +60,14 @@ def log_file_entries(documents: DataFrame) -> DataFrame:
 
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
-    """File names of documents that are not one strict JSON array or object."""
+    """File names of documents that gave no entries, with the reason.
+
+    ``malformed``: not one strict JSON array or object. ``too_large``: not
+    parsed, and long enough that the parser's own limits may be the cause, so
+    the document may be valid and should be split and loaded again.
+    """
     parsed = _parsed(documents)
-    return keep_rows(parsed, F.col("_doc").isNull() | ~F.col("_head").isin("[", "{")).select(
-        "file_name", F.lit("malformed").alias("reason")
-    )
+    reason = F.when(F.octet_length("content") >= PARSER_LIMIT, "too_large").otherwise("malformed")
+    return keep_rows(
+        parsed.withColumn("_reason", reason), F.col("_doc").isNull() | ~F.col("_head").isin("[", "{")
+    ).select("file_name", F.col("_reason").alias("reason"))

@@ -3,11 +3,11 @@
 Raw entries arrive as Parquet files in a landing folder. Each micro-batch:
 
 * keeps, per entry id, the raw row with the least arrival time (ties: the
-  least payload text, nulls first) and admits it only if no earlier batch
-  stored that id;
+  least payload text, nulls first, then the least of the other columns) and
+  admits it only if no earlier batch stored that id;
 * appends the admitted rows, built as log table rows, to the table;
-* sends rows with a null id, and rows whose id was already stored or lost the
-  choice above, to a quarantine;
+* sends every other row to a quarantine: those with a null id, and those whose
+  id was already stored or that lost the choice above, exact copies included;
 * writes per-batch deltas of two running results: per-trace-id counts and
   sightings, and per (UTC hour, stage) counts.
 
@@ -81,31 +81,28 @@ def _write_slice(df: DataFrame, path: str, batch_id: int) -> None:
 def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """Admit, store and count one micro-batch (see the module description)."""
     spark = batch.sparkSession
+    columns = batch.columns
     batch = batch.persist()
     keyed = batch.where(F.col("id").isNotNull())
-    preference = F.struct(
-        F.col("received_at"), F.col("details").isNotNull().alias("_has_details"), F.col("details")
-    )
-    chosen = keyed.groupBy("id").agg(F.min_by(F.struct(*batch.columns), preference).alias("_r")).select("_r.*")
+    # Copies are counted together: an entry sent a million times is one row here.
+    versions = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).persist()
+    preference = F.struct("received_at", "details", *[c for c in columns if c not in ("id", "received_at", "details")])
+    chosen = versions.groupBy("id").agg(F.min(preference).alias("_r")).select("id", "_r.*").select(*columns)
     earlier = _stored_before(spark, paths.table, batch_id)
     if earlier is not None:
-        admitted = chosen.join(earlier.select("id"), "id", "left_anti")
-    else:
-        admitted = chosen
-    admitted = admitted.persist()
+        # Ids grow with time, so the batch's range lets Parquet statistics skip most stored files.
+        low, high = chosen.agg(F.min("id"), F.max("id")).first()
+        chosen = chosen.join(earlier.where(F.col("id").between(low, high)).select("id"), "id", "left_anti")
+    admitted = chosen.persist()
 
     rows = build_log_table(admitted).select(*LOG_COLUMNS).persist()
     _write_slice(rows, paths.table, batch_id)
 
-    chosen_keys = admitted.select("id", F.col("received_at").alias("_ra"), F.col("details").alias("_d"))
-    is_admitted = (
-        (F.col("id") == F.col("_ok_id")) & F.col("received_at").eqNullSafe(F.col("_ra")) & F.col("details").eqNullSafe(F.col("_d"))
-    )
-    marked = keyed.join(
-        chosen_keys.withColumnRenamed("id", "_ok_id"), F.col("id") == F.col("_ok_id"), "left"
-    )
-    # Exact copies of the admitted row (same id, arrival and payload) are not quarantined twice.
-    rejected = marked.where(~F.coalesce(is_admitted, F.lit(False))).select(*batch.columns)
+    stored = admitted.select(F.col("id").alias("_stored_id"), F.struct(*columns).alias("_stored"))
+    marked = versions.join(stored, F.col("id") == F.col("_stored_id"), "left")
+    is_stored = F.struct(*columns).eqNullSafe(F.col("_stored")).cast("int")
+    left_over = F.array_repeat(F.lit(0), (F.col("_copies") - is_stored).cast("int"))
+    rejected = marked.select(*columns, F.explode(left_over).alias("_copy")).drop("_copy")
     quarantine = batch.where(F.col("id").isNull()).withColumn("reason", F.lit("null_id")).unionByName(
         rejected.withColumn("reason", F.lit("reused_id"))
     )
@@ -125,6 +122,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     _write_slice(hourly_delta, paths.hourly_deltas, batch_id)
     rows.unpersist()
     admitted.unpersist()
+    versions.unpersist()
     batch.unpersist()
 
 
@@ -133,19 +131,19 @@ def start_log_append(
     landing: str,
     schema: str,
     paths: StreamPaths,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the continuous load of the Parquet files in ``landing``; runs until all are processed.
+    """Start the continuous load of the Parquet files in ``landing`` (globs allowed); runs until all are processed.
 
-    Files are taken in name order, ``files_per_batch`` at a time. Stopping
-    and starting again with the same ``paths`` resumes after the last
-    committed batch.
+    All new files make one batch, or ``files_per_batch`` at a time, oldest
+    modification time first. Within a batch the earliest arrival of an id wins;
+    across batches the earlier batch does. Stopping and starting again with
+    the same ``paths`` resumes after the last committed batch.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     return (
         stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, paths))
         .option("checkpointLocation", paths.checkpoint)

@@ -4,8 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from logweave.plans import loads
+from logweave.plans import jobs, loads
+from logweave.session import table_dir
 from logweave.sources import log_documents
 
 SCHEMA = (
@@ -58,6 +60,38 @@ def test_upsert_is_idempotent(spark, folder):
         assert got == {1: ("t", "aa", None), 2: ("n", "9dd4e461268c80", '{"file_id":"x"}'), 5: ("n", "", None)}
 
 
+def test_a_second_merge_keeps_payloads(spark, folder):
+    archive = os.path.join(folder, "archive")
+    _raw(spark, [(1, "a", None)]).drop("received_at", "details").write.parquet(archive)
+    for rows in ([(2, "b", '{"x":1}')], [(3, "c", '{"x":2}')]):
+        merged = loads.replace_with_upsert(archive, _raw(spark, rows).drop("received_at"), spark)
+    assert {r["id"]: r["details"] for r in merged.collect()} == {1: None, 2: '{"x":1}', 3: '{"x":2}'}
+
+
+def test_refused_load_is_recorded(spark, folder):
+    _raw(spark, [(1, "a", None), (1, "b", None), (2, "c", None)]).write.parquet(os.path.join(folder, "log_entries.parquet"))
+    assert jobs.log_table_write(spark, folder).count() == 0
+    reasons = spark.read.parquet(table_dir(spark, "strict_log_violations"))
+    assert {r["id"] for r in reasons.collect()} == {1}
+
+
+def test_a_load_replaces_its_tables(spark, folder):
+    for name, ids in (("first", [1, 2, 2]), ("second", [3, 4, 4])):
+        path = os.path.join(folder, name)
+        _raw(spark, [(i, str(n), None) for n, i in enumerate(ids)]).write.parquet(os.path.join(path, "log_entries.parquet"))
+        jobs.log_load_quarantine(spark, path)
+    assert [r["id"] for r in spark.read.parquet(table_dir(spark, "log")).collect()] == [3]
+    assert [r["id"] for r in spark.read.parquet(table_dir(spark, "log_quarantine")).collect()] == [4, 4]
+
+
+def test_document_beyond_the_parser_is_not_called_malformed(spark):
+    docs = spark.range(1).select(
+        F.lit("big.json").alias("file_name"),
+        F.concat(F.lit('{"id": 1, "details": "'), F.repeat(F.lit("x"), 25_000_000), F.lit('"}')).alias("content"),
+    )
+    assert [tuple(r) for r in log_documents.rejected_documents(docs).collect()] == [("big.json", "too_large")]
+
+
 def test_documents(spark):
     docs = spark.createDataFrame(
         [

@@ -81,6 +81,14 @@ def test_cooccurrence_edges(edges):
     assert all(r["src"] < r["dst"] for r in rows)
 
 
+def test_every_pair_of_a_long_list(spark):
+    ids = [f"{i:014x}" for i in range(2100)]
+    log = spark.createDataFrame([(1, " ".join(reversed(ids))), (2, " ".join(ids[:3]))], "id bigint, trace_ids string")
+    edges = metromap.cooccurrence_edges(log)
+    assert edges.where("src < dst").count() == edges.count() == 2100 * 2099 // 2
+    assert edges.where("n_lines = 2 and n_entries = 2").count() == 3
+
+
 def test_degree_triangles_clusters(edges):
     degree = by_letter(graph.station_degree(edges), "degree")
     triangles = by_letter(graph.station_triangles(edges), "n_triangles")
