@@ -89,9 +89,12 @@ def drawn_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
         .withColumn("_total", F.sum("_slots").over(everything))
         .where("_slots > 0")
     )
-    # A large source's slots are made in runs, so that no task makes them all.
+    # A large source's slots are made in runs, so that no task makes them all. The number of
+    # partitions is given, as adaptive execution would merge them by the runs' own small size.
     run = 10_000
-    runs = quotas.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / run)))).repartition("source_no", "_run")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = quotas.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / run))))
+    runs = runs.repartition(tasks, "source_no", "_run")
     slots = runs.withColumn(
         "_k", F.explode(F.sequence(F.col("_run") * run, F.least((F.col("_run") + 1) * run, F.col("_slots")) - 1))
     )
@@ -160,7 +163,9 @@ def mix_sources(
         "doc_id", "source", *carry, "source_no", "size", "source_size", "target", "_start",
         F.explode(F.transform(F.sequence(first, last), piece)).alias("_piece"),
     ).select("*", "_piece.*").drop("_piece")
-    return pieces.join(drawn_blocks(sources, block_words, shard_blocks, seed), ["source_no", "block"], "left")
+    # The blocks grow with the corpus, which Spark's size estimate misses: never broadcast them.
+    drawn = drawn_blocks(sources, block_words, shard_blocks, seed).hint("merge")
+    return pieces.join(drawn, ["source_no", "block"], "left")
 
 
 def words_taken(mix: DataFrame) -> DataFrame:
