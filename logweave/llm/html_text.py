@@ -19,6 +19,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that never hold text to read; those in RAW run to the end of the page if not closed.
 UNSEEN = set("script style template noscript title svg math object iframe select textarea button".split())
 RAW = set("script style title textarea".split())
+# Of UNSEEN, those that a slash at the end of their tag closes at once.
+FOREIGN = {"svg", "math"}
 # An opening tag of these ends an open one of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table"}
@@ -65,6 +67,8 @@ class PageTree:
                     self.close(name)
                 elif name in UNSEEN:
                     self.flush()
+                    if name in FOREIGN and rest.endswith("/"):
+                        continue
                     closing = re.compile(f"</{re.escape(name)}\\b[^>]*>?", re.I).search(html, at)
                     at = closing.end() if closing else len(html) if name in RAW else at
                 else:

@@ -21,6 +21,9 @@ LETTER = regex.compile(r"\p{L}")
 
 UNKNOWN = "und"
 
+# Slices in which the ids of one language are ranked.
+SLICES = 64
+
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """(documents, lengths, hash space): which n-grams each whole text holds."""
@@ -75,11 +78,11 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
     text if there is nothing to learn from. Repeated rows are judged each.
     """
     lettered = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (
-        lettered.select("doc_id", "lang").withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= sample)
-        .orderBy("_turn", "lang").limit(sample).drop("_turn")
-    )
+    # Ranked in slices first, so that no task ranks all ids of a common language.
+    ids, order = lettered.select("doc_id", "lang"), [F.xxhash64("doc_id"), "doc_id"]
+    for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(SLICES))], ["lang"]):
+        ids = ids.withColumn("_turn", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("_turn") <= sample)
+    ids = ids.orderBy("_turn", "lang").limit(sample).drop("_turn")
     chosen = lettered.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").limit(2 * sample)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
