@@ -1,46 +1,47 @@
 """Vector embeddings of stations learned from the lists they appear in.
 
-Every stored list is a sentence whose words are its tokens, so tokens that
-are listed together get nearby vectors. Spark ML's distributed Word2Vec
-(skip-gram with hierarchical softmax) trains on all lists; the vocabulary
-and the model (one vector per token) live on the driver, which bounds this
-job to vocabularies of some tens of millions of tokens.
+Random indexing: every token has a fixed pseudorandom signature of plus and
+minus ones, a list's context is the sum of its tokens' signatures, and a
+token's vector is the sum of the contexts of all lists that hold it. Tokens
+that are listed together, or with the same others, so get nearby vectors. This
+projects the rows of the co-occurrence matrix to few dimensions without ever
+building it, in one aggregation, and no task or driver holds the vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.tokens import distinct_tokens
 
-
-def station_embeddings(
-    log: DataFrame, dimensions: int = 32, window: int = 50, min_count: int = 1, seed: int = 42, iterations: int = 3
-) -> DataFrame:
-    """(trace_id, embedding array<double>) for every token of a list with two or more tokens."""
-    sentences = log.select(distinct_tokens(F.col("trace_ids")).alias("tokens")).where(F.size("tokens") >= 2)
-    model = Word2Vec(
-        vectorSize=dimensions,
-        windowSize=window,
-        minCount=min_count,
-        seed=seed,
-        maxIter=iterations,
-        numPartitions=max(1, log.sparkSession.sparkContext.defaultParallelism),
-        inputCol="tokens",
-        outputCol="vector",
-        maxSentenceLength=10_000,
-    ).fit(sentences)
-    return model.getVectors().select(
-        F.col("word").alias("trace_id"), vector_to_array("vector").alias("embedding")
+# One for each bit of a token's 64-bit hash, which is its signature.
+DIMENSIONS = 64
+
+
+def station_embeddings(log: DataFrame) -> DataFrame:
+    """(trace_id, embedding array<double>) for every token of a list with two or more distinct tokens.
+
+    Embeddings have length one, so their dot product is their cosine
+    similarity. A list counts as often as it is stored, and long and short
+    lists weigh the same.
+    """
+    lists = log.select(distinct_tokens(F.col("trace_ids")).alias("tokens")).where(F.size("tokens") >= 2)
+    lists = lists.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))
+    hashes = lists.select("tokens", "n", F.transform("tokens", lambda t: F.xxhash64(t)).alias("hashes"))
+    places = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
+    ones = F.transform(places, lambda d: F.aggregate("hashes", F.lit(0), lambda s, h: s + F.getbit(h, d)))
+    contexts = hashes.select("tokens", "n", F.transform(ones, lambda k: 2 * k - F.size("hashes")).alias("context"))
+    contexts = contexts.withColumn("weight", F.col("n") / F.greatest(_length("context"), F.lit(1.0)))
+    rows = contexts.select(F.explode("tokens").alias("trace_id"), "context", "weight")
+    sums = rows.groupBy("trace_id").agg(
+        F.array(*[F.sum(F.col("context")[d] * F.col("weight")) for d in range(DIMENSIONS)]).alias("sums")
+    )
+    sums = sums.withColumn("length", _length("sums"))
+    return sums.select(
+        "trace_id", F.transform("sums", lambda x: F.when(F.col("length") > 0, x / F.col("length")).otherwise(0.0)).alias("embedding")
     )
 
 
-def cosine(a, b):
-    """Cosine similarity of two array<double> columns."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    norm_a = F.sqrt(F.aggregate(F.transform(a, lambda x: x * x), F.lit(0.0), lambda acc, v: acc + v))
-    norm_b = F.sqrt(F.aggregate(F.transform(b, lambda x: x * x), F.lit(0.0), lambda acc, v: acc + v))
-    return dot / (norm_a * norm_b)
+def _length(vector: str):
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.joins import bounded_broadcast
-from logweave.functions.sequence import minute_bucket, running_count, with_previous
+from logweave.functions.sequence import minute_bucket, numbered_runs, with_previous
 from logweave.functions.tokens import parse_instant, seconds_between
 from logweave.operators.tracing import incidence, timeline_order
 
@@ -100,11 +100,10 @@ def _instant_bucket():
 
 def polling_sessions(log: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Bursts of each trace id's activity separated by more than ``gap_seconds`` of silence."""
-    rows = with_previous(_instant_rows(log), "trace_id", _instant_order(), ["at"], _instant_bucket())
-    rows = rows.withColumn(
-        "_new", ~F.col("has_prev") | (seconds_between(F.col("at"), F.col("prev_at")) > gap_seconds)
+    rows = numbered_runs(
+        _instant_rows(log), "trace_id", _instant_order(), "at", lambda at, before: seconds_between(at, before) > gap_seconds,
+        _instant_bucket(), "session_no",
     )
-    rows = running_count(rows, "trace_id", _instant_order(), "_new", _instant_bucket(), "session_no")
     return rows.groupBy("trace_id", "session_no").agg(
         F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count(F.lit(1)).alias("n_entries")
     ).select("trace_id", F.col("session_no").cast("int").alias("session_no"), "started_at", "ended_at", "n_entries")

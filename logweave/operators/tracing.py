@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.joins import bounded_broadcast
 from logweave.functions.pairs import pairs_within_groups
-from logweave.functions.sequence import minute_bucket, running_count, with_previous
+from logweave.functions.sequence import minute_bucket, numbered_runs
 from logweave.functions.tokens import has_tokens, tokens
 
 INCIDENCE_CARRY = ("span_id", "created_at", "employee_code")
@@ -170,11 +170,10 @@ def lifecycle_phases(log: DataFrame, phases: DataFrame | None = None) -> DataFra
     recur later as a new run.
     """
     rows = _phase_rows(log, phases)
-    order = timeline_order()
-    bucket = minute_bucket(F.col("created_at"))
-    rows = with_previous(rows, "trace_id", order, ["phase"], bucket)
-    rows = rows.withColumn("_new_run", ~F.col("has_prev") | ~F.col("prev_phase").eqNullSafe(F.col("phase")))
-    rows = running_count(rows, "trace_id", order, "_new_run", bucket, "phase_no")
+    rows = numbered_runs(
+        rows, "trace_id", timeline_order(), "phase", lambda phase, before: ~phase.eqNullSafe(before),
+        minute_bucket(F.col("created_at")), "phase_no",
+    )
     ordering = F.struct(F.col("created_at").isNotNull(), "created_at", "log_id", "token_pos")
     return rows.groupBy("trace_id", "phase_no").agg(
         F.count(F.lit(1)).alias("n_entries"),

@@ -314,11 +314,11 @@ def cooccurrence_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return metromap.similar_lines(metromap.metro_lines_all(_stored(spark, folder)))
+    return metromap.similar_lines(graph.materialized(metromap.metro_lines_all(_stored(spark, folder))))
 
 
 def approx_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return metromap.approx_similar_lines(metromap.metro_lines_all(_stored(spark, folder)))
+    return metromap.approx_similar_lines(graph.materialized(metromap.metro_lines_all(_stored(spark, folder))))
 
 
 # The station graph.

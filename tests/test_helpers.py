@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweave.functions.pairs import pairs_within_groups
-from logweave.functions.sequence import minute_bucket, running_count, with_previous
+from logweave.functions.sequence import minute_bucket, numbered_runs, with_previous
 
 
 def _rows(n, seed=7):
@@ -22,12 +22,11 @@ def _rows(n, seed=7):
     return out
 
 
-def test_with_previous_and_running_count_match_windows(spark):
+def test_with_previous_and_numbered_runs_match_windows(spark):
     df = spark.createDataFrame(_rows(3000), "key string, at string, seq long, v string")
     order = ["at", "seq"]
     got = with_previous(df, "key", order, ["v"], minute_bucket(F.col("at")))
-    got = got.withColumn("_new", ~F.col("has_prev") | ~F.col("prev_v").eqNullSafe(F.col("v")))
-    got = running_count(got, "key", order, "_new", minute_bucket(F.col("at")), "run")
+    got = numbered_runs(got, "key", order, "v", lambda v, before: ~v.eqNullSafe(before), minute_bucket(F.col("at")), "run")
     w = Window.partitionBy("key").orderBy(F.col("at").asc_nulls_first(), "seq")
     want = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("has_prev", F.row_number().over(w) > 1)
     want = want.withColumn("_new", ~F.col("has_prev") | ~F.col("prev_v").eqNullSafe(F.col("v")))
