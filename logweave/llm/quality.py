@@ -12,48 +12,150 @@ from pyspark.sql import functions as F
 from logweave.llm.arrow_text import SPACE_BYTES, span_hashes, text_slices, with_text_columns, word_starts
 from logweave.llm.network import TwoLayerNetwork
 
-# Words share this many vectors by their hash, of so many dimensions.
-VECTORS = 1 << 15
+# A multiple of 8: a word's index vector is made of so many bits of its hash.
 DIMENSIONS = 48
 # Words on either side that shape a word's vector.
 REACH = 2
 
+# Word places handled at once, words that a task adds up before it passes them on,
+# and bytes of text for each range of words that is added up in one task.
+PLACES, TASK_WORDS, RANGE_BYTES = 50_000, 250_000, 50_000_000
+
 # Runs of letters and digits are words, and so are runs of other signs.
 _CLASSES = np.full(256, 2, np.uint8)
 _CLASSES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _CLASSES[list(SPACE_BYTES)] = 0
 
 
-def word_numbers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's vector number, and each document's first word among them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash, and each document's first word among them."""
     starts, ends = word_starts(_CLASSES[data], offsets)
-    return (span_hashes(data, starts, ends) % np.uint64(VECTORS)).astype(np.uint16), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def index_vectors(words: np.ndarray) -> np.ndarray:
+    """One fixed random vector of 1 and -1 per word, made of the bits of its hash."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8)[:, : DIMENSIONS // 8], axis=1)
+    return bits.view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def index_vectors(seed: int = 5) -> np.ndarray:
-    """One fixed random vector per word number: mostly zeros, some 1 and -1."""
-    return np.random.default_rng(seed).choice(np.array([-1, 0, 1], np.float32), (VECTORS, DIMENSIONS), p=[0.1, 0.8, 0.1])
+def added_up(words: np.ndarray, sums: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word once, in order, with the total of its sums; ``several`` holds if it did for one row or there were more."""
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+    if len(starts) == len(words):
+        return words, sums[order], several[order]
+    ends = np.append(starts[1:], len(words))
+    total = np.empty((len(starts), DIMENSIONS), np.int32)
+    for i in range(0, len(starts), 20_000):  # without a sorted copy of all sums
+        a, b = starts[i], ends[min(i + 20_000, len(starts)) - 1]
+        np.add.reduceat(sums[order[a:b]], starts[i : i + 20_000] - a, axis=0, out=total[i : i + 20_000])
+    return words[starts], total, np.logical_or.reduceat(several[order], starts) | (ends - starts > 1)
 
 
-def learn_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Word vectors: the sum of the index vectors of all words seen nearby, scaled to length one; 0 for words never seen."""
-    index, out = index_vectors(), np.zeros((VECTORS, DIMENSIONS), np.float32)
-    for words in texts:
-        for begin in range(0, len(words), 100_000):
-            part = words[begin : begin + 100_000 + REACH]
-            for gap in range(1, REACH + 1):
-                np.add.at(out, part[:-gap], index[part[gap:]])
-                np.add.at(out, part[gap:], index[part[:-gap]])
-    length = np.linalg.norm(out, axis=1, keepdims=True)
-    return out / np.maximum(length, 1e-9)
+def context_sums(words: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, sums, several) of the words at ``places``: the sum of the index vectors of all words near them.
+
+    ``several`` is false only for a word that one document alone holds.
+    """
+    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    places = places[np.argsort(words[places], kind="stable")]
+    parts = [(np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS), np.int32), np.zeros(0, bool))]
+    for begin in range(0, len(places), PLACES):
+        at = places[begin : begin + PLACES]
+        near = np.zeros((len(at), DIMENSIONS), np.int8)
+        for gap in (*range(-REACH, 0), *range(1, REACH + 1)):
+            beside = np.clip(at + gap, 0, len(words) - 1)
+            same = (beside == at + gap) & (doc[beside] == doc[at])
+            near += index_vectors(words[beside]) * same[:, None]
+        own = words[at]
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        last = np.append(starts[1:], len(at)) - 1
+        parts.append((own[starts], np.add.reduceat(near, starts, axis=0, dtype=np.int32), doc[at[starts]] != doc[at[last]]))
+    return added_up(*map(np.concatenate, zip(*parts)))
+
+
+def packed_sums(sums: np.ndarray) -> bytes:
+    """Most sums are small: without signs and with their high bytes apart, they take a few bits each."""
+    unsigned = ((sums << 1) ^ (sums >> 31)).astype("<u4")
+    return pa.compress(unsigned.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_sums(packed: bytes, words: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * words * DIMENSIONS, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    unsigned = np.ascontiguousarray(planes.T).view("<u4").reshape(words, DIMENSIONS)
+    return (unsigned >> 1).astype(np.int32) ^ -(unsigned & 1).astype(np.int32)
+
+
+def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(words, vectors) over all ``docs``, for every word that more than one of them holds, in order of the words' hashes.
+
+    A word's vector is the sum of the index vectors of all words seen nearby, to
+    the nearest 127th of its largest element. A word that one document alone holds
+    gets the same sum from that document when it is scored, and needs no place here.
+    """
+    ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(words: np.ndarray, sums: np.ndarray, several: np.ndarray) -> pa.RecordBatch:
+            part = ((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
+            rows = [(r, words[a:b].tobytes(), packed_sums(sums[a:b]), several[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            columns = zip(*rows) if rows else [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 3)], ["part", "words", "sums", "several"])
 
-def pooled(words: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        waiting, total = [], None
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch, "text"):
+                words, first = word_hashes(data, offsets)
+                waiting.append(context_sums(words, first, np.arange(len(words))))
+                if sum(len(w) for w, _, _ in waiting) > TASK_WORDS // 4:
+                    total = added_up(*map(np.concatenate, zip(*waiting, *([total] if total else []))))
+                    waiting = []
+                    if len(total[0]) > TASK_WORDS:
+                        yield packed(*total)
+                        total = None
+        if total or waiting:
+            yield packed(*added_up(*map(np.concatenate, zip(*waiting, *([total] if total else [])))))
+
+    def finish(table: pa.Table) -> pa.Table:
+        rows = []
+        for part in table.to_pylist():
+            words = np.frombuffer(part["words"], np.uint64)
+            rows.append((words, unpacked_sums(part["sums"], len(words)), np.frombuffer(part["several"], bool)))
+            if len(rows) == 8:
+                rows = [added_up(*map(np.concatenate, zip(*rows)))]
+        words, sums, several = added_up(*map(np.concatenate, zip(*rows)))
+        sums = sums[several].astype(np.float32)
+        vectors = np.rint(sums * (127 / np.maximum(np.abs(sums).max(axis=1, keepdims=True, initial=0), 1))).astype(np.int8)
+        return pa.table({"part": table.column("part")[:1], "words": pa.array([words[several].tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary())})
+
+    dealt = docs.select("text").mapInArrow(add, "part int, words binary, sums binary, several binary")
+    found = dealt.groupBy("part").applyInArrow(finish, "part int, words binary, vectors binary").toArrow().sort_by("part")
+    words, vectors = (b"".join(x.as_py() for x in found.column(c)) for c in ("words", "vectors"))
+    return np.frombuffer(words, np.uint64), np.frombuffer(vectors, np.int8).reshape(-1, DIMENSIONS)
+
+
+def slice_vectors(words: np.ndarray, first: np.ndarray, learned: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(vectors of length one, each word's place among them) for the words of some documents."""
+    known, vectors = learned
+    own, place = np.unique(words, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+    found = known[at] == own if len(known) else np.zeros(len(own), bool)
+    out = np.zeros((len(own), DIMENSIONS), np.float32)
+    out[found] = vectors[at[found]]
+    out[~found] = context_sums(words, first, np.flatnonzero(~found[place]))[1]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9), place
+
+
+def pooled(words: np.ndarray, first: np.ndarray, learned: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Per document: the mean word vector, its length, how often a word comes again at once or after one other, and log of the words."""
     n = len(first) - 1
     out = np.zeros((n, DIMENSIONS + 4), np.float32)
+    vectors, place = slice_vectors(words, first, learned)
     for d in range(n):
-        own = words[first[d] : first[d + 1]]
+        own = place[first[d] : first[d + 1]]
         if len(own):
             total = np.zeros(DIMENSIONS)
             for i in range(0, len(own), 50_000):
@@ -71,9 +173,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, keep: Seque
 
     Quality is what ``labels`` (doc_id, quality) mark as 1 rather than 0.
 
-    Word vectors and the network are learned from at most ``sample`` labelled
-    rows where ``learn``, a condition on doc_id, holds. ``score`` is the calibrated probability of
-    quality 1, and ``predicted`` is 1 from ``passing`` on.
+    Word vectors are learned from all of ``docs``, and the network from at most
+    ``sample`` labelled rows where ``learn``, a condition on doc_id, holds.
+    ``score`` is the calibrated probability of quality 1, and ``predicted`` is 1
+    from ``passing`` on.
 
     Null and empty texts are scored as texts of no words. If only one label, or
     none, is there to learn from, every score is that label, or else 1.
@@ -83,35 +186,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, keep: Seque
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch, "text"):
-                words, first = word_numbers(data, offsets)
-                parts = [words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[row:end], batch.column(1)[row:end], pa.array(parts, pa.binary())], ["doc_id", "quality", "words"]
-                )
-
-    rows = known.select("doc_id", F.col("quality").cast("int"), "text").mapInArrow(numbered, "doc_id long, quality int, words binary").collect()
-    rows = sorted((r.doc_id, r.quality, bytes(r.words)) for r in rows)
+    learned = docs.sparkSession.sparkContext.broadcast(learn_vectors(docs))
+
+    def inputs(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
+        return [[x.tobytes() for x in pooled(*word_hashes(data, offsets), learned.value)]]
+
+    rows = with_text_columns(known.withColumn("quality", F.col("quality").cast("int")), ("doc_id", "quality"), "inputs binary", inputs).collect()
+    rows = sorted((r.doc_id, r.quality, bytes(r.inputs)) for r in rows)
     seen = {q for _, q, _ in rows}
-    vectors = network = None
+    network = None
     if len(seen) == 2:
-        texts = [np.frombuffer(w, np.uint16) for _, _, w in rows]
-        vectors = learn_vectors(texts)
-        inputs = np.concatenate([pooled(t, np.array([0, len(t)]), vectors) for t in texts])
-        quality = np.array([q for _, q, _ in rows])
-        network = TwoLayerNetwork(inputs.shape[1], 32, 2)
-        network.fit(inputs, quality)
-    model = docs.sparkSession.sparkContext.broadcast((vectors, network))
+        x = np.frombuffer(b"".join(r[2] for r in rows), np.float32).reshape(len(rows), -1)
+        network = TwoLayerNetwork(x.shape[1], 32, 2)
+        network.fit(x, np.array([q for _, q, _ in rows]))
     only = float(max(seen, default=1))
 
     def score(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
-        vectors, network = model.value
         if network is None:
             scores = np.full(len(rows), only)
         else:
-            scores = network.probabilities(pooled(*word_numbers(data, offsets), vectors))[:, 1]
+            scores = network.probabilities(pooled(*word_hashes(data, offsets), learned.value))[:, 1]
         return [scores, (scores >= passing).astype(np.int32)]
 
     return with_text_columns(docs, keep, "score double, predicted int", score)

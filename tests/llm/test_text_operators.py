@@ -10,7 +10,7 @@ from logweave.llm.html_text import extract_text, main_text
 from logweave.llm.language import identify_languages
 from logweave.llm.merkle import build_tree, changed_paragraphs, compare_edits, likeness
 from logweave.llm.packing import pack_documents, word_tokens
-from logweave.llm.quality import score_quality
+from logweave.llm.quality import context_sums, learn_vectors, score_quality
 
 # Made-up texts with the faults that real ones have.
 ODD = [None, "", " ", "One.", "a  b\n\nc \t d ", "Zoë's naïve “test” 北京 123　x", "<|endoftext|> x", "\n\n", "x" * 5000, "w1 w2, w3!\n" * 900]
@@ -90,6 +90,35 @@ def test_quality_is_learned_from_labels(spark, odd):
     assert score_quality(odd, labels.limit(0), F.lit(True)).where("predicted = 1").count() == len(ODD) + 1
 
 
+def test_quality_knows_words_that_no_labelled_text_holds(spark):
+    rng = np.random.default_rng(4)
+
+    def text(kind, word, near, turns=12):
+        return " ".join(f"{near}{kind}{rng.integers(9)} {near}{kind}{rng.integers(9)} {word}{kind}{rng.integers(40)}" for _ in range(turns))
+
+    labelled = [(i, text(i % 2, "old", "near")) for i in range(300)]
+    others = [(1000 + i, text(i % 2, "new", "near")) for i in range(600)]
+    asked = [(2000 + i, " ".join(f"new{i % 2}{rng.integers(40)}" for _ in range(36))) for i in range(40)]
+    docs = spark.createDataFrame(labelled + others + asked, "doc_id long, text string")
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    found = score_quality(docs, labels, F.lit(True)).where("doc_id >= 2000").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in found) >= 38
+
+
+def test_word_vectors_are_the_same_for_any_split(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"a{i % 7} b{i % 5} c{i} a{i % 3}, d",) for i in range(200)] + [(None,), ("",)], "text string")
+    words, vectors = learn_vectors(docs.coalesce(1))
+    assert len(words) == 7 + 5 + 2  # with the comma and d; every c is in one text alone
+    monkeypatch.setattr("logweave.llm.quality.TASK_WORDS", 5)
+    monkeypatch.setattr("logweave.llm.quality.RANGE_BYTES", 300)
+    again = learn_vectors(docs.repartition(5))
+    assert (again[0] == words).all() and (again[1] == vectors).all()
+    places = np.random.default_rng(6).integers(0, 9, 100).astype(np.uint64), np.array([0, 30, 31, 31, 100]), np.arange(100)
+    whole = context_sums(*places)
+    monkeypatch.setattr("logweave.llm.quality.PLACES", 7)
+    assert all((a == b).all() for a, b in zip(whole, context_sums(*places)))
+
+
 # A made-up page with most of what surrounds an article.
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header><a href="/">Site</a></header>
 <nav><ul><li><a href="/a">Menu</a><li><a href="/b">Other</a></ul></nav><div class="cookie-notice">Cookies</div>
