@@ -55,15 +55,20 @@ def trace_incidence(log: DataFrame) -> DataFrame:
     )
 
 
-def log_lookup(log: DataFrame, span_id: str, start: str, end: str) -> DataFrame:
-    """Entries of one stage with ``start <= created_at < end`` (text order).
+def log_lookup(
+    log: DataFrame, span_id: str | None = None, start: str | None = None, end: str | None = None, trace_ids: str | None = None
+) -> DataFrame:
+    """Entries of one stage with ``start <= created_at < end`` (text order) and exactly the list ``trace_ids``.
 
-    Both predicates reach the Parquet scan as pushed filters, so a table
+    What is None does not restrict the entries. All predicates reach the Parquet scan as pushed filters, so a table
     written in created_at order skips row groups outside the range.
     """
-    return log.where(
-        (F.col("span_id") == span_id) & (F.col("created_at") >= start) & (F.col("created_at") < end)
-    ).select("id", "level", "created_at", "employee_code", "trace_ids", "location", "span_id")
+    created = F.col("created_at")
+    wanted = [(span_id, F.col("span_id") == span_id), (start, created >= start), (end, created < end), (trace_ids, F.col("trace_ids") == trace_ids)]
+    for value, matches in wanted:
+        if value is not None:
+            log = log.where(matches)
+    return log.select("id", "level", "created_at", "employee_code", "trace_ids", "location", "span_id")
 
 
 def distinct_trace_ids(log: DataFrame) -> DataFrame:

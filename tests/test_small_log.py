@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from logweave.operators import embeddings, graph, ingest, metromap, sketches
+from logweave.operators import embeddings, graph, ingest, metromap, sketches, tracing
 from logweave.plans import jobs
 from logweave.session import table_dir
 
@@ -186,3 +186,11 @@ def test_load_of_documents_keeps_clean_entries_and_lists_the_rest(spark, folder)
     refused = spark.read.parquet(table_dir(spark, "file_log_quarantine"))
     assert rows(refused, "reason", "id", "employee_code") == [("conflicting_id", 5, "AAAA"), ("conflicting_id", 5, "CCCC"), ("null_id", None, "AAAA")]
     assert rows(spark.read.parquet(table_dir(spark, "file_log_rejected")), "file_name") == [("cut.json",)]
+
+
+def test_entries_are_found_by_their_whole_list_of_trace_ids(spark):
+    columns = "id long, created_at string, trace_ids string, span_id string, level string, employee_code string, location string"
+    log = spark.createDataFrame([(*row, None, None, None) for row in STORED], columns)
+    assert sorted(r.id for r in tracing.log_lookup(log, trace_ids="a b").collect()) == [1, 2]
+    assert [r.id for r in tracing.log_lookup(log, "put", "08:00", "08:01", "a b").collect()] == [1]
+    assert tracing.log_lookup(log, trace_ids="b a").count() == 0 and tracing.log_lookup(log).count() == len(STORED)
