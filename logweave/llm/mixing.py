@@ -12,6 +12,9 @@ from logweave.llm.numbering import bucket_count, materialized, running_total
 # A word and the white space before it.
 WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
+# Blocks that a source's target comes to at least; a small source has shorter blocks for it.
+LEAST_BLOCKS = 4
+
 # Swap rounds of a pseudorandom permutation.
 ROUNDS = 12
 
@@ -70,10 +73,10 @@ def permuted(index: Column, size: Column, *key: Column | int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swap)
 
 
-def drawn_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+def drawn_blocks(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """(source_no, block, epoch, shard, slot): every block that the mix takes.
 
-    A source's target is a whole number of blocks. Dealing the slots of all
+    A source's target is a whole number of its blocks, at least one. Dealing the slots of all
     sources over the output by one permutation draws each output shard's
     source counts from the multinomial distribution, given those totals. The
     ``k``-th slot of a source takes the ``k``-th index of a permutation of its
@@ -82,12 +85,11 @@ def drawn_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     everything = Window.partitionBy()
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     quotas = (
-        sources.where("source_size > 0")
-        .withColumn("_blocks", F.ceil(F.col("source_size") / block_words))
-        .withColumn("_slots", F.round(F.col("target") / F.col("source_size") * F.col("_blocks")).cast("long"))
+        sources.where("source_size > 0 and target > 0")
+        .withColumn("_blocks", F.ceil(F.col("source_size") / F.col("_length")))
+        .withColumn("_slots", F.greatest(F.lit(1), F.round(F.col("target") / F.col("source_size") * F.col("_blocks"))).cast("long"))
         .withColumn("_first", F.coalesce(F.sum("_slots").over(before), F.lit(0)))
         .withColumn("_total", F.sum("_slots").over(everything))
-        .where("_slots > 0")
     )
     # A large source's slots are made in runs, so that no task makes them all. The number of
     # partitions is given, as adaptive execution would merge them by the runs' own small size.
@@ -123,7 +125,8 @@ def mix_sources(
     """Draw a mix of ``docs`` (doc_id, text, source) whose sources have the weights asked for.
 
     Each source's words, its documents in a fixed pseudorandom order, form a
-    stream that is cut into blocks of ``block_words``. :func:`drawn_blocks` says
+    stream that is cut into blocks of ``block_words``, or shorter ones if its
+    target is less than a few of those. :func:`drawn_blocks` says
     which blocks the mix takes, and a join by block index brings the pieces of
     documents in them. One row per piece: doc_id, source, size (the document's
     words), source_size, target, words (in this piece), and epoch, shard and
@@ -140,18 +143,19 @@ def mix_sources(
         sized = materialized(sized.drop("text"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     buckets = bucket_count(sized.count())
-    sources = source_targets(per_source.drop("_docs"), weights, share, most)
+    shorter = F.greatest(F.lit(1), F.floor(F.col("target") / LEAST_BLOCKS))
+    sources = source_targets(per_source.drop("_docs"), weights, share, most).withColumn("_length", F.least(F.lit(block_words), shorter).cast("long"))
     known = sources.withColumnRenamed("source", "_source")
     placed = running_total(
         sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
         "source_no", "size", ["doc_id", "size"], buckets, "_start",
     )
-    first = F.floor(F.col("_start") / block_words)
-    last = F.floor((F.col("_start") + F.greatest(F.col("size"), F.lit(1)) - 1) / block_words)
+    first = F.floor(F.col("_start") / F.col("_length"))
+    last = F.floor((F.col("_start") + F.greatest(F.col("size"), F.lit(1)) - 1) / F.col("_length"))
 
     def piece(block: Column) -> Column:
-        begin = F.greatest(block * block_words, F.col("_start")) - F.col("_start")
-        end = F.least((block + 1) * block_words, F.col("_start") + F.col("size")) - F.col("_start")
+        begin = F.greatest(block * F.col("_length"), F.col("_start")) - F.col("_start")
+        end = F.least((block + 1) * F.col("_length"), F.col("_start") + F.col("size")) - F.col("_start")
         parts = [block.alias("block"), (end - begin).alias("words")]
         if texts:
             parts.append(F.array_join(F.slice("_words", (begin + 1).cast("int"), (end - begin).cast("int")), "").alias("text"))
@@ -164,7 +168,7 @@ def mix_sources(
         F.explode(F.transform(F.sequence(first, last), piece)).alias("_piece"),
     ).select("*", "_piece.*").drop("_piece")
     # The blocks grow with the corpus, which Spark's size estimate misses: never broadcast them.
-    drawn = drawn_blocks(sources, block_words, shard_blocks, seed).hint("merge")
+    drawn = drawn_blocks(sources, shard_blocks, seed).hint("merge")
     return pieces.join(drawn, ["source_no", "block"], "left")
 
 

@@ -35,6 +35,16 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert all(len(WORD.findall(r.text)) == r.words for r in texts)
 
 
+def test_small_sources_keep_their_share_of_a_mix(spark):
+    docs = documents(spark, [(i, "w " * 90, f"site{i % 20:02}") for i in range(200)])
+    taken, target = Counter(), {}
+    for r in mix_sources(docs, block_words=1024).collect():
+        taken[r.source] += r.words if r.epoch is not None else 0
+        target[r.source] = r.target
+    assert len(target) == 20 and min(target.values()) < 512
+    assert all(abs(taken[s] - t) <= t / 4 for s, t in target.items())
+
+
 def test_shards_are_balanced_and_keep_copies_together(spark):
     rows = [(i, f"text {i} " * (i % 50), None) for i in range(900)] + [(1000 + i, "a copy", None) for i in range(60)] + [(2000, None, None), (2001, "", None)]
     found = shard_documents(documents(spark, rows)).collect()
