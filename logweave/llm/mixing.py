@@ -128,7 +128,7 @@ def mix_sources(
     stream that is cut into blocks of ``block_words``, or shorter ones if its
     target is less than a few of those. :func:`drawn_blocks` says
     which blocks the mix takes, and a join by block index brings the pieces of
-    documents in them. One row per piece: doc_id, source, size (the document's
+    documents in them. One row per piece: row (a number of the input row), doc_id, source, size (the document's
     words), source_size, target, words (in this piece), and epoch, shard and
     slot, null for a piece that the mix doesn't take. With ``texts``, also the
     piece's text, without the white space after its last word. ``carry`` names
@@ -138,7 +138,7 @@ def mix_sources(
     count as one source. Repeated rows are documents of their own. The draw
     depends on the rows and the ``seed`` alone. Other columns are ignored.
     """
-    sized = docs.select("doc_id", "source", "text", *carry, word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", "text", *carry, word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"))
     if not texts:  # count the words once, as several steps need them
         sized = materialized(sized.drop("text"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
@@ -164,7 +164,7 @@ def mix_sources(
     if texts:
         placed = placed.withColumn("_words", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)))
     pieces = placed.select(
-        "doc_id", "source", *carry, "source_no", "size", "source_size", "target", "_start",
+        "doc_id", "source", *carry, "source_no", "size", "source_size", "target", "row",
         F.explode(F.transform(F.sequence(first, last), piece)).alias("_piece"),
     ).select("*", "_piece.*").drop("_piece")
     # The blocks grow with the corpus, which Spark's size estimate misses: never broadcast them.
@@ -174,6 +174,6 @@ def mix_sources(
 
 def words_taken(mix: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken): how many words of each document a mix takes."""
-    return mix.groupBy("doc_id", "source_no", "_start", "size", "source_size", "target").agg(
+    return mix.groupBy("row", "doc_id", "size", "source_size", "target").agg(
         F.sum(F.when(F.col("epoch").isNotNull(), F.col("words")).otherwise(0)).cast("long").alias("taken")
     ).select("doc_id", "size", "source_size", "target", "taken")

@@ -18,7 +18,7 @@ def documents(spark, rows):
 
 
 def test_mix_meets_its_targets_and_repeats_itself(spark):
-    rows = [(i, " ".join(["w"] * (i * 37 % 400)), [None, "a", "b", "c"][min(3, i % 7)]) for i in range(400)] + [(0, None, "a"), (5, "x", "b")]
+    rows = [(i, " ".join(["w"] * (i * 37 % 400)), [None, "a", "b", "c"][min(3, i % 7)]) for i in range(400)] + [(0, None, "a"), (5, "x", "b")] + [(7, None, "a"), (8, " ", "b")] * 3
     docs = documents(spark, rows)
     mix = words_taken(mix_sources(docs, block_words=16)).collect()
     assert len(mix) == len(rows) and sorted(map(tuple, mix)) == sorted(map(tuple, words_taken(mix_sources(docs, block_words=16)).collect()))
