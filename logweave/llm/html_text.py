@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 
 # Elements inside a line of text; all others begin and end a block.
 INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold text to read; those in RAW run to the end of the page if not closed.
-UNSEEN = set("script style template noscript title svg math object iframe select textarea button".split())
+UNSEEN = set("script style template noscript title svg iframe select textarea button".split())
 RAW = set("script style title textarea".split())
 # Of UNSEEN, those that a slash at the end of their tag closes at once.
-FOREIGN = {"svg", "math"}
+FOREIGN = {"svg"}
 # An opening tag of these ends an open one of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table"}

@@ -132,6 +132,11 @@ def test_page_text_is_the_article_alone(spark):
     assert sorted((r.page_id, r.text) for r in extract_text(pages).collect())[2:] == [(2, ""), (3, ""), (4, "")]
 
 
+def test_formulas_and_fallback_text_are_read():
+    html = "<article><h1>Title</h1><p>So <math><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></math> holds.</p><object data=a.svg><param name=b><p>A chart of x.</p></object><p>The end.</p></article>"
+    assert main_text(html) == "Title\nSo x2=4 holds.\nA chart of x.\nThe end."
+
+
 def test_empty_tables_give_no_rows(odd):
     none = odd.limit(0)
     assert pack_documents(none).count() == compare_edits(none).count() == identify_languages(none, F.lit(True)).count() == 0
