@@ -21,7 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without a letter go."""
+    """Documents with a letter in them, whatever their language; texts without one go."""
     return identify_languages(docs, F.lit(True), keep=COLUMNS).where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 
