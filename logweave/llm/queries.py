@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.html_text import extract_text
 from logweave.llm.language import identify_languages
+from logweave.llm.lexical_search import search_documents
 from logweave.llm.merkle import compare_edits
 from logweave.llm.mixing import mix_sources, words_taken
 from logweave.llm.near_duplicates import near_duplicate_groups
@@ -14,6 +15,7 @@ from logweave.llm.neighbours import search_neighbours
 from logweave.llm.packing import pack_documents
 from logweave.llm.quality import score_quality
 from logweave.llm.sharding import shard_documents
+from logweave.llm.suffix_tree import score_texts
 from logweave.llm.url_filter import judge_urls
 from logweave.session import prepare
 from logweave.sources.tables import read_table
@@ -88,3 +90,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(5) == 0
     scored = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), learn=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a benchmark has leaked."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each document, learned from six sevenths of them."""
+    held_out = id_remainder(7) == 2
+    scored = score_texts(table(spark, folder, "documents"), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
