@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.arrow_text import lower_ascii, mixed, text_slices, words
-from logweave.llm.numbering import materialized
+from logweave.session import shared_dir
 
 # Bytes of text to a partition of blocks, and words whose runs one task adds up.
 PARTITION_BYTES, RANGE_WORDS = 24_000_000, 3_000_000
@@ -60,10 +60,23 @@ def unpacked_numbers(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<i{data[0]}", offset=1).astype(np.int64)
 
 
+def dealt_by_block(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows`` stored in partitions by block, so that later steps bring them together without moving them again."""
+    spark = rows.sparkSession
+    shared_dir(spark)
+    # A plan that may still change when it runs doesn't say how its result is dealt.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return rows.repartition(partitions, "block").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 BLOCK = "block long, docs array<long>, learn array<boolean>, sizes array<long>, vocabulary binary, words binary, learned long, total long"
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
+def word_blocks(docs: DataFrame, partitions: int) -> DataFrame:
     """``docs`` (doc_id, text, learn) as blocks of numbered words, dealt by block."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +95,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [c.split()[0] for c in BLOCK.split(", ")])
                 block += 1
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(docs.sparkSession.sparkContext.defaultParallelism, 1 + size // PARTITION_BYTES)
-    return materialized(docs.mapInArrow(cut, BLOCK).repartition(partitions, "block"))
+    return dealt_by_block(docs.mapInArrow(cut, BLOCK), partitions)
 
 
 class Block:
@@ -112,7 +123,8 @@ class Block:
         if self.runs:
             known = (self.before >= len(self.runs)) & (np.roll(self.uses[-1], 1) >= LEAST_USES)
             self.ends.append(np.flatnonzero(known))
-            self.runs.append(mixed(np.roll(self.runs[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + self.word))
+            # Single words are told apart by 64 bits, longer runs by 48, which take a third less to send.
+            self.runs.append(mixed(np.roll(self.runs[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + self.word) & ~np.uint64(0xFFFF))
         else:
             self.ends.append(np.arange(len(self.word)))
             self.runs.append(self.word)
@@ -186,7 +198,7 @@ def read_blocks(blocks: DataFrame, totals: DataFrame | None, longest: int, read:
 GAINS = 0
 
 
-def added_up(sent: DataFrame, length: int) -> DataFrame:
+def added_up(sent: DataFrame, length: int, partitions: int) -> DataFrame:
     """For each row of packed keys, their totals over all rows; ``in_use`` adds up to the distinct keys that have any."""
 
     def add(table: pa.Table) -> pa.Table:
@@ -200,7 +212,7 @@ def added_up(sent: DataFrame, length: int) -> DataFrame:
         types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
         return pa.table({c.split()[0]: pa.array(v, t) for c, v, t in zip(TOTALS.split(", "), columns, types)})
 
-    return materialized(sent.groupBy("part").applyInArrow(add, TOTALS))
+    return dealt_by_block(sent.groupBy("part").applyInArrow(add, TOTALS), partitions)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -216,7 +228,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     each. A null ``learn`` counts as false; with nothing to learn from, every
     probability is 1. An empty table gives no rows; other columns are ignored.
     """
-    blocks = word_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(docs.sparkSession.sparkContext.defaultParallelism, 1 + size // PARTITION_BYTES)
+    blocks = word_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")), partitions)
     sums = blocks.agg(F.sum("total").alias("total"), F.sum("learned").alias("learned")).first()
     tokens, ranges = sums.learned or 0, 1 + (sums.total or 0) // RANGE_WORDS
 
@@ -228,10 +242,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["part", "block", "keys", "numbers"])
 
     packed = "part int, block long, keys binary, numbers binary"
-    totals = added_up(read_blocks(blocks, None, 0, lambda block, _: sent(block, *block.longer_runs()), packed), 1)
+    totals = added_up(read_blocks(blocks, None, 0, lambda block, _: sent(block, *block.longer_runs()), packed), 1, partitions)
     types = totals.agg(F.sum("in_use")).first()[0] or 0
     for length in range(2, len(WEIGHTS) + 2):
-        longer = added_up(read_blocks(blocks, totals, length - 1, lambda block, _: sent(block, *block.longer_runs()), packed), length)
+        longer = added_up(read_blocks(blocks, totals, length - 1, lambda block, _: sent(block, *block.longer_runs()), packed), length, partitions)
         totals = totals.unionByName(longer)
-    gains = added_up(read_blocks(blocks, totals, len(WEIGHTS) + 1, lambda block, _: sent(block, *block.gains(tokens, types)), packed), GAINS)
+    gains = added_up(read_blocks(blocks, totals, len(WEIGHTS) + 1, lambda block, _: sent(block, *block.gains(tokens, types)), packed), GAINS, partitions)
     return read_blocks(blocks, totals.unionByName(gains), len(WEIGHTS) + 1, lambda block, gains: block.scores(tokens, types, gains), SCORES)
