@@ -64,13 +64,20 @@ def dealt_by_block(rows: DataFrame, partitions: int) -> DataFrame:
     """``rows`` stored in partitions by block, so that later steps bring them together without moving them again."""
     spark = rows.sparkSession
     shared_dir(spark)
-    # A plan that may still change when it runs doesn't say how its result is dealt.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    settings = {
+        # A plan that may still change when it runs doesn't say how its result is dealt.
+        "spark.sql.adaptive.enabled": "false",
+        # What was moved to make the stored rows takes no disk once they are stored.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, "false") for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return rows.repartition(partitions, "block").checkpoint()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 BLOCK = "block long, docs array<long>, learn array<boolean>, sizes array<long>, vocabulary binary, words binary, learned long, total long"
