@@ -34,7 +34,7 @@ END = np.uint64(0x5EED)
 # A context counts from so many uses on, and is kept if its predictions gained so many nats in all.
 LEAST_USES, LEAST_GAIN = 2, 3.0
 # Gains are added up as whole numbers, so that their order doesn't matter.
-GAIN_UNIT = 1 / 1024
+GAIN_UNIT = 1 / 128
 
 # How many uses of a context weigh as much as the next shorter one, by the context's words.
 WEIGHTS = (500.0, 10.0)
@@ -51,13 +51,16 @@ def unpacked_keys(data: bytes) -> np.ndarray:
 
 
 def packed_numbers(numbers: np.ndarray) -> bytes:
-    """Numbers in the fewest bytes that hold each of them; the first byte says how many."""
-    size = next(s for s in (1, 2, 4, 8) if s == 8 or not len(numbers) or np.abs(numbers).max() < 1 << (8 * s - 1))
-    return bytes([size]) + numbers.astype(f"<i{size}").tobytes()
+    """Whole numbers, mostly small, without signs and again with equal bytes side by side; the first byte says how many each has."""
+    unsigned = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    size = np.min_scalar_type(unsigned.max(initial=0)).itemsize
+    return bytes([size]) + unsigned.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T.tobytes()
 
 
 def unpacked_numbers(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<i{data[0]}", offset=1).astype(np.int64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    unsigned = np.ascontiguousarray(planes.T).view(f"<u{data[0]}").ravel().astype(np.int64)
+    return (unsigned >> 1) ^ -(unsigned & 1)
 
 
 def dealt_by_block(rows: DataFrame, partitions: int) -> DataFrame:
@@ -140,7 +143,7 @@ class Block:
     def longer_runs(self) -> tuple[np.ndarray, np.ndarray]:
         """(distinct runs one word longer than those so far, their uses in this block's texts to learn from)."""
         keys, which = self.lengthen()
-        return keys, np.bincount(which[self.learn[self.ends[-1]]], minlength=len(keys))
+        return keys, np.bincount(which[self.learn[self.ends[-1]]], minlength=len(keys)).astype(np.int64)
 
     def chances(self, tokens: int, types: int) -> list[np.ndarray]:
         """Each word's probability after contexts of no words, one word and so on, or after the longest known one."""
