@@ -146,65 +146,63 @@ def _kind_of(json_text: Column) -> Column:
     )
 
 
-def _described(values: Column) -> Column:
-    """Array of variants -> array of struct(v, j) with each value's JSON text computed once."""
-    return F.transform(values, lambda e: F.struct(e.alias("v"), F.to_json(e).alias("j")))
+def _elements(value: Column) -> Column:
+    """The elements of an array value, or null for any other."""
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def _leaves_text(j: Column) -> Column:
-    """An array's text from its JSON text, for any depth.
+# A string, or anything but an array's brackets. Neither part is tried twice, whatever the text's length.
+_NOT_BRACKET = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\[\]"]++'
 
-    Joining nested arrays by ',' joins their innermost elements in order, with
-    nothing for null and for an empty array. So the brackets between elements
-    can go, outside of strings, and what is left is one flat array.
+
+def _leaves(value: Column, json_text: Column) -> Column:
+    """What an array holds once nested arrays are opened, an empty one as null; any other value by itself.
+
+    Every pass opens one level, in as many passes as brackets are open at once.
     """
-    string = r'("(?:[^"\\\\]|\\\\.)*")'
-    # An empty array counts as null; the spaces keep a string's own brackets apart from it.
-    filled = F.regexp_replace(F.regexp_replace(j, string + r"|\[\]", "$1 "), r"(?<=[\[,]) (?=[\],])|^ $", "null")
-    flat = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(filled, string + r"|[\[\]]", "$1"), F.lit("]")))
-    return F.array_join(
-        F.transform(
-            _described(F.try_variant_get(flat, "$", "array<variant>")),
-            lambda d: F.when(F.substring(d["j"], 1, 1) == "n", F.lit(""))
-            .when(F.substring(d["j"], 1, 1) == '"', F.try_variant_get(d["v"], "$", "string"))
-            .when(F.substring(d["j"], 1, 1).isin("t", "f"), d["j"])
-            .when(F.substring(d["j"], 1, 1) == "{", F.lit("[object Object]"))
-            .otherwise(js_number_text(d["j"])),
+    brackets = F.split(F.regexp_replace(json_text, _NOT_BRACKET, ""), "")
+    depths = F.aggregate(
+        brackets,
+        F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda depth, bracket: _let(
+            depth["now"] + F.when(bracket == "[", 1).when(bracket == "]", -1).otherwise(0),
+            lambda now: F.struct(now.alias("now"), F.greatest(depth["most"], now).alias("most")),
         ),
-        ",",
     )
 
-
-def _text(v: Column, j: Column, depth: int) -> Column:
-    """``String(value)`` given the value and its JSON text; arrays join elements with ','."""
-    head = F.substring(j, 1, 1)
-    if depth <= 0:
-        nested = _leaves_text(j)
-    else:
-        nested = F.array_join(
-            F.transform(
-                _described(F.try_variant_get(v, "$", "array<variant>")),
-                lambda d: F.when(F.substring(d["j"], 1, 1) == "n", F.lit("")).otherwise(
-                    _text(d["v"], d["j"], depth - 1)
-                ),
-            ),
-            ",",
+    def opened(element: Column) -> Column:
+        return _let(
+            _elements(element),
+            lambda inner: F.when(inner.isNull(), F.array(element))
+            .when(F.size(inner) == 0, F.array(F.parse_json(F.lit("null"))))
+            .otherwise(inner),
         )
+
+    levels = F.sequence(F.lit(1), depths["most"])
+    nested = F.aggregate(levels, F.array(value), lambda values, _: F.flatten(F.transform(values, opened)))
+    return F.when(json_text.startswith("["), nested).otherwise(F.array(value))
+
+
+def _leaf_text(value: Column, json_text: Column) -> Column:
+    """``String(value)`` of an element that is no array; null is empty there."""
+    head = F.substring(json_text, 1, 1)
     return (
-        F.when(head == '"', F.try_variant_get(v, "$", "string"))
-        .when(head.isin("t", "f"), j)
-        .when(head == "n", F.lit("null"))
+        F.when(head == '"', F.try_variant_get(value, "$", "string"))
+        .when(head.isin("t", "f"), json_text)
+        .when(head == "n", F.lit(""))
         .when(head == "{", F.lit("[object Object]"))
-        .when(head == "[", nested)
-        .otherwise(js_number_text(j))
+        .otherwise(js_number_text(json_text))
     )
 
 
-def _key(v: Column, j: Column) -> Column:
-    """Item key ``kind || text`` of a value; JSON null has key 'z'."""
-    return F.when(j.isNull(), F.lit(None)).when(F.substring(j, 1, 1) == "n", F.lit("z")).otherwise(
-        F.concat(_kind_of(j), _text(v, j, 2))
-    )
+def _key(value: Column) -> Column:
+    """Item key ``kind || text`` of a value, an array's text being that of its leaves joined by ','; JSON null has key 'z'."""
+
+    def key(json_text: Column) -> Column:
+        texts = F.transform(_leaves(value, json_text), lambda leaf: _let(F.to_json(leaf), lambda j: _leaf_text(leaf, j)))
+        return F.concat(_kind_of(json_text), F.array_join(texts, ","))
+
+    return _let(F.to_json(value), key)
 
 
 def key_is_truthy(key: Column) -> Column:
@@ -217,63 +215,54 @@ def key_text(key: Column) -> Column:
     return F.substring(key, 2, 1 << 30)
 
 
-def _empty() -> Column:
-    return F.array().cast("array<string>")
-
-
-# Payload keys read by the rules.
-FIELDS = ("file_id", "id", "file_ids", "files", "what", "session_id")
-
-
 def payload_items(df: DataFrame, details: str = "details", out: str = "_items") -> DataFrame:
     """Add ``out``: a struct with, per rule, the item keys it contributes, before deduplication.
 
-    Works in stages so that each payload is parsed once and each field is
-    serialised once; a payload that is not a strict JSON object yields empty
-    arrays for every rule.
+    Works in stages so that each payload is parsed once: all values that a rule
+    may take are gathered in one list, whose keys are then made by one
+    expression. A payload that is not a strict JSON object yields empty arrays for
+    every rule.
     """
     df = with_strict_json(df, details, "_p_obj", only_when=is_object_text(F.col(details)))
-    df = df.withColumn(
-        "_p_f",
-        F.struct(*[F.try_variant_get(F.col("_p_obj"), f"$.{k}", "variant").alias(k) for k in FIELDS]),
-    ).drop("_p_obj")
-    df = df.withColumn(
-        "_p_j", F.struct(*[F.to_json(F.col(f"_p_f.{k}")).alias(k) for k in FIELDS])
-    )
-
-    def v(k: str) -> Column:
-        return F.col(f"_p_f.{k}")
-
-    def j(k: str) -> Column:
-        return F.col(f"_p_j.{k}")
-
-    def single(k: str, taken: Column) -> Column:
-        return F.when(taken, F.array(_key(v(k), j(k)))).otherwise(_empty())
-
-    def truthy(k: str) -> Column:
-        return j(k).isNotNull() & ~j(k).isin('""', "false", "null") & ~(
-            (_kind_of(j(k)) == "n") & (j(k).cast("double") == 0)
-        )
 
-    def elements(k: str, taken: Column) -> Column:
-        described = _described(F.try_variant_get(v(k), "$", "array<variant>"))
-        return F.when(taken, F.transform(described, lambda d: _key(d["v"], d["j"]))).otherwise(_empty())
-
-    files_text = F.try_variant_get(v("files"), "$", "string")
-    pieces = F.filter(F.split(files_text, " "), lambda p: p.rlike(r"(?U)\S"))
-    items = F.struct(
-        single("file_id", truthy("file_id")).alias("file_id"),
-        single("id", (F.substring(j("id"), 1, 1) == '"') & F.try_variant_get(v("id"), "$", "string").contains(".")).alias("id"),
-        elements("file_ids", F.substring(j("file_ids"), 1, 1) == "[").alias("file_ids"),
-        elements("files", F.substring(j("files"), 1, 1) == "[").alias("files_array"),
-        F.when(
-            (F.substring(j("files"), 1, 1) == '"') & (j("files") != '""'),
-            F.transform(pieces, lambda p: F.concat(F.lit("s"), p)),
-        ).otherwise(_empty()).alias("files_string"),
-        single("what", truthy("what")).alias("what"),
-        single("session_id", truthy("session_id")).alias("session_id"),
+    def value(field: str) -> Column:
+        return F.try_variant_get(F.col("_p_obj"), f"$.{field}", "variant")
+
+    def taken(rule: str, values: Column) -> Column:
+        listed = F.transform(values, lambda v: F.struct(F.lit(rule).alias("rule"), v.alias("v")))
+        return F.coalesce(listed, F.array().cast("array<struct<rule:string,v:variant>>"))
+
+    def single(rule: str, field: str) -> Column:
+        return taken(rule, F.array_compact(F.array(value(field))))
+
+    files = F.when(_elements(value("files")).isNull(), F.array_compact(F.array(value("files"))))
+    candidates = F.concat(
+        single("file_id", "file_id"),
+        single("id", "id"),
+        taken("file_ids", _elements(value("file_ids"))),
+        taken("files_array", _elements(value("files"))),
+        taken("files_string", files),
+        single("what", "what"),
+        single("session_id", "session_id"),
     )
-    return df.withColumn(out, items).drop("_p_f", "_p_j")
+    df = df.withColumn("_p_v", candidates).drop("_p_obj")
+    df = df.withColumn("_p_k", F.transform("_p_v", lambda c: F.struct(c["rule"].alias("rule"), _key(c["v"]).alias("key")))).drop("_p_v")
+
+    def keys(rule: str) -> Column:
+        return F.transform(F.filter("_p_k", lambda k: k["rule"] == rule), lambda k: k["key"])
+
+    # A string of files names one in each piece between spaces.
+    pieces = F.flatten(F.transform(F.filter(keys("files_string"), lambda k: k.startswith("s")), lambda k: F.split(key_text(k), " ")))
+    found = {
+        "file_id": F.filter(keys("file_id"), key_is_truthy),
+        "id": F.filter(keys("id"), lambda k: k.startswith("s") & k.contains(".")),
+        "file_ids": keys("file_ids"),
+        "files_array": keys("files_array"),
+        "files_string": F.transform(F.filter(pieces, lambda p: p.rlike(r"(?U)\S")), lambda p: F.concat(F.lit("s"), p)),
+        "what": F.filter(keys("what"), key_is_truthy),
+        "session_id": F.filter(keys("session_id"), key_is_truthy),
+    }
+    return df.withColumn(out, F.struct(*[found[rule].alias(rule) for rule in RULES])).drop("_p_k")
 
 
 def distinct_item_keys(items: dict[str, Column], rules: tuple[str, ...] = RULES) -> Column:

@@ -43,6 +43,10 @@ CASES = [
     ('{"what":{"x":1}}', ["[object Object]"]),
     ('{"file_id":[]}', [""]),
     ('{"file_ids":[[1,[2,3]],null,"x"]}', ["1,2,3", "x"]),
+    ('{"file_ids":[[[{"a":[1,2]}]],[[[[{"a":[1,2]},[]]]]],[[]],[[],[]]]}', ["[object Object]", "[object Object],", "", ","]),
+    ('{"file_id":[[[["a]\\"[",[2.0,null,[true]]]]]]}', ['a]"[,2,,true']),
+    ('{"file_id":' + "[" * 60 + '"deep"' + "]" * 60 + "}", ["deep"]),
+    ('{"file_id":["' + '\\"[' * 20000 + '"]}', ['"[' * 20000]),
     ('{"file_id":2.5}', ["2.5"]),
     ('{"file_id":0}', []),
     ('{"id":"a.b","file_id":"a.b"}', ["a.b"]),
