@@ -89,7 +89,7 @@ def is_object_text(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -111,7 +111,7 @@ def _number_layout(d: Column, shortest: Column) -> Column:
             .otherwise(F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, F.lit(2), n), power))
         )
 
-    return F.concat(F.when(d < 0, "-").otherwise(""), _let(digits, place))
+    return F.concat(F.when(d < 0, "-").otherwise(""), let(digits, place))
 
 
 def js_number_text(json_text: Column) -> Column:
@@ -128,10 +128,10 @@ def js_number_text(json_text: Column) -> Column:
         return (
             F.when((d == F.floor(d)) & (size < F.lit(1e15)), d.cast("bigint").cast("string"))
             .when(size == float("inf"), F.when(d < 0, "-Infinity").otherwise("Infinity"))
-            .otherwise(_let(shortest, lambda s: _number_layout(d, s)))
+            .otherwise(let(shortest, lambda s: _number_layout(d, s)))
         )
 
-    return _let(json_text.cast("double"), text)
+    return let(json_text.cast("double"), text)
 
 
 def _kind_of(json_text: Column) -> Column:
@@ -164,14 +164,14 @@ def _leaves(value: Column, json_text: Column) -> Column:
     depths = F.aggregate(
         brackets,
         F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda depth, bracket: _let(
+        lambda depth, bracket: let(
             depth["now"] + F.when(bracket == "[", 1).when(bracket == "]", -1).otherwise(0),
             lambda now: F.struct(now.alias("now"), F.greatest(depth["most"], now).alias("most")),
         ),
     )
 
     def opened(element: Column) -> Column:
-        return _let(
+        return let(
             _elements(element),
             lambda inner: F.when(inner.isNull(), F.array(element))
             .when(F.size(inner) == 0, F.array(F.parse_json(F.lit("null"))))
@@ -199,10 +199,10 @@ def _key(value: Column) -> Column:
     """Item key ``kind || text`` of a value, an array's text being that of its leaves joined by ','; JSON null has key 'z'."""
 
     def key(json_text: Column) -> Column:
-        texts = F.transform(_leaves(value, json_text), lambda leaf: _let(F.to_json(leaf), lambda j: _leaf_text(leaf, j)))
+        texts = F.transform(_leaves(value, json_text), lambda leaf: let(F.to_json(leaf), lambda j: _leaf_text(leaf, j)))
         return F.concat(_kind_of(json_text), F.array_join(texts, ","))
 
-    return _let(F.to_json(value), key)
+    return let(F.to_json(value), key)
 
 
 def key_is_truthy(key: Column) -> Column:

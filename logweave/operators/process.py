@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.joins import bounded_broadcast
-from logweave.functions.sequence import minute_bucket, numbered_runs, with_previous
-from logweave.functions.tokens import parse_instant, seconds_between
+from logweave.functions.sequence import minute_bucket, numbered_runs, with_last, with_previous
+from logweave.functions.tokens import distinct_tokens, parse_instant, seconds_between
+from logweave.operators.graph import materialized
 from logweave.operators.tracing import incidence, timeline_order
 
 # Silence that separates two polling bursts.
@@ -176,3 +177,59 @@ def stage_dwell_times(log: DataFrame, accuracy: int = DWELL_ACCURACY) -> DataFra
         F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"),
         F.col("_q")[2].alias("p99_seconds"), "max_seconds",
     )
+
+
+def error_precursors(log: DataFrame) -> DataFrame:
+    """For each error and trace id it carries, the last entry before it with that trace id that is no error.
+
+    Earlier means by instant, then by entry id; entries without a readable time
+    are left out. Errors in between are skipped, so a burst of errors shares one
+    precursor. An error without any keeps its row.
+    """
+    rows = log.select(
+        F.col("id").alias("log_id"), "level", "span_id", "employee_code", parse_instant(F.col("created_at")).alias("at"),
+        F.explode(distinct_tokens(F.col("trace_ids"))).alias("trace_id"),
+    ).where(F.col("at").isNotNull())
+    is_error = F.col("level").eqNullSafe("ERROR")
+    rows = with_last(rows, "trace_id", ["at", "log_id"], ["log_id", "span_id", "employee_code", "at"], ~is_error, _instant_bucket(), "prev")
+    return rows.where(is_error).select(
+        "log_id", "trace_id", "span_id",
+        F.col("prev.log_id").alias("prev_log_id"), F.col("prev.span_id").alias("prev_span_id"),
+        F.col("prev.employee_code").alias("prev_employee_code"), seconds_between(F.col("at"), F.col("prev.at")).alias("gap_seconds"),
+    )
+
+
+# What a file goes through, in order: each milestone's column, the phase that reaches it, and its status.
+MILESTONES = (
+    ("uploaded_at", "upload", "uploaded"),
+    ("processed_at", "external", "processed"),
+    ("finalized_at", "finalize", "finalized"),
+    ("available_at", "poll", "available"),
+)
+
+
+def lifecycle_milestones(log: DataFrame, phases: DataFrame) -> DataFrame:
+    """How far each uploaded trace id got, when it reached each milestone, and how long it has waited since.
+
+    A milestone is the first entry of its phase at or after the milestone before
+    it, so an early finalize doesn't count. ``waiting_seconds`` runs from the last
+    milestone to the latest time in the log, and is null once all are reached.
+    Each step compares a trace id's entries with one row, so its earliest match is
+    found by an aggregation that starts where the entries lie.
+    """
+    timed = _instant_rows(log)
+    now = timed.agg(F.max("at")).first()[0]
+    mapping = bounded_broadcast(phases.select("span_id", "phase").where(F.col("phase").isin(*[phase for _, phase, _ in MILESTONES])))
+    rows = materialized(timed.join(mapping, "span_id").select("trace_id", "phase", "at").distinct())
+    (first, phase, status), *later = MILESTONES
+    reached = rows.where(F.col("phase") == phase).groupBy("trace_id").agg(F.min("at").alias(first))
+    last, status = F.col(first), F.lit(status)
+    for name, phase, reached_status in later:
+        reached = materialized(reached)
+        before = reached.columns[-1]
+        after = rows.where(F.col("phase") == phase).join(reached.select("trace_id", before), "trace_id").where(F.col("at") >= F.col(before))
+        reached = reached.join(after.groupBy("trace_id").agg(F.min("at").alias(name)), "trace_id", "left")
+        last = F.coalesce(F.col(name), last)
+        status = F.when(F.col(name).isNotNull(), reached_status).otherwise(status)
+    waiting = F.when(F.col(MILESTONES[-1][0]).isNull(), seconds_between(F.lit(now).cast("timestamp"), last))
+    return reached.select("trace_id", status.alias("status"), *[name for name, _, _ in MILESTONES], waiting.alias("waiting_seconds"))

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.functions.parallel import spread
-from logweave.operators import behavior, clusters, embeddings, graph, ingest, metromap, monitoring, process, sketches, tracing
+from logweave.operators import behavior, clusters, connections, embeddings, graph, ingest, metromap, monitoring, process, sharing, sketches, tracing
 from logweave.plans import loads
 from logweave.session import prepare, table_dir
 from logweave.sources import log_documents
@@ -27,6 +27,9 @@ LOOKUP_SPAN = "api.files.list"
 LOOKUP_START = "2025-11-01"
 LOOKUP_END = "2025-11-08"
 
+# The id list of the list lookup job.
+LOOKUP_TRACE_IDS = "b722e54e59f065"
+
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(prepare(spark), folder, "stored_log")
@@ -62,6 +65,10 @@ def log_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.log_lookup(_stored(spark, folder), LOOKUP_SPAN, LOOKUP_START, LOOKUP_END)
 
 
+def trace_list_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.log_lookup(_stored(spark, folder), trace_ids=LOOKUP_TRACE_IDS)
+
+
 def distinct_trace_ids(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.distinct_trace_ids(_stored(spark, folder))
 
@@ -155,6 +162,14 @@ def upload_to_finalize_latency(spark: SparkSession, folder: str) -> DataFrame:
     return process.upload_to_finalize_latency(_stored(spark, folder), _phases(spark, folder))
 
 
+def lifecycle_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    return process.lifecycle_milestones(_stored(spark, folder), _phases(spark, folder))
+
+
+def error_precursors(spark: SparkSession, folder: str) -> DataFrame:
+    return process.error_precursors(_stored(spark, folder))
+
+
 def daily_trace_activity(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.daily_trace_activity(_stored(spark, folder))
 
@@ -225,6 +240,10 @@ def entity_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.entity_timeline(_built(spark, folder), read_table(spark, folder, "watch_identifiers"))
 
 
+def watched_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return connections.watched_connections(_built(spark, folder), read_table(spark, folder, "watch_identifiers"))
+
+
 def hourly_span_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _payloads(spark, folder)
     once = raw.select(*[c for c in raw.columns if c != "received_at"]).distinct()
@@ -262,18 +281,40 @@ def raw_lifecycle_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.lifecycle_timeline(stored)
 
 
+def raw_metromap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``log`` and ``log_quarantine``, and report on the stations of the loaded log."""
+    return clusters.station_report(log_load_quarantine(spark, folder))
+
+
+def anonymized_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``log``, ``log_quarantine`` and, for others to read, ``shareable_log``."""
+    return loads.store_log(sharing.anonymized_log(log_load_quarantine(spark, folder)), table_dir(spark, "shareable_log"))
+
+
+def archive_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``repaired_log`` and ``unresolved_trace_ids``."""
+    return loads.migrate_archive(_stored(spark, folder), table_dir(spark, "repaired_log"), table_dir(spark, "unresolved_trace_ids"))
+
+
 def log_file_entries(spark: SparkSession, folder: str) -> DataFrame:
     return log_documents.log_file_entries(read_table(prepare(spark), folder, "log_files"))
 
 
 def log_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the tables ``file_log``, ``file_log_quarantine`` and ``file_log_rejected`` (documents)."""
+    """Replace the tables ``file_log``, ``file_log_quarantine`` and ``file_log_report`` (one row per document)."""
+    table = table_dir(spark, "file_log")
     documents = read_table(prepare(spark), folder, "log_files")
-    log_documents.rejected_documents(documents).write.mode("overwrite").parquet(table_dir(spark, "file_log_rejected"))
-    entries = log_documents.log_file_entries(documents).drop("file_name")
-    return loads.load_with_quarantine(
-        entries, table_dir(spark, "file_log"), table_dir(spark, "file_log_quarantine"), ignore=()
-    )
+    loads.load_documents(documents, table, table_dir(spark, "file_log_quarantine"), table_dir(spark, "file_log_report"))
+    return spark.read.parquet(table)
+
+
+def load_log_folder(spark: SparkSession, source: str) -> DataFrame:
+    """Load all JSON files under the folder ``source`` and return a report per file.
+
+    Replaces the tables ``folder_log``, ``folder_log_quarantine`` and ``folder_log_report``.
+    """
+    documents = log_documents.read_documents(prepare(spark), source)
+    return loads.load_documents(documents, *[table_dir(spark, f"folder_log{part}") for part in ("", "_quarantine", "_report")])
 
 
 # The metromap.

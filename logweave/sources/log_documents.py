@@ -1,73 +1,75 @@
 """Raw entries from JSON log documents.
 
 A document is UTF-8 JSON holding an array of entry objects or one entry
-object. Documents arrive as rows (file name, content), for example from
-``spark.read.text(path, wholetext=True)`` or from a table of shipped files;
-each is parsed strictly where it lies, and a document that is not one strict
-JSON value contributes no entries and is reported instead.
+object. Documents arrive as rows (file name, content), from a table of shipped
+files or from a folder by :func:`read_documents`. Each is parsed strictly where it
+lies, with a fixed schema instead of the parser's limits on the length of a text
+or of a whole value. A document that is not one strict JSON value, or holds
+anything but entry objects, contributes no entries and is reported instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.payload import keep_rows, with_strict_json
+from logweave.functions.payload import let
 
 # Entry fields taken from each object, as text except the integer id.
 ENTRY_FIELDS = ("level", "created_at", "employee_code", "trace_ids", "location", "span_id", "details")
 
-# Bytes from which Spark's JSON parser may refuse a valid document: it takes no single text longer than this.
-PARSER_LIMIT = 20_000_000
+# Strict JSON, and texts of any length that a value in Spark can have.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, content) for every file under ``path`` (globs allowed), one row per file."""
-    return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("content")
-    )
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, content) for every file under ``folder``, with names relative to it; empty files included.
 
+    Each file is read whole by one task, so it may hold up to 2 GB.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    # Spark lists empty files but reads none, so they are added by name.
+    listed = [(unquote(name).replace("file:///", "file:/", 1),) for name in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(files.select("path"), "path", "left_anti")
+    every = files.select("path", F.col("content").cast("string").alias("content")).unionByName(empty.withColumn("content", F.lit("")))
+    return every.select(F.substring("path", len(root) + 2, 1 << 30).alias("file_name"), "content")
+
+
+def _one_value(content: Column) -> Column:
+    """Whether a text is exactly one strict JSON value.
+
+    The parser stops after the first complete value. So the text is parsed as the
+    first element of an array whose second is the text's own hash, which it
+    can't hold: whatever else follows its value breaks this.
+    """
+    end = F.md5(content)
+    both = F.from_json(F.concat(F.lit("["), content, F.lit(',"'), end, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce(let(both, lambda found: (F.size(found) == 2) & (found[1] == end)), F.lit(False))
 
-def _parsed(documents: DataFrame) -> DataFrame:
-    return with_strict_json(documents, "content", "_doc").withColumn(
-        "_head", F.substring(F.to_json(F.col("_doc")), 1, 1)
-    )
 
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """(file_name, entries): the entry objects of each document, as texts; null for a rejected document."""
+    content = F.col("content")
+    listed = F.when(content.rlike(r"^[ \t\n\r]*\{"), F.concat(F.lit("["), content, F.lit("]"))).otherwise(content)
+    schema = ", ".join(f"{c}: string" for c in ("id", *ENTRY_FIELDS))
+    entries = F.when(_one_value(content), F.from_json(listed, f"array<struct<{schema}>>", JSON_OPTIONS))
+    return documents.select("file_name", let(entries, lambda e: F.when(~F.exists(e, lambda x: x.isNull()), e)).alias("entries"))
 
-def _field_text(entry, name: str):
-    value = F.try_variant_get(entry, f"$.{name}", "variant")
-    text = F.try_variant_get(value, "$", "string")
-    # An object or array where text is expected is kept as its JSON text.
-    return F.when(F.substring(F.to_json(value), 1, 1).isin("{", "["), F.to_json(value)).otherwise(text)
+
+def entry_columns(entry: str) -> list[Column]:
+    """The fields of the entry in column ``entry``; an id written as a string of digits becomes that integer."""
+    return [F.expr(f"try_cast({entry}.id as bigint)").alias("id"), *[F.col(f"{entry}.{f}").alias(f) for f in ENTRY_FIELDS]]
 
 
 def log_file_entries(documents: DataFrame) -> DataFrame:
     """One raw entry per object of each well-formed document, with its file name.
 
-    An id written as a string of digits becomes that integer; a missing key
-    is null; other keys are dropped. Repeated entries all stay.
-    """
-    parsed = keep_rows(_parsed(documents), F.col("_head").isin("[", "{"))
-    elements = F.when(
-        F.col("_head") == "[", F.try_variant_get(F.col("_doc"), "$", "array<variant>")
-    ).otherwise(F.array(F.col("_doc")))
-    entries = parsed.select("file_name", F.explode(elements).alias("_e"))
-    return entries.select(
-        "file_name",
-        F.try_variant_get(F.col("_e"), "$.id", "bigint").alias("id"),
-        *[_field_text(F.col("_e"), f).alias(f) for f in ENTRY_FIELDS],
-    )
-
-
-def rejected_documents(documents: DataFrame) -> DataFrame:
-    """File names of documents that gave no entries, with the reason.
-
-    ``malformed``: not one strict JSON array or object. ``too_large``: not
-    parsed, and long enough that the parser's own limits may be the cause, so
-    the document may be valid and should be split and loaded again.
+    A missing key is null, an object or array where text is expected is kept as
+    its JSON text, and other keys are dropped. Repeated entries all stay.
     """
-    parsed = _parsed(documents)
-    reason = F.when(F.octet_length("content") >= PARSER_LIMIT, "too_large").otherwise("malformed")
-    return keep_rows(
-        parsed.withColumn("_reason", reason), F.col("_doc").isNull() | ~F.col("_head").isin("[", "{")
-    ).select("file_name", F.col("_reason").alias("reason"))
+    # Exploding an expression: a filter on the bare column would parse the documents a second time.
+    return parsed_documents(documents).select("file_name", F.explode(F.array_compact("entries")).alias("_e")).select("file_name", *entry_columns("_e"))

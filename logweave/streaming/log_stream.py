@@ -9,7 +9,9 @@ Raw entries arrive as Parquet files in a landing folder. Each micro-batch:
 * sends every other row to a quarantine: those with a null id, and those whose
   id was already stored or that lost the choice above, exact copies included;
 * writes per-batch deltas of two running results: per-trace-id counts and
-  sightings, and per (UTC hour, stage) counts.
+  sightings, and per (UTC hour, stage) counts;
+* if there is a watch list, appends a hit for every watched identifier that an
+  admitted row names.
 
 Every output of batch ``n`` is written to a ``batch=<n>`` folder with
 overwrite, and the stream's checkpoint records which batches committed. A
@@ -26,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.functions.tokens import parse_instant
+from logweave.functions.joins import bounded_broadcast
+from logweave.functions.payload import trace_hash
+from logweave.functions.tokens import distinct_tokens, parse_instant
 from logweave.operators.ingest import build_log_table
 from logweave.operators.tracing import incidence
 from logweave.sources.tables import LOG_COLUMNS
@@ -56,6 +60,10 @@ class StreamPaths:
     def hourly_deltas(self) -> str:
         return os.path.join(self.root, "hourly_count_deltas")
 
+    @property
+    def hits(self) -> str:
+        return os.path.join(self.root, "watch_hits")
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "checkpoint")
@@ -78,7 +86,14 @@ def _write_slice(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+def watch_hits(rows: DataFrame, watch: DataFrame) -> DataFrame:
+    """One row per log table row and identifier of ``watch`` (identifier, kind) whose trace id it holds."""
+    named = rows.select(F.col("id").alias("log_id"), "span_id", "created_at", "employee_code", F.explode(distinct_tokens(F.col("trace_ids"))).alias("trace_id"))
+    watched = watch.select("identifier", "kind", trace_hash(F.col("identifier")).alias("trace_id"))
+    return named.join(bounded_broadcast(watched), "trace_id").select("identifier", "kind", "log_id", "span_id", "created_at", "employee_code")
+
+
+def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, watch: DataFrame | None = None) -> None:
     """Admit, store and count one micro-batch (see the module description)."""
     spark = batch.sparkSession
     columns = batch.columns
@@ -120,6 +135,8 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         F.count(F.lit(1)).alias("n_entries")
     )
     _write_slice(hourly_delta, paths.hourly_deltas, batch_id)
+    if watch is not None:
+        _write_slice(watch_hits(rows, watch), paths.hits, batch_id)
     rows.unpersist()
     admitted.unpersist()
     versions.unpersist()
@@ -132,6 +149,7 @@ def start_log_append(
     schema: str,
     paths: StreamPaths,
     files_per_batch: int | None = None,
+    watch: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the continuous load of the Parquet files in ``landing`` (globs allowed); runs until all are processed.
 
@@ -145,7 +163,7 @@ def start_log_append(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, paths))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, paths, watch))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -157,6 +175,11 @@ def stored_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table).select(*LOG_COLUMNS)
 
 
+def stored_hits(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All hits on the watch list so far."""
+    return spark.read.parquet(paths.hits).drop(BATCH)
+
+
 def trace_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Per trace id: entry_count, first_seen and last_seen over everything stored so far."""
     deltas = spark.read.parquet(paths.trace_deltas)

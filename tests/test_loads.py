@@ -84,12 +84,50 @@ def test_a_load_replaces_its_tables(spark, folder):
     assert [r["id"] for r in spark.read.parquet(table_dir(spark, "log_quarantine")).collect()] == [4, 4]
 
 
-def test_document_beyond_the_parser_is_not_called_malformed(spark):
-    docs = spark.range(1).select(
-        F.lit("big.json").alias("file_name"),
-        F.concat(F.lit('{"id": 1, "details": "'), F.repeat(F.lit("x"), 25_000_000), F.lit('"}')).alias("content"),
-    )
-    assert [tuple(r) for r in log_documents.rejected_documents(docs).collect()] == [("big.json", "too_large")]
+def test_documents_of_any_size_give_their_entries(spark):
+    long_text = F.concat(F.lit('{"id": 1, "details": "'), F.repeat(F.lit("x"), 30_000_000), F.lit('"}'))
+    entry = F.concat(F.lit('{"id": 2, "level": "'), F.repeat(F.lit("y"), 1000), F.lit('"}'))
+    many = F.concat(F.lit("["), F.array_join(F.array_repeat(entry, 140_000), ","), F.lit("]"))
+    for content, n, size in ((long_text, 1, 30_000_000), (many, 140_000, 1000)):
+        found = log_documents.log_file_entries(spark.range(1).select(F.lit("big.json").alias("file_name"), content.alias("content")))
+        text = F.coalesce("details", "level")
+        assert tuple(found.agg(F.count("id"), F.min(F.length(text)), F.max(F.length(text))).first()) == (n, size, size)
+
+
+DOCUMENTS = [
+    ("a.json", '[{"id": 1, "details": "{}"}, {"id": "2", "span_id": "s"}]', (2, 2)),
+    ("b.json", '{"id": 3, "details": {"a": [1]}}', (1, 1)),
+    ("c.json", "[]", (0, 0)),
+    ("d.json", '[{"id": 4}', None),
+    ("e.json", "", None),
+    ("f.json", '\ufeff{"id": 5}', None),
+    ("g.json", '{"id": 6} trailing', None),
+    ("h/i/ä +%20&.json", ' [{"id": 7}, {"id": 8}, {"id": null}, {"id": 7}, {"id": 7, "level": "x"}] ', (5, 1)),
+    ("j.json", '[{"id": 9}, null]', None),
+    ("k.json", '[{"id": 9}, 1]', None),
+    ("l.json", "[{'id': 9}]", None),
+    ("m.json", '[{"id": 9}],[{"id": 9}]', None),
+    ("n.json", "12", None),
+    ("o.json", '[{"id": 3, "level": "other"}]', (1, 0)),
+]
+
+
+def test_folder_of_documents(spark):
+    from logweave.plans import jobs
+    from logweave.session import table_dir
+
+    folder = tempfile.mkdtemp(prefix="logweave-test-")
+    for name, content, _ in DOCUMENTS:
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(content)
+    # Ids 7 and 3 are reused, and one entry has no id.
+    wanted = {name: ("loaded", n[0], n[1], n[0] - n[1]) if n else ("malformed", 0, 0, 0) for name, _, n in DOCUMENTS} | {"b.json": ("loaded", 1, 0, 1)}
+    for _ in range(2):
+        report = {r.file_name: tuple(r)[1:] for r in jobs.load_log_folder(spark, folder).collect()}
+        assert report == wanted
+        assert sorted(r.id for r in spark.read.parquet(table_dir(spark, "folder_log")).collect()) == [1, 2, 8]
+        assert spark.read.parquet(table_dir(spark, "folder_log_quarantine")).count() == 6
 
 
 def test_documents(spark):
@@ -107,8 +145,6 @@ def test_documents(spark):
     )
     entries = log_documents.log_file_entries(docs).collect()
     assert sorted((r["file_name"], r["id"]) for r in entries) == [("a.json", 1), ("a.json", 2), ("b.json", 3)]
-    rejected = sorted(r["file_name"] for r in log_documents.rejected_documents(docs).collect())
-    assert rejected == ["d.json", "e.json", "f.json", "g.json"]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

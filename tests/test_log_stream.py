@@ -28,3 +28,21 @@ def test_no_row_is_lost(spark):
     aside = Counter((r["id"], r["span_id"], r["details"]) for r in spark.read.parquet(paths.quarantine).collect())
     assert stored == Counter([(1, "a", "{}"), (2, "s", None), (3, "s", None), (4, "s", None)])
     assert stored + aside == Counter(row for rows in batches for row in rows)
+
+
+def test_hits_and_hourly_counts_of_each_batch(spark):
+    paths = log_stream.StreamPaths(tempfile.mkdtemp(prefix="logweave-test-"))
+    watch = spark.createDataFrame([("a.mp3", "file"), (" a.mp3", None), ("s1", "session"), ("never", "file")], "identifier string, kind string")
+    batches = [
+        [(1, "put", '{"file_id":"a.mp3","files":["a.mp3"],"session_id":"s1"}'), (2, "put", '{"file_id":"A.mp3"}'), (None, "put", '{"file_id":"a.mp3"}')],
+        [(1, "get", '{"file_id":" a.mp3"}'), (3, "get", '{"file_id":" a.mp3"}'), (4, "get", '{"files":"x a.mp3"}')],
+    ]
+    times = ["2026-01-05T08:59:59+00:00", "2026-01-05T09:30:00+01:00", "no time", "2026-01-05T10:00:00Z"]
+    for number, rows in enumerate(batches):
+        entries = [(i, "INFO", times[(i or 1) - 1], "E", None, "z", s, d, None) for i, s, d in rows]
+        for _ in range(2):  # a batch that is run again after a crash changes nothing
+            log_stream.process_batch(spark.createDataFrame(entries, SCHEMA), number, paths, watch)
+    hits = sorted((r.identifier, r.kind, r.log_id, r.span_id) for r in log_stream.stored_hits(spark, paths).collect())
+    assert hits == [(" a.mp3", None, 3, "get"), ("a.mp3", "file", 1, "put"), ("a.mp3", "file", 4, "get"), ("s1", "session", 1, "put")]
+    hours = sorted((r.hour.hour, r.span_id, r.n_entries) for r in log_stream.hourly_span_counts(spark, paths).collect())
+    assert hours == [(8, "put", 2), (10, "get", 1)]

@@ -185,7 +185,8 @@ def test_load_of_documents_keeps_clean_entries_and_lists_the_rest(spark, folder)
     assert rows(loaded, "id", "trace_ids") == [(1, f"{x} {s}"), (2, f"{x} {y} {s}"), (3, ""), (4, y)]
     refused = spark.read.parquet(table_dir(spark, "file_log_quarantine"))
     assert rows(refused, "reason", "id", "employee_code") == [("conflicting_id", 5, "AAAA"), ("conflicting_id", 5, "CCCC"), ("null_id", None, "AAAA")]
-    assert rows(spark.read.parquet(table_dir(spark, "file_log_rejected")), "file_name") == [("cut.json",)]
+    report = spark.read.parquet(table_dir(spark, "file_log_report"))
+    assert rows(report.where("status = 'malformed'"), "file_name") == [("cut.json",)]
 
 
 def test_entries_are_found_by_their_whole_list_of_trace_ids(spark):
