@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# Distinct words whose ids a task remembers.
-CACHED_WORDS = 400_000
+# Distinct words whose ids a task remembers until it ends.
+CACHED_WORDS = 200_000
 
 # Texts are tokenized in parts of about this many characters.
 PART_CHARS = 1_000_000
@@ -177,5 +177,6 @@ def pack_documents(
                     yield packed()
         if held:
             yield packed()
+        tokens.clear()
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)

@@ -19,7 +19,14 @@ REACH = 2
 
 # Word places handled at once, words that a task adds up before it passes them on,
 # and bytes of text for each range of words that is added up in one task.
-PLACES, TASK_WORDS, RANGE_BYTES = 50_000, 250_000, 50_000_000
+PLACES, TASK_WORDS, RANGE_BYTES = 50_000, 120_000, 50_000_000
+
+# Text is read in slices of so many bytes.
+READ_BYTES = 1_000_000
+
+# A word is common if it is used at least once in so many bytes of the corpus. Of any
+# corpus, however large, fewer words than this can be common.
+COMMON_BYTES = 500_000
 
 # Runs of letters and digits are words, and so are runs of other signs.
 _CLASSES = np.full(256, 2, np.uint8)
@@ -39,29 +46,26 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
     return bits.view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def added_up(words: np.ndarray, sums: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word once, in order, with the total of its sums; ``several`` holds if it did for one row or there were more."""
+def added_up(words: np.ndarray, sums: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word once, in order, with the totals of its sums and uses."""
     order = np.argsort(words, kind="stable")
     words = words[order]
     starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
     if len(starts) == len(words):
-        return words, sums[order], several[order]
+        return words, sums[order], uses[order]
     ends = np.append(starts[1:], len(words))
     total = np.empty((len(starts), DIMENSIONS), np.int32)
     for i in range(0, len(starts), 20_000):  # without a sorted copy of all sums
         a, b = starts[i], ends[min(i + 20_000, len(starts)) - 1]
         np.add.reduceat(sums[order[a:b]], starts[i : i + 20_000] - a, axis=0, out=total[i : i + 20_000])
-    return words[starts], total, np.logical_or.reduceat(several[order], starts) | (ends - starts > 1)
+    return words[starts], total, np.add.reduceat(uses[order], starts)
 
 
 def context_sums(words: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, sums, several) of the words at ``places``: the sum of the index vectors of all words near them.
-
-    ``several`` is false only for a word that one document alone holds.
-    """
+    """(words, sums, uses) of the words at ``places``: the sum of the index vectors of all words near them."""
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
     places = places[np.argsort(words[places], kind="stable")]
-    parts = [(np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS), np.int32), np.zeros(0, bool))]
+    parts = [(np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS), np.int32), np.zeros(0, np.int64))]
     for begin in range(0, len(places), PLACES):
         at = places[begin : begin + PLACES]
         near = np.zeros((len(at), DIMENSIONS), np.int8)
@@ -71,8 +75,8 @@ def context_sums(words: np.ndarray, first: np.ndarray, places: np.ndarray) -> tu
             near += index_vectors(words[beside]) * same[:, None]
         own = words[at]
         starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        last = np.append(starts[1:], len(at)) - 1
-        parts.append((own[starts], np.add.reduceat(near, starts, axis=0, dtype=np.int32), doc[at[starts]] != doc[at[last]]))
+        uses = np.diff(np.append(starts, len(at)))
+        parts.append((own[starts], np.add.reduceat(near, starts, axis=0, dtype=np.int32), uses))
     return added_up(*map(np.concatenate, zip(*parts)))
 
 
@@ -89,25 +93,27 @@ def unpacked_sums(packed: bytes, words: int) -> np.ndarray:
 
 
 def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(words, vectors) over all ``docs``, for every word that more than one of them holds, in order of the words' hashes.
+    """(words, vectors) over all ``docs``, for every word that is common in them, in order of the words' hashes.
 
     A word's vector is the sum of the index vectors of all words seen nearby, to
-    the nearest 127th of its largest element. A word that one document alone holds
-    gets the same sum from that document when it is scored, and needs no place here.
+    the nearest 127th of its largest element. Any other word gets its vector from
+    its neighbours in the document that is being scored, and needs no place here.
+    So the table has a bound that doesn't depend on the corpus.
     """
-    ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges, least = 1 + size // RANGE_BYTES, max(2, size // COMMON_BYTES)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(words: np.ndarray, sums: np.ndarray, several: np.ndarray) -> pa.RecordBatch:
+        def packed(words: np.ndarray, sums: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
             part = ((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-            rows = [(r, words[a:b].tobytes(), packed_sums(sums[a:b]), several[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            rows = [(r, words[a:b].tobytes(), packed_sums(sums[a:b]), uses[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
             columns = zip(*rows) if rows else [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 3)], ["part", "words", "sums", "several"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 3)], ["part", "words", "sums", "uses"])
 
         waiting, total = [], None
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch, "text"):
+            for _, _, data, offsets in text_slices(batch, "text", READ_BYTES):
                 words, first = word_hashes(data, offsets)
                 waiting.append(context_sums(words, first, np.arange(len(words))))
                 if sum(len(w) for w, _, _ in waiting) > TASK_WORDS // 4:
@@ -123,15 +129,16 @@ def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         rows = []
         for part in table.to_pylist():
             words = np.frombuffer(part["words"], np.uint64)
-            rows.append((words, unpacked_sums(part["sums"], len(words)), np.frombuffer(part["several"], bool)))
-            if len(rows) == 8:
+            rows.append((words, unpacked_sums(part["sums"], len(words)), np.frombuffer(part["uses"], np.int64)))
+            if len(rows) == 4:
                 rows = [added_up(*map(np.concatenate, zip(*rows)))]
-        words, sums, several = added_up(*map(np.concatenate, zip(*rows)))
-        sums = sums[several].astype(np.float32)
+        words, sums, uses = added_up(*map(np.concatenate, zip(*rows)))
+        common = uses >= least
+        sums = sums[common].astype(np.float32)
         vectors = np.rint(sums * (127 / np.maximum(np.abs(sums).max(axis=1, keepdims=True, initial=0), 1))).astype(np.int8)
-        return pa.table({"part": table.column("part")[:1], "words": pa.array([words[several].tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary())})
+        return pa.table({"part": table.column("part")[:1], "words": pa.array([words[common].tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary())})
 
-    dealt = docs.select("text").mapInArrow(add, "part int, words binary, sums binary, several binary")
+    dealt = docs.select("text").mapInArrow(add, "part int, words binary, sums binary, uses binary")
     found = dealt.groupBy("part").applyInArrow(finish, "part int, words binary, vectors binary").toArrow().sort_by("part")
     words, vectors = (b"".join(x.as_py() for x in found.column(c)) for c in ("words", "vectors"))
     return np.frombuffer(words, np.uint64), np.frombuffer(vectors, np.int8).reshape(-1, DIMENSIONS)
@@ -191,7 +198,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, keep: Seque
     def inputs(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
         return [[x.tobytes() for x in pooled(*word_hashes(data, offsets), learned.value)]]
 
-    rows = with_text_columns(known.withColumn("quality", F.col("quality").cast("int")), ("doc_id", "quality"), "inputs binary", inputs).collect()
+    rows = with_text_columns(known.withColumn("quality", F.col("quality").cast("int")), ("doc_id", "quality"), "inputs binary", inputs, READ_BYTES).collect()
     rows = sorted((r.doc_id, r.quality, bytes(r.inputs)) for r in rows)
     seen = {q for _, q, _ in rows}
     network = None
@@ -208,4 +215,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, keep: Seque
             scores = network.probabilities(pooled(*word_hashes(data, offsets), learned.value))[:, 1]
         return [scores, (scores >= passing).astype(np.int32)]
 
-    return with_text_columns(docs, keep, "score double, predicted int", score)
+    return with_text_columns(docs, keep, "score double, predicted int", score, READ_BYTES)
