@@ -17,12 +17,9 @@ DIMENSIONS = 48
 # Words on either side that shape a word's vector.
 REACH = 2
 
-# Word places handled at once, words that a task adds up before it passes them on,
-# and bytes of text for each range of words that is added up in one task.
-PLACES, TASK_WORDS, RANGE_BYTES = 50_000, 120_000, 50_000_000
-
-# Text is read in slices of so many bytes.
-READ_BYTES = 1_000_000
+# Bytes of text read at once, words looked at together, distinct words that a task
+# counts before it passes them on, and common words that are added up in one task.
+READ_BYTES, PLACES, TASK_WORDS, PART_WORDS = 2_000_000, 200_000, 500_000, 4096
 
 # A word is common if it is used at least once in so many bytes of the corpus. Of any
 # corpus, however large, fewer words than this can be common.
@@ -46,50 +43,55 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
     return bits.view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def added_up(words: np.ndarray, sums: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word once, in order, with the totals of its sums and uses."""
-    order = np.argsort(words, kind="stable")
-    words = words[order]
-    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
-    if len(starts) == len(words):
-        return words, sums[order], uses[order]
-    ends = np.append(starts[1:], len(words))
-    total = np.empty((len(starts), DIMENSIONS), np.int32)
-    for i in range(0, len(starts), 20_000):  # without a sorted copy of all sums
-        a, b = starts[i], ends[min(i + 20_000, len(starts)) - 1]
-        np.add.reduceat(sums[order[a:b]], starts[i : i + 20_000] - a, axis=0, out=total[i : i + 20_000])
-    return words[starts], total, np.add.reduceat(uses[order], starts)
-
-
-def context_sums(words: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, sums, uses) of the words at ``places``: the sum of the index vectors of all words near them."""
+def add_contexts(words: np.ndarray, first: np.ndarray, row: np.ndarray, sums: np.ndarray) -> None:
+    """Add the index vectors of all words near each word to its ``row`` of ``sums``; a negative row is left out."""
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    places = places[np.argsort(words[places], kind="stable")]
-    parts = [(np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS), np.int32), np.zeros(0, np.int64))]
-    for begin in range(0, len(places), PLACES):
-        at = places[begin : begin + PLACES]
-        near = np.zeros((len(at), DIMENSIONS), np.int8)
-        for gap in (*range(-REACH, 0), *range(1, REACH + 1)):
-            beside = np.clip(at + gap, 0, len(words) - 1)
-            same = (beside == at + gap) & (doc[beside] == doc[at])
-            near += index_vectors(words[beside]) * same[:, None]
-        own = words[at]
+    for begin in range(0, len(words), PLACES):
+        end = min(begin + PLACES, len(words))
+        at = begin + np.flatnonzero(row[begin:end] >= 0)
+        if not len(at):
+            continue
+        low, high = max(0, begin - REACH), min(len(words), end + REACH)
+        vectors, near = index_vectors(words[low:high]), np.zeros((high - low, DIMENSIONS), np.int8)
+        for gap in range(1, REACH + 1):
+            near[gap:] += vectors[:-gap]
+            near[:-gap] += vectors[gap:]
+            apart = np.flatnonzero(doc[low + gap : high] != doc[low : high - gap])  # words of two documents
+            near[apart + gap] -= vectors[apart]
+            near[apart] -= vectors[apart + gap]
+        at = at[np.argsort(row[at], kind="stable")]
+        own = row[at]
         starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        uses = np.diff(np.append(starts, len(at)))
-        parts.append((own[starts], np.add.reduceat(near, starts, axis=0, dtype=np.int32), uses))
-    return added_up(*map(np.concatenate, zip(*parts)))
+        sums[own[starts]] += np.add.reduceat(near[at - low], starts, axis=0, dtype=np.int32)
+
+
+def places_among(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each word's place in the sorted array ``known``, or -1."""
+    if not len(known):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, at, -1)
 
 
-def packed_sums(sums: np.ndarray) -> bytes:
-    """Most sums are small: without signs and with their high bytes apart, they take a few bits each."""
-    unsigned = ((sums << 1) ^ (sums >> 31)).astype("<u4")
-    return pa.compress(unsigned.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+def common_words(docs: DataFrame) -> np.ndarray:
+    """The hashes of all words that are common in ``docs``, in order."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch, "text", READ_BYTES):
+                found, n = np.unique(word_hashes(data, offsets)[0], return_counts=True)
+                both, row = np.unique(np.concatenate([known, found]), return_inverse=True)
+                known, uses = both, np.bincount(row, np.concatenate([uses, n]), len(both)).astype(np.int64)
+                if len(known) > TASK_WORDS:
+                    yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(uses)], ["word", "uses"])
+                    known, uses = known[:0], uses[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(uses)], ["word", "uses"])
 
-def unpacked_sums(packed: bytes, words: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * words * DIMENSIONS, "zstd", asbytes=True), np.uint8).reshape(4, -1)
-    unsigned = np.ascontiguousarray(planes.T).view("<u4").reshape(words, DIMENSIONS)
-    return (unsigned >> 1).astype(np.int32) ^ -(unsigned & 1).astype(np.int32)
+    counted = docs.select("text").mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    found = counted.where(F.col("uses") >= max(2, size // COMMON_BYTES)).select("word").toArrow()
+    return np.sort(found.column("word").to_numpy().view(np.uint64))
 
 
 def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -100,59 +102,37 @@ def learn_vectors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     its neighbours in the document that is being scored, and needs no place here.
     So the table has a bound that doesn't depend on the corpus.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges, least = 1 + size // RANGE_BYTES, max(2, size // COMMON_BYTES)
+    known = common_words(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(words: np.ndarray, sums: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-            part = ((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-            rows = [(r, words[a:b].tobytes(), packed_sums(sums[a:b]), uses[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-            columns = zip(*rows) if rows else [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32()] + [pa.binary()] * 3)], ["part", "words", "sums", "uses"])
-
-        waiting, total = [], None
+        sums = np.zeros((len(shared.value), DIMENSIONS), np.int64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch, "text", READ_BYTES):
                 words, first = word_hashes(data, offsets)
-                waiting.append(context_sums(words, first, np.arange(len(words))))
-                if sum(len(w) for w, _, _ in waiting) > TASK_WORDS // 4:
-                    total = added_up(*map(np.concatenate, zip(*waiting, *([total] if total else []))))
-                    waiting = []
-                    if len(total[0]) > TASK_WORDS:
-                        yield packed(*total)
-                        total = None
-        if total or waiting:
-            yield packed(*added_up(*map(np.concatenate, zip(*waiting, *([total] if total else [])))))
+                add_contexts(words, first, places_among(words, shared.value), sums)
+        for part in range(0, len(sums), PART_WORDS):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sums[part : part + PART_WORDS].tobytes()], pa.binary())], ["part", "sums"])
 
     def finish(table: pa.Table) -> pa.Table:
-        rows = []
-        for part in table.to_pylist():
-            words = np.frombuffer(part["words"], np.uint64)
-            rows.append((words, unpacked_sums(part["sums"], len(words)), np.frombuffer(part["uses"], np.int64)))
-            if len(rows) == 4:
-                rows = [added_up(*map(np.concatenate, zip(*rows)))]
-        words, sums, uses = added_up(*map(np.concatenate, zip(*rows)))
-        common = uses >= least
-        sums = sums[common].astype(np.float32)
-        vectors = np.rint(sums * (127 / np.maximum(np.abs(sums).max(axis=1, keepdims=True, initial=0), 1))).astype(np.int8)
-        return pa.table({"part": table.column("part")[:1], "words": pa.array([words[common].tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary())})
-
-    dealt = docs.select("text").mapInArrow(add, "part int, words binary, sums binary, uses binary")
-    found = dealt.groupBy("part").applyInArrow(finish, "part int, words binary, vectors binary").toArrow().sort_by("part")
-    words, vectors = (b"".join(x.as_py() for x in found.column(c)) for c in ("words", "vectors"))
-    return np.frombuffer(words, np.uint64), np.frombuffer(vectors, np.int8).reshape(-1, DIMENSIONS)
+        total = sum(np.frombuffer(part.as_py(), np.int64) for part in table.column("sums")).reshape(-1, DIMENSIONS)
+        vectors = np.rint(total * (127 / np.maximum(np.abs(total).max(axis=1, keepdims=True), 1))).astype(np.int8)
+        return pa.table({"part": table.column("part")[:1], "vectors": pa.array([vectors.tobytes()], pa.binary())})
+
+    found = docs.select("text").mapInArrow(add, "part int, sums binary").groupBy("part").applyInArrow(finish, "part int, vectors binary").toArrow()
+    vectors = b"".join(v.as_py() for v in found.sort_by("part").column("vectors"))
+    return known, np.frombuffer(vectors, np.int8).reshape(-1, DIMENSIONS)
 
 
 def slice_vectors(words: np.ndarray, first: np.ndarray, learned: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(vectors of length one, each word's place among them) for the words of some documents."""
     known, vectors = learned
     own, place = np.unique(words, return_inverse=True)
-    at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-    found = known[at] == own if len(known) else np.zeros(len(own), bool)
-    out = np.zeros((len(own), DIMENSIONS), np.float32)
-    out[found] = vectors[at[found]]
-    out[~found] = context_sums(words, first, np.flatnonzero(~found[place]))[1]
+    at = places_among(own, known)
+    sums = np.zeros((len(own), DIMENSIONS), np.int32)
+    sums[at >= 0] = vectors[at[at >= 0]]
+    add_contexts(words, first, np.where(at[place] < 0, place, -1), sums)
+    out = sums.astype(np.float32)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9), place
 
 
