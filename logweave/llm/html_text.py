@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import exp, log
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,15 +28,19 @@ FOREIGN = {"svg"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table"}
 
-WORD = re.compile(r"[a-z]+")
+# A word of a class name or id, and what joins it to the next word of the same name.
+NAME = re.compile(r"([a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+)([\d_-]*(?=[a-zA-Z]))?")
+SENTENCE_END = re.compile(r"[.!?…。！？](?:\s|$)")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "marks", "chars", "linked", "label")
+    """A block element: its tag and names, and how much text it holds, in all and within links, with how many sentence ends."""
+
+    __slots__ = ("tag", "parent", "marks", "chars", "linked", "ends", "label")
 
     def __init__(self, tag: str, parent: int, marks: list[str], label: int | None):
         self.tag, self.parent, self.marks, self.label = tag, parent, marks, label
-        self.chars = self.linked = 0
+        self.chars = self.linked = self.ends = 0
 
 
 # A comment, a declaration, or a tag with its attributes; a quoted value may hold ">".
@@ -52,6 +57,8 @@ class PageTree:
     def __init__(self, html: str) -> None:
         self.nodes = [Node("page", -1, [], None)]
         self.open = [0]
+        self.open_tags = Counter()
+        self.never_closed: set[str] = set()
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.links = 0
@@ -71,11 +78,16 @@ class PageTree:
                     self.flush()
                     if name in FOREIGN and rest.endswith("/"):
                         continue
-                    closing = re.compile(f"</{re.escape(name)}\\b[^>]*>?", re.I).search(html, at)
+                    closing = None if name in self.never_closed else re.compile(f"</{re.escape(name)}\\b[^>]*>?", re.I).search(html, at)
+                    if not closing:
+                        self.never_closed.add(name)
                     at = closing.end() if closing else len(html) if name in RAW else at
                 else:
                     self.start(name, rest)
         self.close_down_to(1)
+        for node in reversed(self.nodes[1:]):
+            above = self.nodes[node.parent]
+            above.chars, above.linked, above.ends = above.chars + node.chars, above.linked + node.linked, above.ends + node.ends
 
     def flush(self) -> None:
         if self.text:
@@ -86,6 +98,7 @@ class PageTree:
 
     def close_down_to(self, place: int) -> None:
         self.flush()
+        self.open_tags.subtract(self.nodes[i].tag for i in self.open[place:])
         del self.open[place:]
 
     def start(self, tag: str, attributes: str) -> None:
@@ -105,17 +118,18 @@ class PageTree:
         if tag in VOID:
             return
         given = {k.lower(): a or b or c for k, a, b, c in NAMED.findall(attributes)} if attributes else {}
-        names = WORD.findall(" ".join(given.get(a, "") for a in ("class", "id", "role")).lower()) if given else []
+        names = [word.lower() + ("-" if joined is not None else "") for word, joined in NAME.findall(" ".join(given.get(a, "") for a in ("class", "id", "role")))] if given else []
         above = self.open[-1]
         label = {"text": 1, "rest": 0}.get(given.get("data-label"), self.nodes[above].label)
         self.nodes.append(Node(tag, above, [f"<{tag}>", *sorted(set(names))], label))
         self.open.append(len(self.nodes) - 1)
+        self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
-        for place in range(len(self.open) - 1, 0, -1):
+        for place in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             if self.nodes[self.open[place]].tag == tag:
                 self.close_down_to(place)
                 return
@@ -124,48 +138,91 @@ class PageTree:
     def read(self, text: str) -> None:
         if text:
             self.text.append(text)
-            node = self.nodes[self.open[-1]]
-            node.chars += len(text)
+            node, size = self.nodes[self.open[-1]], len(text) if text.strip() else 0
+            node.chars += size
+            node.ends += len(SENTENCE_END.findall(text))
             if self.links:
-                node.linked += len(text)
+                node.linked += size
 
 
 def evidence(node: Node) -> list[str]:
-    """What is known of a node by itself: its tag and names, and whether its own text is mostly links."""
-    return node.marks + (["all links"] if node.chars and node.linked > node.chars / 2 else [])
-
-
-# Names that web pages give to what isn't part of their article, by kind.
+    """What is known of an element by itself: its tag, its names, and what kind of text is in it."""
+    if not node.chars:
+        kind = "no text"
+    elif node.linked > node.chars / 2:
+        kind = "links"
+    elif node.ends and node.chars >= 40:
+        kind = "prose"
+    else:
+        kind = "a few words"
+    return [*node.marks, kind]
+
+
+# Names that web pages give to what isn't part of their article, by the usual element.
 REST_NAMES = {
     "nav": "nav navbar menu breadcrumb breadcrumbs navigation pagination toc",
     "header": "header masthead banner topbar branding",
     "footer": "footer copyright colophon legal",
     "aside": "sidebar aside related widget recommended trending popular complementary",
-    "div": "ad ads advert advertisement sponsored sponsor promo cookie consent notice alert popup modal overlay newsletter subscribe share social login",
+    "div": "ad ads advert advertisement sponsored sponsor promo cookie cookies consent notice alert popup modal overlay newsletter subscribe share sharing social login",
     "form": "form search signup contact",
     "section": "comments comment replies respond discussion disqus responses",
 }
-TEXT_NAMES = "article content post entry main story body text"
+# Of these, names that also begin the name of an ordinary part of an article, such as legal-history.
+SUBJECTS = "legal trending popular recommended notice alert social contact search discussion".split()
+TEXT_NAMES = "article content post entry main story body text page prose".split()
+# Names that say nothing, as style sheets and builders of pages give them.
+OTHER_NAMES = "css wrap wrapper container inner row col grid box block section item left center x y module component history life".split()
+
+LONG, SHORT = "A sentence of the text, which says something. And another one follows it.", "A few words"
 
 
-def labelled_pages() -> Iterator[str]:
-    """Pages whose elements are labelled as article text or the rest, in ``data-label``.
+def labelled_pages(count: int = 500, seed: int = 1) -> Iterator[str]:
+    """Composed pages whose elements are labelled as article text or the rest, in ``data-label``.
 
-    Each kind of surrounding matter appears beside and inside the article, both
-    with and without a name, as ``div`` and as its own element.
+    Articles lie in the body itself, in any containers, named or not, or in tables.
+    The rest comes before, after and within them, under its usual names and elements,
+    or without any name as bare links.
     """
-    prose = "<h1>A heading</h1><p>A paragraph of the article.</p><ul><li>An item.</li></ul><blockquote><p>Words of someone.</p></blockquote><table><tr><td>1</td></tr></table><section><h2>More</h2><p>More text.</p></section><figure><figcaption>A picture.</figcaption></figure><pre>code</pre>"
-    for usual, names in REST_NAMES.items():
-        for name in ["", *names.split()]:
-            for tag in {usual, "div"} if name else {usual} - {"div", "section"}:
-                rest = f'<{tag} class="{name}" data-label="rest"><ul><li><a href="/">Elsewhere</a></li></ul><div>More.</div>{prose}</{tag}>'
-                for i, text in enumerate(TEXT_NAMES.split()):
-                    inside = rest if i % 2 else ""
-                    around = ("article", "main", "div")[i % 3]
-                    named = f' class="{text}"' if around == "div" or i % 4 == 0 else ""
-                    yield f'<html data-label="rest"><body>{rest}<{around}{named} data-label="text">{prose}{inside}<p>The end.</p></{around}></body></html>'
-    for _ in range(40):  # plain pages without any container
-        yield '<html data-label="text"><body><h1>Title</h1><p>Text.</p><div><p>Text.</p></div></body></html>'
+    r = Random(seed)
+    links = '<ul><li><a href="/">Elsewhere</a></li><li><a href="/">And here</a></li></ul>'
+
+    def attribute(names: list[str]) -> str:
+        return f' {r.choice(["class", "class", "id"])}="{" ".join(names)}"' if names else ""
+
+    def block(depth: int = 0) -> str:
+        kind = r.randrange(14)
+        if kind < 5:
+            return f"<p>{LONG}</p>"
+        if kind == 5 and depth < 2:
+            return f"<{(tag := r.choice(['div', 'section', 'blockquote', 'header', 'details']))}>{''.join(block(depth + 1) for _ in range(r.randint(1, 3)))}</{tag}>"
+        subject = f' class="{r.choice(SUBJECTS)}-{r.choice(OTHER_NAMES)}"' if r.random() < 0.5 else ""
+        return [
+            f"<div>{LONG}</div>", f"<p>{SHORT}</p>", f"<ul><li>{SHORT}</li><li>{LONG}</li></ul>", f"<h2>{SHORT}</h2>", f"<pre>{SHORT}</pre>",
+            f"<table><tr><th>{SHORT}</th><td>1</td></tr></table>", f"<figure><img><figcaption>{SHORT}</figcaption></figure>",
+            f'<p><a href="/">{SHORT}</a></p>', f"<div{subject}><h3>{SHORT}</h3><p>{LONG}</p></div>",
+        ][kind - 5]
+
+    def rest() -> str:
+        usual = r.choice(list(REST_NAMES))
+        name, tag = r.choice(REST_NAMES[usual].split()), r.choice([usual, "div"])
+        if r.random() < 0.15:
+            return f'<{(tag := r.choice(["div", "ul"]))} data-label="rest"><li><a href="/">{SHORT}</a></li><li><a href="/">{SHORT}</a></li></{tag}>'
+        names = [r.choice([name, name, f"{r.choice(OTHER_NAMES)}-{name}", f"{name}-{r.choice(OTHER_NAMES)}"])] if tag == "div" or r.random() < 0.5 else []
+        inside = [links, f"<p>{LONG}</p>", SHORT, LONG, f"<div><h3>{SHORT}</h3><p>{LONG}</p></div>", f"<div>{SHORT}</div>{links}"]
+        return f'<{tag}{attribute(names)} data-label="rest">{"".join(r.sample(inside, r.randint(1, 3)))}</{tag}>'
+
+    for _ in range(count):
+        title = r.choice([f"<h1>{SHORT}</h1>", f"<header><h1>{SHORT}</h1><p>{SHORT}</p></header>"])
+        parts = [title] + [rest() if r.random() < 0.1 else block() for _ in range(r.randint(2, 8))]
+        page = "".join(parts)
+        for _ in range(r.choice([0, 1, 1, 2, 3, 5])):
+            names = r.choice([[], [r.choice(TEXT_NAMES)], [r.choice(OTHER_NAMES)], [f"{r.choice(OTHER_NAMES)}-{r.choice(TEXT_NAMES)}"]])
+            beside = rest() if r.random() < 0.2 else ""
+            tag = r.choice(["div", "div", "div", "article", "main", "section", "td"])
+            page = f"<{tag}{attribute(names)}>{page}</{tag}>" if tag != "td" else f"<table><tr><td>{page}</td></tr></table>"
+            page += beside
+        yield f'<html data-label="text"><body>{"".join(rest() for _ in range(r.randint(0, 3)))}{page}{"".join(rest() for _ in range(r.randint(0, 3)))}</body></html>'
 
 
 class ContentModel:
@@ -173,7 +230,8 @@ class ContentModel:
 
     A parent in state ``a`` and a child in state ``b`` are joined by the potential
     P(b | a) times P(clue | a, b) for each of the child's clues, all counted over
-    :func:`labelled_pages`. A clue never seen there says nothing.
+    :func:`labelled_pages`. A clue never seen there says nothing. The page as a whole
+    counts as text, so what nothing speaks against is kept.
     """
 
     def __init__(self) -> None:
@@ -209,7 +267,7 @@ class ContentModel:
             above = below[nodes[i].parent]
             a0, a1 = above[0] * up[i][0], above[1] * up[i][1]
             above[0], above[1] = a0 / (a0 + a1), a1 / (a0 + a1)
-        belief = [(below[0][0] / 2, below[0][1] / 2)] + [(0.0, 0.0)] * (len(nodes) - 1)
+        belief = [(0.0, 1.0)] + [(0.0, 0.0)] * (len(nodes) - 1)
         for i in range(1, len(nodes)):
             (p00, p01, p10, p11), above = edges[i], belief[nodes[i].parent]
             r0, r1 = above[0] / max(up[i][0], 1e-200), above[1] / max(up[i][1], 1e-200)

@@ -17,6 +17,9 @@ LENGTHS = (1, 2, 3, 4)
 SPACE_BITS = 13
 SPACE = 1 << SPACE_BITS
 
+# Texts are judged in even windows of up to so many bytes, which no text's length can fill with n-grams.
+WINDOW = 4096
+
 LETTER = regex.compile(r"\p{L}")
 
 UNKNOWN = "und"
@@ -39,6 +42,15 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets of the windows of all texts, each text's first window)."""
+    counts = np.maximum(1, -(-np.diff(offsets) // WINDOW))
+    first = np.append(0, np.cumsum(counts))
+    within = np.arange(first[-1]) - np.repeat(first[:-1], counts)
+    starts = np.repeat(offsets[:-1], counts) + within * np.repeat(np.diff(offsets), counts) // np.repeat(counts, counts)
+    return np.append(starts, offsets[-1]), first
+
+
 def normalised(found: np.ndarray) -> np.ndarray:
     """Each length's n-grams scaled to length one, so that a dot product is the blended kernel."""
     x = found.astype(np.float32)
@@ -70,12 +82,14 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
 
     Languages are learned from the text and lang of at most ``sample`` rows where
     ``learn`` holds and lang is not null, taken in turn from every language;
-    ``landmarks`` of them carry the kernel. Every whole text is then scored
-    by its text alone, many at a time as one matrix product. ``score``, from 0
-    to 1, is how clearly the language is told from the rest.
+    ``landmarks`` of them carry the kernel. Of a long text, the window in its
+    middle is learned from. Every whole text is then scored by its text alone, as
+    the mean over its windows, many of which make one matrix product. ``score``,
+    from 0 to 1, is how clearly the language is told from the rest.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every
-    text if there is nothing to learn from. Repeated rows are judged each.
+    text if there is nothing to learn from. Repeated rows are judged each. An empty
+    table gives no rows; other columns are ignored.
     """
     lettered = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Ranked in slices first, so that no task ranks all ids of a common language.
@@ -88,7 +102,10 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch, "text", 500_000):
-                bits = np.packbits(presence(data, offsets).reshape(end - row, -1), axis=1)
+                cuts, first = windows(offsets)
+                middle = (first[:-1] + first[1:] - 1) // 2
+                found = np.concatenate([presence(data[cuts[m] : cuts[m + 1]], cuts[m : m + 2] - cuts[m]) for m in middle])
+                bits = np.packbits(found.reshape(end - row, -1), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array([b.tobytes() for b in bits], pa.binary())], ["lang", "bits"])
 
     rows = sorted((r.lang, bytes(r.bits)) for r in chosen.select("lang", "text").mapInArrow(packed, "lang string, bits binary").collect())
@@ -104,13 +121,16 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
         texts = rows.column(rows.schema.get_field_index("text"))
         lettered = [bool(t.is_valid and LETTER.search(t.as_py())) for t in texts]
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        for i in range(0, len(texts) if names else 0, 64):
-            part = offsets[i : i + 65]
-            margins = normalised(presence(data[part[0] : part[-1]], part - part[0])) @ weights
-            for k, best in enumerate(margins.argmax(axis=1), i):
+        if names:
+            cuts, first = windows(offsets)
+            margins = np.concatenate(
+                [normalised(presence(data[part[0] : part[-1]], part - part[0])) @ weights for i in range(0, first[-1], 64) for part in [cuts[i : i + 65]]]
+            )
+            means = np.add.reduceat(margins, first[:-1], axis=0) / np.diff(first)[:, None]
+            for k, best in enumerate(means.argmax(axis=1)):
                 if lettered[k]:
                     langs[k] = names[best]
-                    scores[k] = min(1.0, max(0.0, (1 + float(margins[k - i, best])) / 2))
+                    scores[k] = min(1.0, max(0.0, (1 + float(means[k, best])) / 2))
         return [langs, scores]
 
     return with_text_columns(docs, keep, "lang_pred string, score double", score, 1_000_000)
