@@ -12,7 +12,9 @@ The steps, each over all documents:
    with equal sets are one *text* from here on, so copies cost nothing more.
 2. ``shared_shingles``: the number of texts that hold each shingle. Shingles travel
    packed by hash range, eight bytes each, and only those held by more than one
-   text come back.
+   text come back. The few most common ones, known from the first step, stay out of
+   this: they are last in the order, and ``common_rows`` adds them to the
+   texts that have too few others to fill their prefix.
 3. ``prefixes`` ranks each text's shingles by that count and keeps its prefix.
 4. ``candidate_groups``: texts whose prefixes meet, directly or through others.
 5. ``links``: within such a group, :func:`similar_pairs` finds the true links.
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,12 @@ from logweave.operators.graph import connected_components
 # Shingles that one task counts, and texts that one task compares, at a time.
 RANGE_SHINGLES, BLOCK_TEXTS = 2_000_000, 2_000
 
+# A shingle is common if it makes up this share of all; so there are at most twice its inverse of them.
+COMMON_SHARE = 2e-5
+
+# Stands for the number of texts that hold a common shingle.
+MANY = 1 << 62
+
 # Ranges of the rare-first order in which the suffix filter counts shingles.
 SUFFIX_RANGES = 16
 
@@ -70,22 +79,66 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def profiles(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, n_shingles, text_key) per document."""
+    """(doc_id, n_shingles, text_key, common) per document; some rows list shingles that are common nearby, with their uses."""
+    common_type = pa.list_(pa.struct([("shingle", pa.int64()), ("uses", pa.int64())]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch, "text"):
                 sets = shingle_sets(data, offsets, n)
+                found, uses = np.unique(np.concatenate(sets), return_counts=True)
+                often = uses >= max(2, COMMON_SHARE * uses.sum() / 2)
+                common = [{"shingle": int(s), "uses": int(u)} for s, u in zip(found[often].view(np.int64), uses[often])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[row:end], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64())],
-                    ["doc_id", "n_shingles", "text_key"],
+                    [
+                        batch.column(0)[row:end], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64()),
+                        pa.array([common] + [None] * (end - row - 1), common_type),
+                    ],
+                    ["doc_id", "n_shingles", "text_key", "common"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, text_key long")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, text_key long, common array<struct<shingle:long,uses:long>>")
+
+
+def common_shingles(every: DataFrame, total: int) -> np.ndarray:
+    """The common shingles of all :func:`profiles`, in order."""
+    found = every.select(F.inline("common")).groupBy("shingle").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= max(2, COMMON_SHARE * total / 2))
+    return np.sort(found.select("shingle").toArrow().column("shingle").to_numpy().view(np.uint64))
+
+
+def is_common(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(shingles), bool)
+    return common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+
+
+def prefix_length(size: int, percent: int) -> int:
+    """Shingles in the prefix of a text: so many that those left are fewer than any near copy shares."""
+    return size - -(-percent * size // 100) + 1
+
+
+def common_rows(docs: DataFrame, n: int, percent: int, common: Broadcast) -> DataFrame:
+    """Rows like those of :func:`shared_shingles` for the common shingles in the prefixes of texts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch, "text"):
+                rows = []
+                for shingles in shingle_sets(data, offsets, n):
+                    often = shingles[is_common(shingles, common.value)]
+                    room = prefix_length(len(shingles), percent) - (len(shingles) - len(often)) if len(often) else 0
+                    rows += [(set_hash(shingles), len(shingles), len(often), s, MANY) for s in often[: max(0, room)].view(np.int64).tolist()]
+                columns = zip(*rows) if rows else [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in SHARED.split(", ")])
+
+    return docs.select("text").mapInArrow(read, SHARED).distinct()
+
+
+SHARED = "text_key long, n_shingles long, n_common long, shingle long, texts long"
 
 
-def shared_shingles(docs: DataFrame, n: int, ranges: int) -> DataFrame:
-    """(text_key, n_shingles, shingle, texts) for every shingle that more than one text holds."""
+def shared_shingles(docs: DataFrame, n: int, ranges: int, common: Broadcast) -> DataFrame:
+    """(text_key, n_shingles, n_common, shingle, texts) for every shingle, except common ones, that more than one text holds."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,23 +147,24 @@ def shared_shingles(docs: DataFrame, n: int, ranges: int) -> DataFrame:
                 if not sets:
                     continue
                 keys, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], np.int64)
-                every = np.concatenate(list(sets.values()))
+                held = [s[~is_common(s, common.value)] for s in sets.values()]
+                often, every = sizes - [len(s) for s in held], np.concatenate(held)
                 at = (((every >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(at, kind="stable")
-                every, owner = every[order], np.repeat(np.arange(len(keys)), sizes)[order]
+                every, owner = every[order], np.repeat(np.arange(len(keys)), sizes - often)[order]
                 cuts = np.searchsorted(at[order], np.arange(ranges + 1))
                 rows = []
                 for r in np.flatnonzero(np.diff(cuts)):
                     here, counts = np.unique(owner[cuts[r] : cuts[r + 1]], return_counts=True)
-                    rows.append((r, keys[here].tobytes(), sizes[here].tobytes(), counts.astype(np.int64).tobytes(), every[cuts[r] : cuts[r + 1]].tobytes()))
+                    rows.append((r, keys[here].tobytes(), sizes[here].tobytes(), often[here].tobytes(), counts.astype(np.int64).tobytes(), every[cuts[r] : cuts[r + 1]].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)], ["part", "keys", "sizes", "counts", "shingles"]
+                    [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, [pa.int32()] + [pa.binary()] * 5)], ["part", "keys", "sizes", "often", "counts", "shingles"]
                 )
 
     def count(table: pa.Table) -> pa.Table:
-        keys, sizes, counts, shingles = (
+        keys, sizes, often, counts, shingles = (
             np.frombuffer(b"".join(x.as_py() for x in table.column(c)), np.uint64 if c == "shingles" else np.int64)
-            for c in ("keys", "sizes", "counts", "shingles")
+            for c in ("keys", "sizes", "often", "counts", "shingles")
         )
         owner = np.repeat(np.arange(len(keys)), counts)
         order = np.argsort(shingles)
@@ -128,11 +182,11 @@ def shared_shingles(docs: DataFrame, n: int, ranges: int) -> DataFrame:
         texts = texts[place]
         keep = texts > 1
         return pa.table(
-            {"text_key": keys[owner[keep]], "n_shingles": sizes[owner[keep]], "shingle": shingles[keep].view(np.int64), "texts": texts[keep].astype(np.int64)}
+            {"text_key": keys[owner[keep]], "n_shingles": sizes[owner[keep]], "n_common": often[owner[keep]], "shingle": shingles[keep].view(np.int64), "texts": texts[keep].astype(np.int64)}
         )
 
-    dealt = docs.select("text").mapInArrow(deal, "part int, keys binary, sizes binary, counts binary, shingles binary")
-    return dealt.groupBy("part").applyInArrow(count, "text_key long, n_shingles long, shingle long, texts long")
+    dealt = docs.select("text").mapInArrow(deal, "part int, keys binary, sizes binary, often binary, counts binary, shingles binary")
+    return dealt.groupBy("part").applyInArrow(count, SHARED)
 
 
 def least_overlap(size: Column, percent: int) -> Column:
@@ -147,7 +201,7 @@ def prefixes(shared: DataFrame, percent: int) -> DataFrame:
     the prefix; no other text can meet them there.
     """
     text = Window.partitionBy("text_key")
-    ranked = shared.withColumn("_shared", F.count(F.lit(1)).over(text)).withColumn(
+    ranked = shared.withColumn("_shared", F.count(F.when(F.col("texts") < MANY, True)).over(text) + F.col("n_common")).withColumn(
         "_rank", F.row_number().over(text.orderBy("texts", "shingle"))
     )
     length = F.col("n_shingles") - least_overlap(F.col("n_shingles"), percent) + 1
@@ -194,7 +248,7 @@ def similar_pairs(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> I
     own = np.array([np.searchsorted(o, common) for o in ordered])
     for x in np.lexsort((np.arange(len(sets)), own)):
         size = int(sizes[x])
-        prefix = ordered[x][: size - -(-percent * size // 100) + 1]
+        prefix = ordered[x][: prefix_length(size, percent)]
         met, bound = [], []
         for i in range(int(own[x]), len(prefix)):
             texts, places = postings[int(prefix[i])]
@@ -277,12 +331,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     every = materialized(profiles(docs, n))
     total = every.agg(F.sum("n_shingles")).first()[0] or 0
     texts = every.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc"))
-    prefix = materialized(prefixes(shared_shingles(docs, n, 1 + total // RANGE_SHINGLES), percent))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(every, total))
+    shared = shared_shingles(docs, n, 1 + total // RANGE_SHINGLES, common)
+    if len(common.value):
+        shared = shared.unionByName(common_rows(docs, n, percent, common))
+    prefix = materialized(prefixes(shared, percent))
     joined = connected_components(links(docs, texts, materialized(candidate_groups(prefix, percent)), n, percent))
     named = texts.join(joined, texts.doc == joined.node, "left").select(
         F.col("text_key").alias("_key"), F.coalesce("component", "doc").alias("_component")
     )
     alone = F.col("n_shingles") == 0
-    return every.join(named, (F.col("text_key") == F.col("_key")) & ~alone, "left").select(
+    return every.drop("common").join(named, (F.col("text_key") == F.col("_key")) & ~alone, "left").select(
         "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("_component")).alias("component_id")
     )

@@ -88,6 +88,9 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch):
     wanted = brute_groups(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert got == wanted
+    monkeypatch.setattr("logweave.llm.near_duplicates.COMMON_SHARE", 2.0)  # no common shingles
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == wanted
+    monkeypatch.setattr("logweave.llm.near_duplicates.COMMON_SHARE", 0.0)  # every shingle with a second use is one
     monkeypatch.setattr("logweave.llm.near_duplicates.BLOCK_TEXTS", 3)  # cut every group into blocks
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == wanted
     assert near_duplicate_groups(docs.limit(0)).count() == 0

@@ -1,4 +1,5 @@
 import os
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from logweave.llm.html_text import extract_text, main_text
 from logweave.llm.language import identify_languages
 from logweave.llm.merkle import build_tree, changed_paragraphs, compare_edits, likeness
 from logweave.llm.packing import pack_documents, word_tokens
-from logweave.llm.quality import context_sums, learn_vectors, score_quality
+from logweave.llm.quality import DIMENSIONS, add_contexts, index_vectors, learn_vectors, score_quality
 
 # Made-up texts with the faults that real ones have.
 ODD = [None, "", " ", "One.", "a  b\n\nc \t d ", "Zoë's naïve “test” 北京 123　x", "<|endoftext|> x", "\n\n", "x" * 5000, "w1 w2, w3!\n" * 900]
@@ -109,14 +110,43 @@ def test_word_vectors_are_the_same_for_any_split(spark, monkeypatch):
     docs = spark.createDataFrame([(f"a{i % 7} b{i % 5} c{i} a{i % 3}, d",) for i in range(200)] + [(None,), ("",)], "text string")
     words, vectors = learn_vectors(docs.coalesce(1))
     assert len(words) == 7 + 5 + 2  # with the comma and d; every c is in one text alone
-    monkeypatch.setattr("logweave.llm.quality.TASK_WORDS", 5)
-    monkeypatch.setattr("logweave.llm.quality.RANGE_BYTES", 300)
+    for name, value in {"TASK_WORDS": 5, "PART_WORDS": 4, "READ_BYTES": 200}.items():
+        monkeypatch.setattr(f"logweave.llm.quality.{name}", value)
     again = learn_vectors(docs.repartition(5))
     assert (again[0] == words).all() and (again[1] == vectors).all()
-    places = np.random.default_rng(6).integers(0, 9, 100).astype(np.uint64), np.array([0, 30, 31, 31, 100]), np.arange(100)
-    whole = context_sums(*places)
-    monkeypatch.setattr("logweave.llm.quality.PLACES", 7)
-    assert all((a == b).all() for a, b in zip(whole, context_sums(*places)))
+
+
+def test_context_sums_equal_a_plain_count(monkeypatch):
+    rng = np.random.default_rng(6)
+    words, first = rng.integers(0, 9, 100).astype(np.uint64), np.array([0, 30, 31, 31, 100])
+    rows, vectors = np.where(words < 8, words, 99).astype(int), index_vectors(words)
+    rows[rows == 99] = -1
+    wanted = np.zeros((8, DIMENSIONS), np.int64)
+    for begin, end in zip(first, first[1:]):
+        for i in range(begin, end):
+            for j in range(max(begin, i - 2), min(end, i + 3)):
+                if i != j and rows[i] >= 0:
+                    wanted[rows[i]] += vectors[j]
+    for places in (7, 1000):
+        monkeypatch.setattr("logweave.llm.quality.PLACES", places)
+        sums = np.zeros_like(wanted)
+        add_contexts(words, first, rows, sums)
+        assert (sums == wanted).all()
+
+
+def test_long_texts_keep_their_language(spark):
+    words = {"en": "the house and that thing with", "de": "das haus und der schön mit", "fr": "la maison et les été avec"}
+    rng = np.random.default_rng(8)
+
+    def text(lang, n):
+        return " ".join(f"{words[lang].split()[i]}{chr(97 + k)}" if k < 3 else words[lang].split()[i] for i, k in zip(rng.integers(0, 6, n), rng.integers(0, 9, n)))
+
+    rows = [(i * 3 + k, text(lang, 30), lang) for i in range(60) for k, lang in enumerate(words)] + [(1000 + k, text(lang, 300_000), lang) for k, lang in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in identify_languages(docs, F.col("doc_id") < 1000, keep=("doc_id", "lang"), landmarks=40).collect()}
+    assert all(r.lang_pred == r.lang for r in found.values())
+    for k in range(3):
+        assert abs(found[1000 + k].score - np.mean([found[i * 3 + k].score for i in range(60)])) < 0.15
 
 
 # A made-up page with most of what surrounds an article.
@@ -137,6 +167,38 @@ def test_formulas_and_fallback_text_are_read():
     assert main_text(html) == "Title\nSo x2=4 holds.\nA chart of x.\nThe end."
 
 
+# Made-up article and ways to lay it out that none of the pages learned from have.
+TITLE, TEXT = "<h1>Title here</h1>", "<p>First paragraph of text, with a point. It goes on.</p><p>Second one. It ends.</p>"
+MENU, FOOT = "<nav><ul><li><a href=/>Home</a><li><a href=/b>About</a></ul></nav>", "<footer>&copy; Site. All rights.</footer>"
+LAYOUTS = {
+    "in the body": "{}", "plain div": "<div>{}</div>", "unknown class": '<div class="css-1x">{}</div>', "content": '<div class="content">{}</div>',
+    "id": '<div id="content">{}</div>', "article with div": "<article><div>{}</div></article>", "nested": "<article>" + "<div>" * 5 + "{}" + "</div>" * 5 + "</article>",
+    "table": "<table width=100%><tr><td>" + MENU + "</td><td>{}</td></tr></table>", "subject in a name": '<div class="legal-history">{}</div>',
+    "comments": '<div>{}</div><div class="comments"><h3>3 comments</h3><div><b>Bob</b><p>I like this text a lot. Really nice.</p></div></div>',
+    "list of comments": '<main>{}</main><ol class="comment-list"><li><p>I like this text a lot. Really nice.</p></li></ol>',
+    "sidebar": '<div id="page"><div id="main-content">{}</div><div id="sidebar-left"><p>I write this blog. It is nice to write.</p></div></div>',
+    "advert": '<div class="x">{}<div class="ad-slot">Buy now. Cheap things for you today.</div></div>',
+    "form": "<section>{}</section><form><p>Sign up to our letter. It is free of charge.</p><input></form>",
+    "names in one word": '<div class="articleBody">{}</div><div class="siteFooter"><p>Some words on the owner. All rights reserved.</p></div>',
+    "notice": '<div class="cookie-banner"><p>We use cookies. Please accept them all now.</p></div>{}',
+}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_article_is_found_in_any_layout(name):
+    wanted = "Title here\nFirst paragraph of text, with a point. It goes on.\nSecond one. It ends."
+    for title in (TITLE, f"<header>{TITLE}</header>"):
+        page = LAYOUTS[name].format(title + TEXT)
+        assert main_text(page) == main_text(f"<html><body>{MENU}{page}{FOOT}</body></html>") == wanted
+
+
+@pytest.mark.parametrize("tags", ["<button>", "<div>", "<li>", "<td><p>", "<div></p>", "<script", "<!--"])
+def test_broken_pages_take_time_in_proportion(tags):
+    begin = time.perf_counter()
+    main_text(tags * 40_000)
+    assert time.perf_counter() - begin < 5
+
+
 def test_empty_tables_give_no_rows(odd):
     none = odd.limit(0)
     assert pack_documents(none).count() == compare_edits(none).count() == identify_languages(none, F.lit(True)).count() == 0
