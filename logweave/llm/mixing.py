@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.numbering import bucket_count, materialized, running_total
+from logweave.llm.numbering import bucket_count, running_total
+from logweave.session import materialized
 
 # A word and the white space before it.
 WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"

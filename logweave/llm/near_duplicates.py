@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.joins import bounded_broadcast
 from logweave.llm.arrow_text import lower_ascii, mixed, text_slices, words
-from logweave.llm.numbering import materialized
+from logweave.session import materialized
 from logweave.operators.graph import connected_components
 
 # Shingles that one task counts, and texts that one task compares, at a time.

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.session import shared_dir
-
 
 def bucket_count(rows: int) -> int:
     """The square root of the rows, so that buckets and bucket sizes grow together."""
@@ -42,10 +40,3 @@ def running_total(df: DataFrame, group: str, value: str, order: list[str], bucke
         .withColumn(name, (F.col("_within") + F.col("_offset")).cast("long"))
         .drop("_h", "_bucket", "_within", "_offset")
     )
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's shared folder, with fresh column identities."""
-    shared_dir(df.sparkSession)
-    saved = df.checkpoint()
-    return saved.select(*[F.col(c).alias(c) for c in saved.columns])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.mixing import word_count
-from logweave.llm.numbering import bucket_count, materialized, running_total
+from logweave.llm.numbering import bucket_count, running_total
+from logweave.session import materialized
 
 # Small groups are packed in this many bundles; so many groups at most are
 # large enough to be packed on their own, for each of the three measures.

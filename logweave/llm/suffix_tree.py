@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.arrow_text import lower_ascii, mixed, text_slices, words
-from logweave.session import shared_dir
+from logweave.session import FREE_SHUFFLES, settings, shared_dir
 
 # Bytes of text to a partition of blocks, and words whose runs one task adds up.
 PARTITION_BYTES, RANGE_WORDS = 24_000_000, 3_000_000
@@ -65,22 +65,10 @@ def unpacked_numbers(data: bytes) -> np.ndarray:
 
 def dealt_by_block(rows: DataFrame, partitions: int) -> DataFrame:
     """``rows`` stored in partitions by block, so that later steps bring them together without moving them again."""
-    spark = rows.sparkSession
-    shared_dir(spark)
-    settings = {
-        # A plan that may still change when it runs doesn't say how its result is dealt.
-        "spark.sql.adaptive.enabled": "false",
-        # What was moved to make the stored rows takes no disk once they are stored.
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    }
-    before = {key: spark.conf.get(key, "false") for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+    shared_dir(rows.sparkSession)
+    # A plan that may still change when it runs doesn't say how its result is dealt.
+    with settings(rows.sparkSession, FREE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
         return rows.repartition(partitions, "block").checkpoint()
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
 
 
 BLOCK = "block long, docs array<long>, learn array<boolean>, sizes array<long>, vocabulary binary, words binary, learned long, total long"

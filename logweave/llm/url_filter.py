@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.numbering import materialized
+from logweave.session import materialized
 
 # Characters that the models tell apart: digits count as one, and what is not listed as another.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_?=&%:#"
