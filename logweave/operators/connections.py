@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from logweave.functions.joins import bounded_broadcast
 from logweave.functions.payload import trace_hash
 from logweave.functions.tokens import distinct_tokens
-from logweave.operators.graph import materialized, station_clusters
+from logweave.operators.graph import station_clusters
 from logweave.operators.metromap import cluster_edges
+from logweave.session import materialized
 
 
 def _meetings(last: DataFrame, before: DataFrame, wanted: DataFrame, step: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.pairs import pairs_within_groups
 from logweave.functions.sequence import running_sum
-from logweave.session import shared_dir
+from logweave.session import materialized
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -31,23 +31,6 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return _both_ways(edges).select("node").distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder, read back with fresh column identities.
-
-    A checkpoint keeps the column identities of the plan it came from; giving
-    each column a new alias lets later rounds join checkpoints of related
-    plans without the analyser confusing their columns.
-    """
-    shared_dir(df.sparkSession)
-    saved = df.checkpoint()
-    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder, for inputs that several passes reuse."""
-    return _checkpoint(df)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node, itself included.
 
@@ -61,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct()
-    current = _checkpoint(oriented)
+    current = materialized(oriented)
     while True:
         both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
@@ -71,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
             .distinct()
         )
-        large = _checkpoint(large)
+        large = materialized(large)
         low_small = large.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
         members = large.select("src", F.col("dst").alias("_v")).unionByName(
             large.select("src", F.col("src").alias("_v")).distinct()
@@ -82,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("_v").alias("src"), F.col("_m").alias("dst"))
             .distinct()
         )
-        small = _checkpoint(small)
+        small = materialized(small)
         unchanged = small.count() == current.count() and small.subtract(current).limit(1).count() == 0
         current = small
         if unchanged:
@@ -111,39 +94,20 @@ def station_clusters(edges: DataFrame) -> DataFrame:
 def station_hops(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     """(trace_id, cluster_id, hops): breadth-first distance from the cluster's named station.
 
-    Distances are relaxed in rounds (a node's distance becomes one more than
-    its nearest neighbour's) until no distance changes; round ``k`` settles
-    every node ``k`` hops from its root.
+    Each round goes one hop on from the stations that the last one reached. Their
+    neighbours lie at most one hop nearer, so only two rounds are looked at to
+    tell which are new.
     """
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
-    dist = _checkpoint(
-        clusters.select(
-            F.col("trace_id").alias("node"),
-            F.when(F.col("trace_id") == F.col("cluster_id"), F.lit(0)).alias("hops"),
-        )
-    )
-    while True:
-        offered = adj.join(
-            dist.where(F.col("hops").isNotNull()).select(F.col("node").alias("nbr"), (F.col("hops") + 1).alias("_d")),
-            "nbr",
-        ).groupBy("node").agg(F.min("_d").alias("_d"))
-        relaxed = _checkpoint(
-            dist.join(offered, "node", "left").select(
-                "node",
-                F.when(F.col("hops").isNull(), F.col("_d"))
-                .otherwise(F.least("hops", F.coalesce("_d", "hops")))
-                .alias("hops"),
-            )
-        )
-        changed = relaxed.join(dist.withColumnRenamed("hops", "_old"), "node").where(
-            ~F.col("hops").eqNullSafe(F.col("_old"))
-        ).limit(1).count()
-        dist = relaxed
-        if changed == 0:
-            break
-    return clusters.join(dist.withColumnRenamed("node", "trace_id"), "trace_id").select(
-        "trace_id", "cluster_id", F.col("hops").cast("int").alias("hops")
-    )
+    adj = materialized(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    last = materialized(clusters.where(F.col("trace_id") == F.col("cluster_id")).select("trace_id", "cluster_id", F.lit(0).alias("hops")))
+    found, before = last, last
+    while last.limit(1).count():
+        near = last.select(F.col("trace_id").alias("node"), "cluster_id").join(adj, "node").select(F.col("nbr").alias("trace_id"), "cluster_id").distinct()
+        seen = last.select("trace_id").unionByName(before.select("trace_id"))
+        hops = last.first()["hops"] + 1
+        before, last = last, materialized(near.join(seen, "trace_id", "left_anti").withColumn("hops", F.lit(hops)))
+        found = found.unionByName(last)
+    return found
 
 
 def station_triangles(edges: DataFrame) -> DataFrame:
@@ -175,9 +139,9 @@ def station_triangles(edges: DataFrame) -> DataFrame:
 
 def station_centrality(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """(trace_id, degree_centrality, pagerank) after ``iterations`` synchronous rounds."""
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")))
+    adj = materialized(_both_ways(edges.select("src", "dst")))
     deg = adj.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    deg = _checkpoint(deg)
+    deg = materialized(deg)
     n = deg.count()
     if n == 0:
         return edges.sparkSession.createDataFrame([], "trace_id string, degree_centrality double, pagerank double")
@@ -189,7 +153,7 @@ def station_centrality(edges: DataFrame, iterations: int = 10, damping: float =
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("pr")
         )
         if i % 3 == 2:
-            ranks = _checkpoint(ranks)
+            ranks = materialized(ranks)
     out = deg.join(ranks, "node")
     return out.select(
         F.col("node").alias("trace_id"),
@@ -204,7 +168,7 @@ def station_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
     Each round a node takes the label most common among its neighbours and
     itself (one vote each, previous round's labels); ties go to the smallest.
     """
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    adj = materialized(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
     labels = adj.select("node").distinct().withColumn("label", F.col("node"))
     for i in range(iterations):
         votes = adj.join(labels.select(F.col("node").alias("nbr"), "label"), "nbr").select("node", "label")
@@ -213,7 +177,7 @@ def station_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
         labels = tallied.groupBy("node").agg(F.min(F.struct(-F.col("_v"), F.col("label"))).alias("_b")).select(
             "node", F.col("_b.label").alias("label")
         )
-        labels = _checkpoint(labels)
+        labels = materialized(labels)
     return labels.select(F.col("node").alias("trace_id"), F.col("label").alias("community_id"))
 
 
@@ -238,8 +202,8 @@ def station_kcore(edges: DataFrame) -> DataFrame:
     the h-index is computed by aggregation over distinct neighbour values, so
     a hub's neighbours are never gathered into one list.
     """
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
-    est = _checkpoint(adj.groupBy("node").agg(F.count(F.lit(1)).alias("core")))
+    adj = materialized(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    est = materialized(adj.groupBy("node").agg(F.count(F.lit(1)).alias("core")))
     while True:
         seen = adj.join(est.select(F.col("node").alias("nbr"), F.col("core").alias("_e")), "nbr")
         per_value = seen.groupBy("node", "_e").agg(F.count(F.lit(1)).alias("_c"))
@@ -250,7 +214,7 @@ def station_kcore(edges: DataFrame) -> DataFrame:
             ),
         )
         h = at_least.groupBy("node").agg(F.max(F.least("_e", "_ge")).alias("_h"))
-        new = _checkpoint(
+        new = materialized(
             est.join(h, "node", "left").select("node", F.least("core", F.coalesce("_h", F.lit(0))).alias("core"))
         )
         changed = new.join(est.withColumnRenamed("core", "_old"), "node").where(F.col("core") != F.col("_old")).limit(1).count()
@@ -302,9 +266,9 @@ def station_betweenness(edges: DataFrame) -> DataFrame:
     (source, node) pairs in the same component, spread over all tasks; every
     level is checkpointed.
     """
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    adj = materialized(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
     nodes = adj.select("node").distinct()
-    level = _checkpoint(
+    level = materialized(
         nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(1.0).alias("sigma"))
     )
     levels = [level]
@@ -315,7 +279,7 @@ def station_betweenness(edges: DataFrame) -> DataFrame:
         seen = level.select("s", "v")
         if previous is not None:
             seen = seen.unionByName(previous.select("s", "v"))
-        new = _checkpoint(counted.join(seen, ["s", "v"], "left_anti"))
+        new = materialized(counted.join(seen, ["s", "v"], "left_anti"))
         if new.limit(1).count() == 0:
             break
         previous, level = level, new
@@ -335,7 +299,7 @@ def station_betweenness(edges: DataFrame) -> DataFrame:
             scored = here.join(summed, ["s", "v"], "left").select(
                 "s", "v", "sigma", (F.col("sigma") * F.coalesce("_c", F.lit(0.0))).alias("delta")
             )
-        after = _checkpoint(scored)
+        after = materialized(scored)
         deltas.append(after.select("v", "delta"))
     if not deltas:
         return nodes.select(F.col("node").alias("trace_id"), F.lit(0.0).alias("betweenness"))
@@ -359,7 +323,7 @@ def _by_levels(tree: DataFrame, max_depth: int, init, combine) -> Iterator[DataF
         rows = init(tree.where(F.col("depth") == depth))
         if done is not None:
             rows = combine(rows, done)
-        done = _checkpoint(rows)
+        done = materialized(rows)
         yield done
 
 
@@ -373,11 +337,11 @@ def bridge_stations(edges: DataFrame, clusters: DataFrame, hops: DataFrame) -> D
     local rules and labelled with connected components. A node's removal
     leaves as many parts as there are blocks among its tree edges.
     """
-    adj = _checkpoint(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
+    adj = materialized(_both_ways(edges.select("src", "dst")).where(F.col("node") != F.col("nbr")).distinct())
     depth = hops.select(F.col("trace_id").alias("node"), F.col("hops").alias("depth"))
     up = adj.join(depth, "node").join(depth.select(F.col("node").alias("nbr"), F.col("depth").alias("_nd")), "nbr")
     parents = up.where(F.col("_nd") == F.col("depth") - 1).groupBy("node").agg(F.min("nbr").alias("parent"))
-    tree = _checkpoint(depth.join(parents, "node", "left"))
+    tree = materialized(depth.join(parents, "node", "left"))
     max_depth = tree.agg(F.max("depth")).first()[0] or 0
 
     # Subtree sizes, bottom-up.
@@ -391,21 +355,21 @@ def bridge_stations(edges: DataFrame, clusters: DataFrame, hops: DataFrame) -> D
         ).select("node", "parent", "depth", (F.col("nd") + F.coalesce("_sub", F.lit(0))).alias("nd")),
     ):
         sizes = level if sizes is None else sizes.unionByName(level)
-    sizes = _checkpoint(sizes)
+    sizes = materialized(sizes)
 
     # Preorder numbers, top-down: a child starts after its parent and its earlier siblings' subtrees.
-    numbered = _checkpoint(sizes.where(F.col("depth") == 0).select("node", "nd", F.lit(0).cast("long").alias("pre")))
+    numbered = materialized(sizes.where(F.col("depth") == 0).select("node", "nd", F.lit(0).cast("long").alias("pre")))
     frontier = numbered
     for d in range(1, max_depth + 1):
         kids = sizes.where(F.col("depth") == d).select("node", "parent", "nd")
         kids = running_sum(kids, "parent", ["node"], "nd", F.substring("node", 1, 3), "_through")
         kids = kids.join(frontier.select(F.col("node").alias("parent"), F.col("pre").alias("_ppre")), "parent")
-        level = _checkpoint(
+        level = materialized(
             kids.select("node", "nd", (F.col("_ppre") + 1 + F.col("_through") - F.col("nd")).alias("pre"))
         )
         numbered = numbered.unionByName(level)
         frontier = level
-    info = _checkpoint(sizes.select("node", "parent", "depth").join(numbered, "node"))
+    info = materialized(sizes.select("node", "parent", "depth").join(numbered, "node"))
 
     # Reach of each subtree through edges outside the tree.
     pre_of = info.select(F.col("node").alias("nbr"), F.col("pre").alias("_wpre"), F.col("parent").alias("_wparent"))
@@ -434,7 +398,7 @@ def bridge_stations(edges: DataFrame, clusters: DataFrame, hops: DataFrame) -> D
         ),
     ):
         reached = level if reached is None else reached.unionByName(level)
-    reached = _checkpoint(reached)
+    reached = materialized(reached)
 
     # Blocks: tree edges are named by their child node.
     unrelated = non_tree.where(
@@ -457,7 +421,7 @@ def bridge_stations(edges: DataFrame, clusters: DataFrame, hops: DataFrame) -> D
         blocks = tree_edges.join(labelled, "node", "left").select(
             "node", F.coalesce("component", "node").alias("block")
         )
-    blocks = _checkpoint(blocks)
+    blocks = materialized(blocks)
     as_child = blocks.select("node", "block")
     as_parent = blocks.join(tree_edges, "node").select(F.col("parent").alias("node"), "block")
     parts = as_child.unionByName(as_parent).groupBy("node").agg(F.count_distinct("block").alias("n_parts"))

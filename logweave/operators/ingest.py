@@ -25,6 +25,7 @@ from logweave.functions.payload import (
 )
 from logweave.functions.joins import bounded_broadcast
 from logweave.operators.tracing import incidence
+from logweave.session import materialized
 from logweave.sources.tables import LOG_COLUMNS
 
 ITEMS = "_items"
@@ -107,6 +108,7 @@ def trace_id_dictionary(raw: DataFrame) -> DataFrame:
 
 def hash_collisions(dictionary: DataFrame) -> DataFrame:
     """Trace ids reached by two or more distinct identifiers, which merge unrelated entities."""
+    dictionary = materialized(dictionary.select("trace_id", "identifier"))
     counted = dictionary.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n_identifiers"))
     shared = counted.where(F.col("n_identifiers") >= 2)
     lists = (
@@ -163,18 +165,21 @@ def untraced_spans(log: DataFrame) -> DataFrame:
     ).withColumn("share", F.col("n_untraced") / F.col("n_entries"))
 
 
+def _with_session(df: DataFrame) -> DataFrame:
+    """Add ``session_id`` and ``files`` from the payload's items; ``files`` is null where no session is named."""
+    files = identifiers_from_keys(distinct_item_keys(_items(), RULES[:-1]))
+    named = F.when(F.size(F.col(f"{ITEMS}.session_id")) > 0, F.array_distinct(files))
+    return df.withColumn("session_id", key_text(F.get(f"{ITEMS}.session_id", F.lit(0)))).withColumn("files", named)
+
+
 def session_files(raw: DataFrame) -> DataFrame:
     """Files named together with a session in one payload, per (session, file)."""
-    df = with_payload_items(raw)
-    session_key = F.col(f"{ITEMS}.session_id")[0]
-    files = identifiers_from_keys(distinct_item_keys(_items(), RULES[:-1]))
+    return _named_files(_with_session(with_payload_items(raw)))
+
+
+def _named_files(df: DataFrame) -> DataFrame:
     # Payloads without a session id name no files here; their rows explode to nothing.
-    with_session = F.when(F.size(F.col(f"{ITEMS}.session_id")) > 0, F.array_distinct(files))
-    named = df.select(
-        key_text(session_key).alias("session_id"),
-        "created_at",
-        F.explode(with_session).alias("identifier"),
-    )
+    named = df.select("session_id", "created_at", F.explode(F.array_compact("files")).alias("identifier"))
     return named.groupBy("session_id", "identifier").agg(
         F.count(F.lit(1)).alias("n_entries"), F.min("created_at").alias("first_seen")
     )
@@ -216,12 +221,13 @@ def duplicate_entries(raw: DataFrame) -> DataFrame:
 def entity_timeline(log: DataFrame, watch: DataFrame) -> DataFrame:
     """Incidence rows of chosen files or sessions, found by hashing their names.
 
-    The watch list is broadcast only after counting shows it is small.
+    The watch list is broadcast only after counting shows it is small. The rows
+    found are stored before they are counted and sorted, so payloads are parsed once.
     """
     watched = bounded_broadcast(
         watch.select("identifier", "kind", trace_hash(F.col("identifier")).alias("trace_id"))
     )
-    rows = incidence(log).join(watched.select("trace_id").distinct(), "trace_id", "left_semi")
+    rows = materialized(incidence(log).join(watched.select("trace_id").distinct(), "trace_id", "left_semi"))
     counts = rows.groupBy("trace_id").agg(F.count(F.lit(1)).alias("entry_count"))
     joined = rows.join(counts, "trace_id").join(watched, "trace_id")
     return joined.select(
@@ -243,13 +249,16 @@ def session_timeline(raw: DataFrame, digits: int = TRACE_ID_DIGITS) -> DataFrame
     The pairs meet the log through one shuffle join on the trace id, so a
     file named in a third of all entries is split by adaptive skew handling
     rather than sent to one task; the merge groups by session and entry, so
-    no session's timeline is ever gathered into one row.
+    no session's timeline is ever gathered into one row. What the payloads name is
+    stored first, so each is parsed once.
     """
-    pairs = session_files(raw).select(
+    fields = ("id", "created_at", "span_id", "employee_code", "level", "location", "trace_ids")
+    df = _with_session(with_identifiers(raw)).withColumn("trace_ids", trace_ids_text(F.col(IDENTIFIERS), digits))
+    parsed = materialized(df.select(*fields, "session_id", "files"))
+    pairs = _named_files(parsed).select(
         "session_id", F.col("identifier").alias("file"), trace_hash(F.col("identifier"), digits).alias("trace_id")
     )
-    fields = ("id", "created_at", "span_id", "employee_code", "level", "location", "trace_ids")
-    rows = incidence(build_log_table(raw, digits), carry=fields[1:]).join(pairs, "trace_id")
+    rows = incidence(parsed, carry=fields[1:]).join(pairs, "trace_id")
     merged = rows.groupBy("session_id", "log_id", *fields[1:]).agg(
         F.array_sort(F.collect_set("file")).alias("files"), F.count(F.lit(1)).alias("_rows")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.functions.parallel import spread
 from logweave.operators import behavior, clusters, connections, embeddings, graph, ingest, metromap, monitoring, process, sharing, sketches, tracing
 from logweave.plans import loads
-from logweave.session import prepare, table_dir
+from logweave.session import materialized, prepare, table_dir
 from logweave.sources import log_documents
 from logweave.sources.tables import read_table
 
@@ -260,11 +260,11 @@ def timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that store tables.
 def log_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the table ``strict_log``; a refused load stores its reasons as ``strict_log_violations`` instead."""
+    """Replace the table ``strict_log``; ``strict_log_violations`` lists why a load was refused, and is empty after one that wasn't."""
     outcome = loads.write_log_table(_payloads(spark, folder), table_dir(spark, "strict_log"))
+    reasons = table_dir(spark, "strict_log_violations")
+    outcome.violations.write.mode("overwrite").parquet(reasons)
     if not outcome.written:
-        reasons = table_dir(spark, "strict_log_violations")
-        outcome.violations.write.mode("overwrite").parquet(reasons)
         logger.error("Load refused, stored table left as it was: null or repeated entry ids, listed in %s", reasons)
     return outcome.rows
 
@@ -355,11 +355,11 @@ def cooccurrence_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return metromap.similar_lines(graph.materialized(metromap.metro_lines_all(_stored(spark, folder))))
+    return metromap.similar_lines(materialized(metromap.metro_lines_all(_stored(spark, folder))))
 
 
 def approx_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return metromap.approx_similar_lines(graph.materialized(metromap.metro_lines_all(_stored(spark, folder))))
+    return metromap.approx_similar_lines(materialized(metromap.metro_lines_all(_stored(spark, folder))))
 
 
 # The station graph.
@@ -405,7 +405,7 @@ def station_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hops(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    edges = graph.materialized(metromap.cooccurrence_edges(stored))
+    edges = materialized(metromap.cooccurrence_edges(stored))
     return graph.station_hops(edges, graph.station_clusters(metromap.cluster_edges(stored)))
 
 
@@ -435,6 +435,6 @@ def station_betweenness(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_stations(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
-    edges = graph.materialized(metromap.cooccurrence_edges(stored))
+    edges = materialized(metromap.cooccurrence_edges(stored))
     clusters = graph.station_clusters(metromap.cluster_edges(stored))
     return graph.bridge_stations(edges, clusters, graph.station_hops(edges, clusters))

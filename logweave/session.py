@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job needs for correct results; set at runtime, so they also
 # apply to a session the caller built.
@@ -75,3 +79,36 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for ``name`` under the shared folder."""
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply ``values`` to the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+# What was shuffled to make rows takes no disk once they are stored.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, for inputs that several passes reuse, and read back with fresh column identities.
+
+    A checkpoint keeps the column identities of the plan it came from; giving
+    each column a new alias lets later rounds join checkpoints of related
+    plans without the analyser confusing their columns.
+    """
+    shared_dir(df.sparkSession)
+    with settings(df.sparkSession, FREE_SHUFFLES):
+        saved = df.checkpoint()
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])

@@ -48,7 +48,7 @@ def _one_value(content: Column) -> Column:
     """
     end = F.md5(content)
     both = F.from_json(F.concat(F.lit("["), content, F.lit(',"'), end, F.lit('"]')), "array<string>", JSON_OPTIONS)
-    return F.coalesce(let(both, lambda found: (F.size(found) == 2) & (found[1] == end)), F.lit(False))
+    return F.coalesce(let(both, lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1)) == end)), F.lit(False))
 
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
