@@ -110,5 +110,5 @@ def materialized(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     with settings(df.sparkSession, FREE_SHUFFLES):
-        saved = df.checkpoint()
+        saved = df.select("*").checkpoint()  # a plan made before the setting would keep its shuffles
     return saved.select(*[F.col(c).alias(c) for c in saved.columns])
