@@ -7,6 +7,7 @@ no Python object is made per word and memory stays bounded for any text length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -45,6 +46,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_C = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark's Python workers live on after a task, and left alone they keep as much
+    as they ever needed at once.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(_C, "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) for runs of rows; null texts count as empty."""
     col = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
@@ -60,6 +75,7 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 def with_text_columns(

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from logweave.llm.arrow_text import release_memory
+
 # Distinct words whose ids a task remembers until it ends.
 CACHED_WORDS = 200_000
 
@@ -75,16 +77,6 @@ class WordTokens(dict):
         return (self.ids(first) if first else b"") + b"".join(map(self.__getitem__, rest))
 
 
-_loaded: dict[str, WordTokens] = {}
-
-
-def word_tokens(folder: str) -> WordTokens:
-    """The encoder of this worker process."""
-    if folder not in _loaded:
-        _loaded[folder] = WordTokens(folder)
-    return _loaded[folder]
-
-
 def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """(piece, first token in it, tokens, sequence, offset) placing every token.
 
@@ -140,7 +132,7 @@ def pack_documents(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = word_tokens(folder), array("I", [end_id]).tobytes()
+        tokens, end = WordTokens(folder), array("I", [end_id]).tobytes()
         sequence = TaskContext.get().partitionId() << 32
         schema = pa.schema(
             [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
@@ -177,6 +169,7 @@ def pack_documents(
                     yield packed()
         if held:
             yield packed()
-        tokens.clear()
+        del tokens
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from logweave.llm.html_text import extract_text, main_text
 from logweave.llm.language import identify_languages
 from logweave.llm.merkle import build_tree, changed_paragraphs, compare_edits, likeness
-from logweave.llm.packing import pack_documents, word_tokens
+from logweave.llm.packing import WordTokens, pack_documents
 from logweave.llm.quality import DIMENSIONS, add_contexts, index_vectors, learn_vectors, score_quality
 
 # Made-up texts with the faults that real ones have.
@@ -44,7 +44,7 @@ def test_packing_is_an_exact_round_trip(odd):
 
 
 def test_long_texts_are_tokenized_in_parts_with_equal_ids(monkeypatch):
-    tokens = word_tokens(os.environ["TOKENIZER_DIR"])
+    tokens = WordTokens(os.environ["TOKENIZER_DIR"])
     text = "Some words, and  more\n words. " * 50
     whole = tokens.encode(text)
     monkeypatch.setattr("logweave.llm.packing.PART_CHARS", 70)
