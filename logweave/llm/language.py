@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.arrow_text import lower_ascii, text_slices, with_text_columns
+from logweave.llm.arrow_text import lower_ascii, release_memory, text_slices, with_text_columns
 
 # Lengths of the byte n-grams that the kernel blends, and the hash space of each.
 LENGTHS = (1, 2, 3, 4)
@@ -66,14 +66,13 @@ def fit_languages(found: np.ndarray, langs: list[str], landmarks: int, ridge: fl
     as the kernel is a dot product, both fold into one matrix.
     """
     names = sorted(set(langs))
-    x = normalised(found)
-    marks = x[np.linspace(0, len(x) - 1, min(landmarks, len(x))).astype(int)]
+    marks = normalised(found[np.linspace(0, len(found) - 1, min(landmarks, len(found))).astype(int)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    features = (x @ marks.T) @ root
+    features = np.concatenate([normalised(found[i : i + 64]) @ marks.T for i in range(0, len(found), 64)]) @ root
     wanted = np.where(np.array(langs)[:, None] == np.array(names), 1.0, -1.0)
-    coefficients = np.linalg.solve(features.T @ features + ridge * len(x) * np.eye(features.shape[1]) / 100, features.T @ wanted)
+    coefficients = np.linalg.solve(features.T @ features + ridge * len(found) * np.eye(features.shape[1]) / 100, features.T @ wanted)
     return names, (marks.T @ (root @ coefficients)).astype(np.float32)
 
 
@@ -114,6 +113,8 @@ def identify_languages(docs: DataFrame, learn: Column, keep: Sequence[str] = ("d
         order = np.random.default_rng(3).permutation(len(rows))
         found = np.unpackbits(np.frombuffer(b"".join(rows[i][1] for i in order), np.uint8)).reshape(len(rows), len(LENGTHS), SPACE)
         names, weights = fit_languages(found, [rows[i][0] for i in order], landmarks)
+        del found, rows
+        release_memory()
     model = docs.sparkSession.sparkContext.broadcast((names, weights))
 
     def score(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
