@@ -32,3 +32,9 @@ def test_triangles_of_a_long_list(long_list):
     found = values(graph.station_triangles(long_list), "n_triangles")
     assert found.pop("z") == 0
     assert len(found) == LONG and set(found.values()) == {(LONG - 1) * (LONG - 2) // 2}
+
+
+def test_core_of_a_long_list(long_list):
+    found = values(graph.station_kcore(long_list), "core")
+    assert found.pop("z") == 1
+    assert set(found.values()) == {LONG - 1}
