@@ -38,3 +38,12 @@ def test_core_of_a_long_list(long_list):
     found = values(graph.station_kcore(long_list), "core")
     assert found.pop("z") == 1
     assert set(found.values()) == {LONG - 1}
+
+
+def test_bridges_need_few_edges(spark, long_log):
+    edges = metromap.block_edges(long_log)
+    assert edges.count() < 2 * LONG + 20
+    small = log_of(spark, ["abcd", "de", "efg", "gh", "gi"])
+    edges, clusters = metromap.block_edges(small), graph.station_clusters(metromap.cluster_edges(small))
+    found = values(graph.bridge_stations(edges, clusters, graph.station_hops(edges, clusters)), "n_parts")
+    assert found == {"d": 2, "e": 2, "g": 3}
