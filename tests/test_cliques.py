@@ -47,3 +47,9 @@ def test_bridges_need_few_edges(spark, long_log):
     edges, clusters = metromap.block_edges(small), graph.station_clusters(metromap.cluster_edges(small))
     found = values(graph.bridge_stations(edges, clusters, graph.station_hops(edges, clusters)), "n_parts")
     assert found == {"d": 2, "e": 2, "g": 3}
+
+
+def test_hops_over_lists(spark):
+    log = log_of(spark, ["abc", "cd", "de", "bcd", "xy"])
+    found = values(graph.station_hops(station_cliques(log), graph.station_clusters(metromap.cluster_edges(log))), "hops")
+    assert found == {"a": 0, "b": 1, "c": 1, "d": 2, "e": 3, "x": 0, "y": 1}
