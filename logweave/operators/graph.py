@@ -154,26 +154,18 @@ def station_triangles(edges: DataFrame | Cliques) -> DataFrame:
     )
 
 
-def station_centrality(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def station_centrality(edges: DataFrame | Cliques, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """(trace_id, degree_centrality, pagerank) after ``iterations`` synchronous rounds."""
-    adj = materialized(_both_ways(edges.select("src", "dst")))
-    deg = adj.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    deg = materialized(deg)
-    n = deg.count()
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "trace_id string, degree_centrality double, pagerank double")
-    ranks = deg.select("node", F.lit(1.0 / n).alias("pr"))
-    for i in range(iterations):
-        share = ranks.join(deg, "node").select(F.col("node").alias("nbr"), (F.col("pr") / F.col("degree")).alias("_c"))
-        gathered = adj.join(share, "nbr").groupBy("node").agg(F.sum("_c").alias("_s"))
-        ranks = deg.select("node").join(gathered, "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("pr")
-        )
-        if i % 3 == 2:
-            ranks = materialized(ranks)
-    out = deg.join(ranks, "node")
-    return out.select(
-        F.col("node").alias("trace_id"),
+    graph = as_cliques(edges)
+    n = graph.stations.count()
+    ranks = graph.stations.withColumn("pr", F.lit(1.0 / max(n, 1)))
+    for _ in range(iterations):
+        gathered = graph.gathered(ranks, F.col("pr") / F.col("degree"))
+        ranks = materialized(graph.stations.join(gathered, "node").select(
+            "node", "lists", "degree", (F.lit((1 - damping) / max(n, 1)) + F.lit(damping) * F.col("total")).alias("pr")
+        ))
+    return ranks.join(graph.names, "node").select(
+        "trace_id",
         (F.col("degree") / F.lit(max(n - 1, 1))).alias("degree_centrality"),
         F.col("pr").alias("pagerank"),
     )

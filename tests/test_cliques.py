@@ -53,3 +53,9 @@ def test_hops_over_lists(spark):
     log = log_of(spark, ["abc", "cd", "de", "bcd", "xy"])
     found = values(graph.station_hops(station_cliques(log), graph.station_clusters(metromap.cluster_edges(log))), "hops")
     assert found == {"a": 0, "b": 1, "c": 1, "d": 2, "e": 3, "x": 0, "y": 1}
+
+
+def test_centrality_counts_each_neighbour_once(long_list):
+    found = values(graph.station_centrality(long_list), "degree_centrality")
+    assert found[f"{5:014x}"] == 1.0 and found["z"] == 1 / LONG
+    assert found[f"{0:014x}"] == found[f"{99:014x}"] == (LONG - 1) / LONG
