@@ -59,3 +59,7 @@ def test_centrality_counts_each_neighbour_once(long_list):
     found = values(graph.station_centrality(long_list), "degree_centrality")
     assert found[f"{5:014x}"] == 1.0 and found["z"] == 1 / LONG
     assert found[f"{0:014x}"] == found[f"{99:014x}"] == (LONG - 1) / LONG
+
+
+def test_communities_of_a_long_list(long_list):
+    assert set(values(graph.station_communities(long_list), "community_id").values()) == {f"{0:014x}"}
