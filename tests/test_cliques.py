@@ -63,3 +63,9 @@ def test_centrality_counts_each_neighbour_once(long_list):
 
 def test_communities_of_a_long_list(long_list):
     assert set(values(graph.station_communities(long_list), "community_id").values()) == {f"{0:014x}"}
+
+
+def test_pairs_travel_once_per_station(long_log):
+    """Pairs are dealt by their first station, with its partners in one row."""
+    plan = metromap.cooccurrence_edges(long_log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_partners" in plan
