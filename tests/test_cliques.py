@@ -69,3 +69,8 @@ def test_pairs_travel_once_per_station(long_log):
     """Pairs are dealt by their first station, with its partners in one row."""
     plan = metromap.cooccurrence_edges(long_log)._jdf.queryExecution().optimizedPlan().toString()
     assert "_partners" in plan
+
+
+def test_anomalies_count_each_neighbour_once(long_log):
+    found = values(graph.station_anomalies(metromap.cooccurrence_edges(long_log)), "degree")
+    assert found[f"{5:014x}"] == LONG and found[f"{0:014x}"] == LONG - 1 and found["z"] == 1
