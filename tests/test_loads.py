@@ -46,6 +46,15 @@ def test_quarantine_and_rerun(spark, folder):
         assert sorted((r["id"] or 0, r["reason"]) for r in q) == [(0, "null_id"), (2, "conflicting_id"), (2, "conflicting_id")]
 
 
+def test_only_rows_with_a_repeated_id_are_shuffled(spark):
+    raw = _raw(spark, [(1, "a", None), (1, "a", None), (2, "a", "{}"), (2, "b", "{}"), (2, "b", "{}"), (None, "c", None), (3, "d", None), (4, None, None)])
+    clean, quarantined = loads.split_clean(raw)
+    assert sorted((r["id"], r["created_at"]) for r in clean.where("id < 4").collect()) == [(1, "a"), (3, "d")]
+    assert clean.where("id = 4 and created_at is null").count() == 1
+    assert sorted((r["id"] or 0, r["created_at"]) for r in quarantined.collect()) == [(0, "c"), (2, "a"), (2, "b"), (2, "b")]
+    assert "hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_is_idempotent(spark, folder):
     archive = os.path.join(folder, "archive")
     spark.createDataFrame(
