@@ -249,19 +249,18 @@ def top_partners(edges: DataFrame, k: int = 5) -> DataFrame:
 def entry_clusters(log_incidence: DataFrame) -> DataFrame:
     """(log_id, cluster_id, n_entries): components of entries linked by shared tokens.
 
-    The bipartite graph of entries and tokens has the same components as the
-    entry graph but only one edge per incidence row, so no pairs are built.
+    Components are found among the tokens alone, each entry joining its smallest
+    token to its others, and an entry then lies where its smallest token does. So
+    a token's many entries never meet in one task, and no pairs of them are built.
     """
-    links = log_incidence.select(
-        F.concat(F.lit("e"), F.col("log_id").cast("string")).alias("src"),
-        F.concat(F.lit("t"), F.col("trace_id")).alias("dst"),
-    ).distinct()
-    comp = connected_components(links).where(F.col("node").startswith("e"))
-    entries = comp.select(F.substring("node", 2, 40).cast("long").alias("log_id"), "component")
-    sizes = entries.groupBy("component").agg(
-        F.count(F.lit(1)).alias("n_entries"), F.min("log_id").alias("cluster_id")
-    )
-    return entries.join(sizes, "component").select("log_id", "cluster_id", "n_entries")
+    named = log_incidence.where(F.col("log_id").isNotNull())
+    entries = materialized(named.groupBy("log_id").agg(F.array_sort(F.collect_set("trace_id")).alias("_t")))
+    links = entries.select(F.col("_t")[0].alias("src"), F.explode("_t").alias("dst")).where("src != dst").distinct()
+    found = bounded_broadcast(materialized(connected_components(links)))
+    placed = entries.select("log_id", F.col("_t")[0].alias("node")).join(found, "node", "left")
+    placed = materialized(placed.select("log_id", F.coalesce("component", "node").alias("component")))
+    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("n_entries"), F.min("log_id").alias("cluster_id"))
+    return placed.join(bounded_broadcast(sizes), "component").select("log_id", "cluster_id", "n_entries")
 
 
 def station_betweenness(edges: DataFrame) -> DataFrame:
