@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.joins import bounded_broadcast
-from logweave.functions.payload import trace_hash
+from logweave.functions.parallel import spread
+from logweave.functions.payload import keep_rows, trace_hash
 from logweave.functions.tokens import distinct_tokens, parse_instant
 from logweave.operators.ingest import build_log_table
 from logweave.operators.tracing import incidence
+from logweave.session import materialized
 from logweave.sources.tables import LOG_COLUMNS
 
 BATCH = "batch"
@@ -94,26 +96,39 @@ def watch_hits(rows: DataFrame, watch: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, watch: DataFrame | None = None) -> None:
-    """Admit, store and count one micro-batch (see the module description)."""
+    """Admit, store and count one micro-batch (see the module description).
+
+    Most ids come once, in one batch: their rows are admitted where they lie. Only
+    rows of the other ids are compared with each other. What is counted is read
+    from the stored rows, so each payload is parsed once.
+    """
     spark = batch.sparkSession
     columns = batch.columns
-    batch = batch.persist()
+    batch = spread(batch)
     keyed = batch.where(F.col("id").isNotNull())
-    # Copies are counted together: an entry sent a million times is one row here.
-    versions = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).persist()
-    preference = F.struct("received_at", "details", *[c for c in columns if c not in ("id", "received_at", "details")])
-    chosen = versions.groupBy("id").agg(F.min(preference).alias("_r")).select("id", "_r.*").select(*columns)
+    ids = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).persist()
     earlier = _stored_before(spark, paths.table, batch_id)
-    if earlier is not None:
+    if earlier is None:
+        contested = ids.where("_n > 1").select("id", F.lit(False).alias("_known"))
+    else:
         # Ids grow with time, so the batch's range lets Parquet statistics skip most stored files.
-        low, high = chosen.agg(F.min("id"), F.max("id")).first()
-        chosen = chosen.join(earlier.where(F.col("id").between(low, high)).select("id"), "id", "left_anti")
-    admitted = chosen.persist()
+        low, high = ids.agg(F.min("id"), F.max("id")).first()
+        known = earlier.where(F.col("id").between(low, high)).select("id", F.lit(True).alias("_known"))
+        contested = ids.join(known, "id", "left").select("id", "_n", F.coalesce("_known", F.lit(False)).alias("_known")).where("_n > 1 or _known").drop("_n")
+    contested = bounded_broadcast(materialized(contested))
+    ids.unpersist()
 
-    rows = build_log_table(admitted).select(*LOG_COLUMNS).persist()
-    _write_slice(rows, paths.table, batch_id)
-
-    stored = admitted.select(F.col("id").alias("_stored_id"), F.struct(*columns).alias("_stored"))
+    # Copies are counted together: an entry sent a million times is one row here.
+    versions = materialized(keyed.join(contested, "id").groupBy(*columns, "_known").agg(F.count(F.lit(1)).alias("_copies")))
+    preference = F.struct("received_at", "details", *[c for c in columns if c not in ("id", "received_at", "details")])
+    chosen = materialized(versions.where("not _known").groupBy("id").agg(F.min(preference).alias("_r")).select("id", "_r.*").select(*columns))
+    # Kept after the union, as payloads would otherwise be parsed by a plan for each of its sides.
+    admitted = keep_rows(keyed.join(contested, "id", "left_anti").select(*columns).unionByName(chosen), F.col("id").isNotNull())
+    built = build_log_table(admitted).select(*LOG_COLUMNS)
+    _write_slice(built, paths.table, batch_id)
+    rows = spark.read.schema(built.schema).parquet(os.path.join(paths.table, f"{BATCH}={batch_id}"))
+
+    stored = chosen.select(F.col("id").alias("_stored_id"), F.struct(*columns).alias("_stored"))
     marked = versions.join(stored, F.col("id") == F.col("_stored_id"), "left")
     is_stored = F.struct(*columns).eqNullSafe(F.col("_stored")).cast("int")
     left_over = F.array_repeat(F.lit(0), (F.col("_copies") - is_stored).cast("int"))
@@ -137,10 +152,6 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, watch: Da
     _write_slice(hourly_delta, paths.hourly_deltas, batch_id)
     if watch is not None:
         _write_slice(watch_hits(rows, watch), paths.hits, batch_id)
-    rows.unpersist()
-    admitted.unpersist()
-    versions.unpersist()
-    batch.unpersist()
 
 
 def start_log_append(

@@ -46,3 +46,18 @@ def test_hits_and_hourly_counts_of_each_batch(spark):
     assert hits == [(" a.mp3", None, 3, "get"), ("a.mp3", "file", 1, "put"), ("a.mp3", "file", 4, "get"), ("s1", "session", 1, "put")]
     hours = sorted((r.hour.hour, r.span_id, r.n_entries) for r in log_stream.hourly_span_counts(spark, paths).collect())
     assert hours == [(8, "put", 2), (10, "get", 1)]
+
+
+def test_rows_with_a_new_id_are_stored_without_a_shuffle(spark, monkeypatch):
+    plans, build = [], log_stream.build_log_table
+
+    def noted(admitted):
+        plans.append(admitted._jdf.queryExecution().executedPlan().toString())
+        return build(admitted)
+
+    monkeypatch.setattr(log_stream, "build_log_table", noted)
+    paths = log_stream.StreamPaths(tempfile.mkdtemp(prefix="logweave-test-"))
+    for number, rows in enumerate([[(1, "a", None), (1, "b", None), (2, "s", None)], [(2, "t", None), (3, "s", None)]]):
+        log_stream.process_batch(_batch(spark, rows), number, paths)
+    assert sorted((r["id"], r["span_id"]) for r in log_stream.stored_table(spark, paths).collect()) == [(1, "a"), (2, "s"), (3, "s")]
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
