@@ -55,3 +55,8 @@ def test_session_timeline_order(spark, sf001):
     got = jobs.session_timeline(spark, sf001).select("session_id", "created_at", "log_id").collect()
     keys = [(r.session_id, r.created_at is not None, r.created_at or "", r.log_id) for r in got]
     assert keys == sorted(keys)
+
+
+def test_joined_rows_are_not_grouped_again(spark, sf0001):
+    plan = jobs.session_timeline(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Join")[0]
