@@ -74,3 +74,11 @@ def test_pairs_travel_once_per_station(long_log):
 def test_anomalies_count_each_neighbour_once(long_log):
     found = values(graph.station_anomalies(metromap.cooccurrence_edges(long_log)), "degree")
     assert found[f"{5:014x}"] == LONG and found[f"{0:014x}"] == LONG - 1 and found["z"] == 1
+
+
+def test_degree_scores_from_lists(spark):
+    lists = [[f"{i:04d}" for i in range(LONG)], ["0000", "0001", "x"], ["0000", "y"]]
+    stations = station_cliques(log_of(spark, lists))
+    degree = {r.trace_id: r.degree for r in graph.station_anomalies(stations).collect()}
+    assert [degree[s] for s in ("0000", "0001", "0002", "x", "y")] == [LONG + 1, LONG, LONG - 1, 2, 1]
+    assert {r.node for r in stations.repeats.collect()} == {r.node for r in stations.names.where("trace_id in ('0000', '0001')").collect()}
