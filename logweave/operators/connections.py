@@ -58,7 +58,9 @@ def trace_connections(log: DataFrame, chosen: DataFrame) -> DataFrame:
 
     ``path`` holds the ``hops`` + 1 trace ids of a shortest chain from a to b.
     """
-    lists = materialized(log.select(F.array_distinct(F.sort_array(distinct_tokens(F.col("trace_ids")))).alias("_t")).where(F.size("_t") > 1).distinct())
+    # Stored before any filter, which would otherwise parse the payloads of a log still to be built once more.
+    texts = materialized(log.select("trace_ids").distinct())
+    lists = materialized(texts.select(F.sort_array(distinct_tokens(F.col("trace_ids"))).alias("_t")).where(F.size("_t") > 1).distinct())
     members = materialized(lists.select(F.md5(F.array_join("_t", " ")).alias("list"), F.explode("_t").alias("node")))
     clusters = station_clusters(cluster_edges(lists.select(F.array_join("_t", " ").alias("trace_ids"))))
     placed = materialized(clusters.join(bounded_broadcast(chosen.select("trace_id").distinct()), "trace_id"))

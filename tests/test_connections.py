@@ -5,6 +5,7 @@ import os
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.operators.connections import trace_connections, watched_connections
 from logweave.operators.ingest import build_log_table
@@ -61,3 +62,17 @@ def test_watched_names_of_a_log(spark, data_dir, name):
     ids = {r.identifier: hashlib.md5(r.identifier.encode()).hexdigest()[:14] for r in watch.collect() if r.identifier is not None}
     turned = [(ids[a], ids[b], hops, path) if ids[a] < ids[b] else (ids[b], ids[a], hops, path[::-1]) for a, b, hops, path in found]
     check(turned, [r.trace_ids for r in log.collect()], set(ids.values()))
+
+
+def test_each_entry_is_built_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def listed(text):
+        built.add(1)
+        return text
+
+    lists = ["a b", "b c", "c", ""]
+    log = spark.createDataFrame([(t,) for t in lists], "text string").select(F.udf(listed, "string")("text").alias("trace_ids"))
+    chosen = spark.createDataFrame([("a",), ("c",)], "trace_id string")
+    assert [tuple(r) for r in trace_connections(log, chosen).select("a", "b", "hops").collect()] == [("a", "c", 2)]
+    assert built.value == len(lists)
