@@ -2,6 +2,7 @@
 
 import pytest
 
+from logweave.functions import payload
 from logweave.functions.payload import trace_ids_text
 from logweave.operators import ingest
 from pyspark.sql import functions as F
@@ -226,3 +227,10 @@ def test_entry_identifiers_agree_with_the_log_table(spark, data_dir, name):
             assert " ".join(dict.fromkeys(hashes)) == r.trace_ids
             checked += 1
     assert checked > 0
+
+
+def test_strings_need_no_conversion(spark, monkeypatch):
+    monkeypatch.setattr(payload, "_key", lambda value: F.raise_error(F.to_json(value)).cast("string"))
+    texts = ['{"file_id":"a","session_id":"s"}', '{"file_ids":["b",null,"","c"]}', '{"files":["d e"],"id":"f.g"}', '{"files":"h i","what":"j"}']
+    rows = ingest.with_identifiers(spark.createDataFrame([(t,) for t in texts], "details string")).select("_identifiers").collect()
+    assert [r[0] for r in rows] == [["a", "s"], ["b", "c"], ["f.g", "d e"], ["h", "i", "j"]]
